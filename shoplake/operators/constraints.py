@@ -83,3 +83,17 @@ def bad_row_flags(name: str, tables: dict[str, DataFrame]) -> DataFrame:
             "_bad", F.col("_bad") | (F.col(ref.child_column).isNotNull() & F.col(f"_hit{i}").isNull())
         ).drop(f"_hit{i}")
     return flagged
+
+
+# Reference SQL (DuckDB) over the raw tables.
+CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {k} AS key_value, count(*) AS occurrences FROM {t} GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
+    for t, k in model.KEYS.items()
+)
+
+CHECK_FOREIGN_KEYS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{r.name}' AS relationship, c.{model.KEYS[r.child_table]} AS child_id, c.{r.child_column} AS missing_value "
+    f"FROM {r.child_table} c WHERE c.{r.child_column} IS NOT NULL AND c.{r.child_column} NOT IN "
+    f"(SELECT {r.parent_column} FROM {r.parent_table} WHERE {r.parent_column} IS NOT NULL)"
+    for r in model.REFERENCES
+) + "\n)"

@@ -159,3 +159,42 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return union_all(parts)
+
+
+# Reference SQL (DuckDB) over the raw tables.
+ORPHAN_RECORDS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{r.name}' AS relationship, c.{model.KEYS[r.child_table]} AS child_id, "
+    f"CASE WHEN c.{r.child_column} IS NULL THEN 'null' ELSE 'missing' END AS reason FROM {r.child_table} c "
+    f"WHERE {'c.' + r.child_column + ' IS NULL OR ' if r.mandatory else ''}"
+    f"(c.{r.child_column} IS NOT NULL AND c.{r.child_column} NOT IN "
+    f"(SELECT {r.parent_column} FROM {r.parent_table} WHERE {r.parent_column} IS NOT NULL))"
+    for r in model.REFERENCES
+) + "\n)"
+
+DUPLICATE_REPORT_SQL = """
+SELECT 'web_events.id' AS check_name, id AS key_value, count(*) AS occurrences FROM web_events GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'order_items.inventory_item_id', inventory_item_id, count(*) FROM order_items
+WHERE inventory_item_id IS NOT NULL GROUP BY inventory_item_id HAVING count(*) > 1
+"""
+
+_STATUS_OK = "coalesce(status IN ('Processing', 'Shipped', 'Complete', 'Cancelled', 'Returned'), false)"
+_TIME_ORDER = " OR ".join(
+    f"coalesce({a} > {b}, false)" for i, a in enumerate(LIFECYCLE) for b in LIFECYCLE[i + 1:]
+)
+
+INVALID_VALUES_SQL = f"""
+SELECT DISTINCT * FROM (
+SELECT 'site_users' AS table_name, id AS row_id, 'age_range' AS rule FROM site_users WHERE age < 12 OR age > 100
+UNION ALL SELECT 'customer_orders', order_id, 'unknown_status' FROM customer_orders WHERE NOT {_STATUS_OK}
+UNION ALL SELECT 'order_items', id, 'unknown_status' FROM order_items WHERE NOT {_STATUS_OK}
+UNION ALL SELECT 'customer_orders', order_id, 'time_order' FROM customer_orders WHERE {_TIME_ORDER}
+UNION ALL SELECT 'order_items', id, 'time_order' FROM order_items WHERE {_TIME_ORDER}
+UNION ALL SELECT 'customer_orders', order_id, 'delivered_not_shipped' FROM customer_orders WHERE delivered_at IS NOT NULL AND shipped_at IS NULL
+UNION ALL SELECT 'order_items', id, 'delivered_not_shipped' FROM order_items WHERE delivered_at IS NOT NULL AND shipped_at IS NULL
+UNION ALL SELECT 'order_items', id, 'negative_price' FROM order_items WHERE sale_price < 0
+UNION ALL SELECT 'customer_orders', o.order_id, 'item_count' FROM customer_orders o
+  LEFT JOIN (SELECT order_id, count(*) AS n FROM order_items WHERE order_id IS NOT NULL GROUP BY 1) c ON o.order_id = c.order_id
+  WHERE o.num_of_item IS DISTINCT FROM CAST(coalesce(c.n, 0) AS INTEGER)
+UNION ALL SELECT 'inventory_items', id, 'sold_before_stocked' FROM inventory_items WHERE sold_at < created_at)
+"""

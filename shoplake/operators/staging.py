@@ -91,3 +91,13 @@ def stage_users(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by(F.struct(*cols), F.struct("file_name", "line_number")).alias("_u")
     ).select("_u.*")
     return latest, bad
+
+
+DEDUPLICATE_EVENTS_SQL = "SELECT DISTINCT * FROM web_events"
+
+HANDLE_MISSING_USERS_SQL = """
+SELECT id, first_name, last_name, email, age, coalesce(gender, 'Unknown') AS gender, coalesce(state, 'Unknown') AS state,
+       street_address, postal_code, coalesce(city, 'Unknown') AS city, coalesce(country, 'Unknown') AS country,
+       latitude, longitude, coalesce(traffic_source, 'Unknown') AS traffic_source, created_at
+FROM site_users WHERE created_at IS NOT NULL AND email IS NOT NULL
+"""

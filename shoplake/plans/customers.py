@@ -243,3 +243,42 @@ def customer_features(users: DataFrame, orders: DataFrame, items: DataFrame, eve
         F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
         calendar_days("created_at", cut).cast("int").alias("tenure_days"),
     )
+
+
+ACQUISITION_TREND_SQL = """
+WITH c AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS p, count(*) AS n FROM site_users
+           WHERE created_at IS NOT NULL GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series((SELECT min(p) FROM c), (SELECT max(p) FROM c), INTERVAL 1 MONTH)) AS DATE) AS p),
+f AS (SELECT s.p, coalesce(c.n, 0) AS n FROM s LEFT JOIN c ON s.p = c.p)
+SELECT p AS period_start, n AS new_users, sum(n) OVER (ORDER BY p) AS cumulative_users,
+       n - lag(n) OVER (ORDER BY p) AS change
+FROM f
+"""
+
+COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS m FROM customer_orders
+           WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT user_id, min(m) AS c FROM a GROUP BY 1),
+sz AS (SELECT c, count(*) AS n FROM f GROUP BY 1),
+g AS (SELECT c, n, unnest(range(0, date_diff('month', c, (SELECT max(m) FROM a)) + 1)) AS k FROM sz),
+r AS (SELECT f.c, date_diff('month', f.c, a.m) AS k, count(*) AS ret FROM a JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT g.c AS cohort_month, CAST(g.k AS INTEGER) AS months_since, g.n AS cohort_size, coalesce(r.ret, 0) AS retained,
+       coalesce(r.ret, 0) / g.n AS retention
+FROM g LEFT JOIN r ON g.c = r.c AND g.k = r.k
+"""
+
+CUSTOMER_FEATURES_SQL = """
+WITH a AS (SELECT max(created_at) AS t FROM customer_orders),
+o AS (SELECT user_id, count(*) AS orders, max(created_at) AS last_order_at FROM customer_orders
+      WHERE user_id IS NOT NULL AND created_at <= (SELECT t FROM a) GROUP BY 1),
+i AS (SELECT user_id, count(*) AS items, sum(sale_price) AS spend, count(returned_at) AS ret FROM order_items
+      WHERE user_id IS NOT NULL AND created_at <= (SELECT t FROM a) GROUP BY 1),
+e AS (SELECT user_id, count(DISTINCT session_id) AS sessions FROM web_events
+      WHERE user_id IS NOT NULL AND created_at <= (SELECT t FROM a) GROUP BY 1)
+SELECT u.id AS user_id, coalesce(o.orders, 0) AS orders, coalesce(i.items, 0) AS items,
+       CAST(coalesce(i.spend, 0) AS DECIMAL(20,2)) AS spend, i.ret / i.items AS return_share, o.last_order_at,
+       CAST(date_diff('day', CAST(o.last_order_at AS DATE), CAST((SELECT t FROM a) AS DATE)) AS INTEGER) AS recency_days,
+       coalesce(e.sessions, 0) AS sessions,
+       CAST(date_diff('day', CAST(u.created_at AS DATE), CAST((SELECT t FROM a) AS DATE)) AS INTEGER) AS tenure_days
+FROM site_users u LEFT JOIN o ON o.user_id = u.id LEFT JOIN i ON i.user_id = u.id LEFT JOIN e ON e.user_id = u.id
+"""

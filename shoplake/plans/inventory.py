@@ -209,3 +209,19 @@ def warehouse_utilization(inventory: DataFrame) -> DataFrame:
     return closing.select(
         "distribution_center_id", "month", "closing_units", peak.alias("peak_units"), ratio("closing_units", peak).alias("utilization")
     )
+
+
+WAREHOUSE_UTILIZATION_SQL = """
+WITH u AS (SELECT product_distribution_center_id AS w, created_at, sold_at FROM inventory_items WHERE created_at IS NOT NULL),
+b AS (SELECT CAST(date_trunc('month', min(created_at)) AS DATE) AS lo,
+             CAST(date_trunc('month', greatest(max(created_at), coalesce(max(sold_at), max(created_at)))) AS DATE) AS hi FROM u),
+m AS (SELECT CAST(unnest(generate_series((SELECT lo FROM b), (SELECT hi FROM b), INTERVAL 1 MONTH)) AS DATE) AS month),
+ws AS (SELECT DISTINCT w FROM u),
+c AS (SELECT ws.w, m.month, count(u.created_at) AS closing FROM ws CROSS JOIN m
+      LEFT JOIN u ON u.w IS NOT DISTINCT FROM ws.w AND u.created_at < m.month + INTERVAL 1 MONTH
+       AND (u.sold_at IS NULL OR u.sold_at >= m.month + INTERVAL 1 MONTH)
+      GROUP BY ws.w, m.month)
+SELECT w AS distribution_center_id, month, closing AS closing_units, max(closing) OVER (PARTITION BY w) AS peak_units,
+       closing / nullif(max(closing) OVER (PARTITION BY w), 0) AS utilization
+FROM c
+"""

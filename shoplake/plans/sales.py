@@ -157,3 +157,26 @@ def return_rates(items: DataFrame, products: DataFrame, inventory: DataFrame) ->
         dim = dim.when(F.col("_gid") == gid, F.lit(d))
         val = F.when(F.col("_gid") == gid, F.col(d)).otherwise(val)
     return grouped.select(dim.alias("dimension"), val.alias("value"), "items", "returned", ratio("returned", "items").alias("rate"))
+
+
+REVENUE_BY_PERIOD_SQL = """
+WITH c AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS p, sum(sale_price) AS r, count(*) AS n
+           FROM order_items WHERE created_at IS NOT NULL GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series((SELECT min(p) FROM c), (SELECT max(p) FROM c), INTERVAL 1 MONTH)) AS DATE) AS p),
+f AS (SELECT s.p, CAST(coalesce(c.r, 0) AS DECIMAL(20,2)) AS r, coalesce(c.n, 0) AS n FROM s LEFT JOIN c ON s.p = c.p)
+SELECT p AS period_start, r AS revenue, n AS units,
+       CAST(r AS DOUBLE) / nullif(CAST(lag(r) OVER (ORDER BY p) AS DOUBLE), 0) - 1 AS growth
+FROM f
+"""
+
+RETURN_RATES_SQL = """
+WITH j AS (SELECT CAST(i.product_id AS VARCHAR) AS product, p.category, CAST(i.user_id AS VARCHAR) AS "user",
+                  CAST(v.product_distribution_center_id AS VARCHAR) AS warehouse, i.returned_at IS NOT NULL AS ret
+           FROM order_items i LEFT JOIN products p ON i.product_id = p.id LEFT JOIN inventory_items v ON i.inventory_item_id = v.id)
+SELECT 'overall' AS dimension, NULL AS value, count(*) AS items, count(*) FILTER (WHERE ret) AS returned,
+       count(*) FILTER (WHERE ret) / count(*) AS rate FROM j
+UNION ALL SELECT 'product', product, count(*), count(*) FILTER (WHERE ret), count(*) FILTER (WHERE ret) / count(*) FROM j GROUP BY product
+UNION ALL SELECT 'category', category, count(*), count(*) FILTER (WHERE ret), count(*) FILTER (WHERE ret) / count(*) FROM j GROUP BY category
+UNION ALL SELECT 'user', "user", count(*), count(*) FILTER (WHERE ret), count(*) FILTER (WHERE ret) / count(*) FROM j GROUP BY "user"
+UNION ALL SELECT 'warehouse', warehouse, count(*), count(*) FILTER (WHERE ret), count(*) FILTER (WHERE ret) / count(*) FROM j GROUP BY warehouse
+"""

@@ -190,3 +190,26 @@ def month_of_key(col: str):
     """yyyy-MM of an integer yyyymmdd date key."""
     k = F.col(col)
     return F.format_string("%04d-%02d", (k / 10000).cast("int"), ((k / 100).cast("int") % 100))
+
+
+ENRICH_ORDER_ITEMS_SQL = """
+SELECT i.id AS item_id, i.order_id, i.user_id, i.product_id, i.inventory_item_id, i.sale_price, i.created_at, i.returned_at,
+       o.status AS order_status, o.created_at AS order_created_at, u.country AS user_country, u.age AS user_age,
+       u.traffic_source AS user_traffic_source, p.category AS product_category, p.brand AS product_brand,
+       p.department AS product_department, p.cost AS product_cost,
+       v.product_distribution_center_id AS distribution_center_id, d.name AS distribution_center_name
+FROM order_items i LEFT JOIN customer_orders o ON i.order_id = o.order_id LEFT JOIN site_users u ON i.user_id = u.id
+LEFT JOIN products p ON i.product_id = p.id LEFT JOIN inventory_items v ON i.inventory_item_id = v.id
+LEFT JOIN distribution_centers d ON v.product_distribution_center_id = d.id
+"""
+
+DATE_DIMENSION_SQL = """
+WITH t AS (SELECT created_at FROM site_users UNION ALL SELECT created_at FROM customer_orders
+           UNION ALL SELECT created_at FROM order_items UNION ALL SELECT created_at FROM inventory_items
+           UNION ALL SELECT created_at FROM web_events),
+d AS (SELECT CAST(unnest(generate_series(CAST(min(created_at) AS DATE), CAST(max(created_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS date FROM t)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date, CAST(year(date) AS INTEGER) AS year,
+       CAST(quarter(date) AS INTEGER) AS quarter, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
+       CAST(isodow(date) AS INTEGER) AS day_of_week, CAST(date_trunc('week', date) AS DATE) AS week_start, isodow(date) >= 6 AS is_weekend
+FROM d
+"""

@@ -122,3 +122,17 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+LIVE_TRAFFIC_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 10 MINUTE, created_at) AS window_start, lower(trim(event_type)) AS event_type,
+       count(DISTINCT id) AS events, count(DISTINCT session_id) AS visits, count(DISTINCT user_id) AS visitors
+FROM web_events WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+LIVE_SESSION_SUMMARY_SQL = """
+SELECT session_id, min(user_id) AS user_id, min(created_at) AS first_event_at, max(created_at) AS last_event_at,
+       count(DISTINCT id) AS events, arg_min(traffic_source, (sequence_number, id)) AS entry_source,
+       bool_or(lower(trim(event_type)) = 'purchase') AS converted
+FROM web_events GROUP BY session_id
+"""
