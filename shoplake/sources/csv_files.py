@@ -27,7 +27,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", None)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -40,6 +39,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
     """Every field as text, bound to ``columns`` by position; the header line is skipped.
 
+    An unquoted empty field reads as NULL and a quoted one ("") as an empty
+    string: the null marker is set to a character that never occurs.
+
     ``multiline`` allows quoted line breaks at the cost of one task per file.
     """
     text_schema = StructType.fromDDL(", ".join(f"`{c}` STRING" for c in columns) + ", `_extra` STRING")
@@ -50,6 +52,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], multiline:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", str(multiline).lower())
+        .option("nullValue", "\u0001")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -103,8 +103,8 @@ def session_summaries(events: DataFrame) -> DataFrame:
         F.min("created_at").alias("first_event_at"),
         F.max("created_at").alias("last_event_at"),
         F.count(F.lit(1)).alias("events"),
-        F.min_by("traffic_source", F.struct("sequence_number", "id")).alias("entry_source"),
-        F.bool_or(normalized_type("event_type") == "purchase").alias("converted"),
+        F.min_by("traffic_source", F.struct(F.col("sequence_number").isNull(), "sequence_number", "id")).alias("entry_source"),
+        F.coalesce(F.bool_or(normalized_type("event_type") == "purchase"), F.lit(False)).alias("converted"),
     )
 
 
@@ -131,8 +131,11 @@ FROM web_events WHERE created_at IS NOT NULL GROUP BY 1, 2
 """
 
 LIVE_SESSION_SUMMARY_SQL = """
-SELECT session_id, min(user_id) AS user_id, min(created_at) AS first_event_at, max(created_at) AS last_event_at,
-       count(DISTINCT id) AS events, arg_min(traffic_source, (sequence_number, id)) AS entry_source,
-       bool_or(lower(trim(event_type)) = 'purchase') AS converted
-FROM web_events GROUP BY session_id
+WITH f AS (SELECT session_id, traffic_source AS entry_source FROM
+           (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY sequence_number NULLS LAST, id) AS rn FROM web_events)
+           WHERE rn = 1)
+SELECT w.session_id, min(user_id) AS user_id, min(created_at) AS first_event_at, max(created_at) AS last_event_at,
+       count(DISTINCT id) AS events, any_value(f.entry_source) AS entry_source,
+       coalesce(bool_or(lower(trim(event_type)) = 'purchase'), false) AS converted
+FROM web_events w JOIN f ON w.session_id IS NOT DISTINCT FROM f.session_id GROUP BY w.session_id
 """
