@@ -21,9 +21,10 @@ WINDOW_MICROS = 10 * 60 * 1_000_000
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """web_events files arriving in ``folder`` as a stream (optionally only names matching ``file_glob``)."""
-    reader = spark.readStream.schema(model.schema("web_events"))
+def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                 recursive: bool = False) -> DataFrame:
+    """web_events files arriving in ``folder`` (and its sub-folders when ``recursive``) as a stream."""
+    reader = spark.readStream.schema(model.schema("web_events")).option("recursiveFileLookup", str(recursive).lower())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -22,8 +22,10 @@ from ..sources import storage
 USER_COLUMNS = convert.USER_COLUMNS
 
 
-def signup_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(model.SIGNUP_SCHEMA)
+def signup_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                  recursive: bool = False) -> DataFrame:
+    """New-user files arriving in ``folder`` (and its sub-folders when ``recursive``) as a stream."""
+    reader = spark.readStream.schema(model.SIGNUP_SCHEMA).option("recursiveFileLookup", str(recursive).lower())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
