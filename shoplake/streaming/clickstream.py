@@ -104,7 +104,7 @@ def session_summaries(events: DataFrame) -> DataFrame:
         F.min("created_at").alias("first_event_at"),
         F.max("created_at").alias("last_event_at"),
         F.count(F.lit(1)).alias("events"),
-        F.min_by("traffic_source", F.struct(F.col("sequence_number").isNull(), "sequence_number", "id")).alias("entry_source"),
+        F.min_by("traffic_source", F.struct(F.col("sequence_number").isNull(), F.coalesce("sequence_number", F.lit(0)), "id")).alias("entry_source"),
         F.coalesce(F.bool_or(normalized_type("event_type") == "purchase"), F.lit(False)).alias("converted"),
     )
 
