@@ -75,3 +75,15 @@ def age_band(age) -> Column:
     a = _col(age).cast("int")
     lo = (F.floor(a / 10) * 10).cast("int")
     return F.when(a >= 0, F.concat(lo.cast("string"), F.lit("-"), (lo + 9).cast("string")))
+
+
+def ntz_lit(value) -> Column:
+    """A zone-free timestamp literal from a datetime or ISO text; NULL for None.
+
+    The value goes through text, so it never passes the session time zone.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")

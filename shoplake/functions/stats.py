@@ -38,10 +38,25 @@ def exact_percentiles(
     probs: dict[str, float],
     buckets: int = 128,
     accuracy: int = 100_000,
+    buffer_rows: int = 1_000_000,
 ) -> DataFrame:
-    """One row per group with non-NULL values: group columns plus one column per name in ``probs``."""
+    """One row per group with non-NULL values: group columns plus one column per name in ``probs``.
+
+    When no group holds more than ``buffer_rows`` values (checked with one
+    small aggregate), Spark's exact ``percentile`` is used directly: its
+    buffer is then bounded by that proven size. Larger groups take the
+    bucket-refinement path.
+    """
     g = list(group_cols)
     data = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    largest = data.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if largest <= buffer_rows:
+        return data.groupBy(*g).agg(*[F.percentile("_v", float(p)).alias(name) for name, p in probs.items()])
+    return _refined_percentiles(data, g, probs, buckets, accuracy)
+
+
+def _refined_percentiles(data: DataFrame, g: list[str], probs: dict[str, float], buckets: int, accuracy: int) -> DataFrame:
+    """The bounded-memory path: sketch boundaries, bucket counts, then exact ranks inside target buckets."""
     grid = [i / buckets for i in range(1, buckets)]
     stats = data.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_n"),

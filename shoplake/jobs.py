@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import model
+from .functions.calendar import ntz_lit
 from .model import Tables
 from .operators import constraints, extract, merge, quality, staging
 from .plans import baskets, customers, incremental, inventory, logistics, models, sales, warehouse, web
@@ -108,8 +109,8 @@ def insert_inventory_if_absent(spark: SparkSession, data_dir: str, t1=None, t2=N
         t1 = extract.latest_signup(extract.user_batch(t.site_users, 0, 5000))
     if t2 is None:
         t2 = inv.agg(F.max("created_at")).first()[0]
-    target = inv.filter(F.col("created_at") <= F.lit(t1).cast("timestamp_ntz"))
-    batch = inv.filter(F.col("created_at") <= F.lit(t2).cast("timestamp_ntz"))
+    target = inv.filter(F.col("created_at") <= ntz_lit(t1))
+    batch = inv.filter(F.col("created_at") <= ntz_lit(t2))
     return merge.insert_if_absent(target, batch, "id", ["id"])
 
 
@@ -201,12 +202,12 @@ def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # Silver, gold, dimensions and facts -----------------------------------------------------------
 
-def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, month=None) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, month=None, key: str | None = None) -> DataFrame:
     path = out_dir or fresh_dir(spark, name)
     if month is None:
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
-    warehouse.write_partitioned(df, path, month)
+    warehouse.write_partitioned(df, path, month, key)
     return spark.read.parquet(path).drop("month")
 
 
@@ -244,17 +245,17 @@ def date_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     df = warehouse.sales_fact(t.order_items, t.inventory_items)
-    return _written(spark, df, "fact-sales", out_dir, warehouse.month_of_key("date_key"))
+    return _written(spark, df, "fact-sales", out_dir, warehouse.month_of_key("date_key"), "item_id")
 
 
 def inventory_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     df = warehouse.inventory_fact(Tables(spark, data_dir).inventory_items)
-    return _written(spark, df, "fact-inventory", out_dir, warehouse.month_of_key("stocked_date_key"))
+    return _written(spark, df, "fact-inventory", out_dir, warehouse.month_of_key("stocked_date_key"), "inventory_item_id")
 
 
 def event_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     df = warehouse.event_fact(Tables(spark, data_dir).web_events)
-    return _written(spark, df, "fact-events", out_dir, warehouse.month_of_key("date_key"))
+    return _written(spark, df, "fact-events", out_dir, warehouse.month_of_key("date_key"), "event_id")
 
 
 # Customer, sales, inventory, logistics and web questions ---------------------------------------

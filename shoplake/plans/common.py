@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import period_start, period_step
+from ..functions.calendar import ntz_lit, period_start, period_step
 
 
 def scalar(df: DataFrame, expr: Column):
@@ -18,7 +18,7 @@ def scalar(df: DataFrame, expr: Column):
 
 
 def ts_lit(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_lit(value)
 
 
 def unique_events(events: DataFrame) -> DataFrame:

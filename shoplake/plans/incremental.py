@@ -5,10 +5,10 @@ last, then id) and moves the page's users, all their orders, those orders'
 lines, the users' events and the stock they need. Layout under the target
 folder, one partition per page:
 
-    <table>/batch_number=N/           rows added by page N
-    inventory_sales/batch_number=N/   (inventory_item_id, sold_at) filled by page N
-    _quarantine/<table>/batch_number=N/  rows failing key or reference checks
-    _progress/pipeline_name=P/batch_number=N/  progress after page N
+    <table>/batch_number=N/quarantined=false/   rows added by page N
+    <table>/batch_number=N/quarantined=true/    rows of page N failing key or reference checks
+    inventory_sales/batch_number=N/...          (inventory_item_id, sold_at) filled by page N
+    _progress/pipeline_name=P/batch_number=N/   progress after page N
 
 Page N overwrites only its own partitions and reads earlier data through
 ``batch_number < N``, so a page retried after a crash changes nothing. The
@@ -26,15 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import model
+from ..functions.calendar import ntz_lit
 from ..operators import extract
 from ..operators.merge import first_per_key
 from ..sources import storage
 
-PROGRESS_SCHEMA = (
-    "pipeline_name string, last_user_offset bigint, last_batch_number bigint, "
-    "last_batch_user_min_created_at timestamp_ntz, last_batch_user_max_created_at timestamp_ntz, last_run_at timestamp_ntz"
-)
-OUTPUT_COLUMNS = ["pipeline_name", "last_user_offset", "last_batch_number", "last_batch_user_min_created_at", "last_batch_user_max_created_at"]
 
 
 class LoadProgress:
@@ -56,22 +52,29 @@ class LoadProgress:
         empty = {"last_user_offset": 0, "last_batch_number": 0, "last_batch_user_min_created_at": None,
                  "last_batch_user_max_created_at": None, "last_run_at": None}
         if rows is None:
-            return empty
+            return dict(empty, after=None)
         latest = rows.orderBy(F.desc("batch_number")).limit(1).collect()
         if not latest:
-            return empty
+            return dict(empty, after=None)
         r = latest[0]
-        return {k: r[k] for k in empty}
+        out = {k: r[k] for k in empty}
+        out["after"] = None if r["last_key_id"] is None else (r["last_key_created_at"], r["last_key_id"])
+        return out
 
     def initialize(self, name: str) -> None:
         if self._rows(name) is None:
             self._write(name, 0, 0, None, None, None)
 
-    def update(self, name: str, last_user_offset: int, batch_number: int, batch_min, batch_max, now: dt.datetime | None = None) -> None:
-        """Record absolute values for a page; an unknown pipeline name is left alone."""
+    def update(self, name: str, last_user_offset: int, batch_number: int, batch_min, batch_max,
+               now: dt.datetime | None = None, after: tuple | None = None) -> None:
+        """Record absolute values for a page; an unknown pipeline name is left alone.
+
+        ``after`` is the (created_at, id) of the page's last user, where the
+        next page starts.
+        """
         if self._rows(name) is None:
             return
-        self._write(name, last_user_offset, batch_number, batch_min, batch_max, now or dt.datetime.now())
+        self._write(name, last_user_offset, batch_number, batch_min, batch_max, now or dt.datetime.now(), after)
 
     def reset(self, name: str) -> None:
         """Back to the start; loaded data stays."""
@@ -79,18 +82,21 @@ class LoadProgress:
             storage.delete_own(self.spark, f"{self.path}/pipeline_name={name}")
             self._write(name, 0, 0, None, None, None)
 
-    def _write(self, name, offset, batch, lo, hi, now) -> None:
-        row = [(offset, batch, lo, hi, now)]
+    def _write(self, name, offset, batch, lo, hi, now, after=None) -> None:
+        key_time, key_id = after if after is not None else (None, None)
+        row = [(offset, batch, lo, hi, now, key_time, key_id)]
         df = self.spark.createDataFrame(
             row,
             "last_user_offset bigint, last_batch_number bigint, last_batch_user_min_created_at timestamp_ntz, "
-            "last_batch_user_max_created_at timestamp_ntz, last_run_at timestamp_ntz",
+            "last_batch_user_max_created_at timestamp_ntz, last_run_at timestamp_ntz, "
+            "last_key_created_at timestamp_ntz, last_key_id bigint",
         )
         df.write.mode("overwrite").parquet(f"{self.path}/pipeline_name={name}/batch_number={batch}")
 
 
 class OperationalLayer:
-    """The target tables, each a folder partitioned by batch_number."""
+    """The target tables, each a folder partitioned by batch_number and by quarantined (true for rows
+    that failed a key or reference check)."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
@@ -99,17 +105,30 @@ class OperationalLayer:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
+    def _read(self, table: str, schema: str, before: int | None, quarantined: bool) -> DataFrame:
         p = self.path(table)
         if not storage.exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.parquet(p)
         if before is not None:
             df = df.filter(F.col("batch_number") < before)
+        if "quarantined" in df.columns:
+            df = df.filter(F.col("quarantined") == quarantined).drop("quarantined")
         return df.drop("batch_number")
 
+    def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
+        """Accepted rows of a table, optionally only those of pages before ``before``."""
+        return self._read(table, schema, before, False)
+
+    def quarantine(self, table: str, schema: str) -> DataFrame:
+        return self._read(table, schema, None, True)
+
     def write(self, table: str, df: DataFrame, batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_number={batch}")
+        """Write page ``batch`` of a table in one job; a ``_bad`` column routes rows to quarantine."""
+        if "_bad" not in df.columns:
+            df = df.withColumn("_bad", F.lit(False))
+        out = df.withColumn("quarantined", F.coalesce(F.col("_bad"), F.lit(False))).drop("_bad")
+        out.write.mode("overwrite").partitionBy("quarantined").parquet(f"{self.path(table)}/batch_number={batch}")
 
     def inventory(self, before: int | None = None) -> DataFrame:
         """Stock units with sold_at filled from the earliest page that recorded a sale."""
@@ -118,87 +137,80 @@ class OperationalLayer:
         return units.drop("sold_at").join(sales, units["id"] == sales["inventory_item_id"], "left").select(*model.columns("inventory_items"))
 
 
-def _split_keys(df: DataFrame, key: str, loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, quarantined): NULL keys, keys already loaded, and extra copies of a key are quarantined."""
-    known = loaded.select(F.col(key).alias("_known"))
-    fresh = df.join(known, df[key] == known["_known"], "left_anti")
-    seen_before = df.join(known, df[key] == known["_known"], "left_semi")
-    counted = fresh.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    good = counted.filter(F.col(key).isNotNull() & (F.col("_n") == 1)).drop("_n")
-    bad = counted.filter(F.col(key).isNull() | (F.col("_n") > 1)).drop("_n").unionByName(seen_before)
-    return good, bad
+def flag_keys(df: DataFrame, key: str, loaded: DataFrame) -> DataFrame:
+    """Adds ``_bad``: a NULL key, a key already loaded, or a key held by several rows of the batch."""
+    known = loaded.select(F.col(key).alias("_known")).withColumn("_seen", F.lit(True))
+    joined = df.join(known, df[key] == known["_known"], "left").drop("_known")
+    counted = joined.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    bad = F.col(key).isNull() | (F.col("_n") > 1) | F.col("_seen").isNotNull()
+    prior = F.col("_bad") if "_bad" in df.columns else F.lit(False)
+    return counted.withColumn("_bad", prior | bad).drop("_n", "_seen")
 
 
-def _split_refs(df: DataFrame, checks: list[tuple[str, DataFrame, str]]) -> tuple[DataFrame, DataFrame]:
-    """(good, quarantined) by reference: a non-NULL value must be among the parent keys."""
-    flagged = df.withColumn("_bad", F.lit(False))
+def flag_refs(df: DataFrame, checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Adds to ``_bad``: a non-NULL reference that is not among its parent's keys."""
+    flagged = df if "_bad" in df.columns else df.withColumn("_bad", F.lit(False))
     for i, (col, parent, pcol) in enumerate(checks):
         keys = parent.select(F.col(pcol).alias(f"_p{i}")).distinct().withColumn(f"_h{i}", F.lit(True))
         flagged = flagged.join(keys, flagged[col] == keys[f"_p{i}"], "left").withColumn(
             "_bad", F.col("_bad") | (F.col(col).isNotNull() & F.col(f"_h{i}").isNull())
         ).drop(f"_p{i}", f"_h{i}")
-    return flagged.filter(~F.col("_bad")).drop("_bad"), flagged.filter("_bad").drop("_bad")
+    return flagged
 
 
 def copy_reference_tables(layer: OperationalLayer, raw: dict[str, DataFrame]) -> None:
     """Copy centres and products once (page 0), quarantining bad keys and dangling centres."""
     if storage.exists(layer.spark, layer.path("products")):
         return
-    centres, bad_c = _split_keys(raw["distribution_centers"], "id", layer.read("distribution_centers", model.SCHEMAS["distribution_centers"]))
-    layer.write("_quarantine/distribution_centers", bad_c, 0)
+    sch = model.SCHEMAS
+    centres = flag_keys(raw["distribution_centers"], "id", layer.spark.createDataFrame([], sch["distribution_centers"]))
     layer.write("distribution_centers", centres, 0)
-    centres = layer.read("distribution_centers", model.SCHEMAS["distribution_centers"])
-    products, bad_p = _split_keys(raw["products"], "id", layer.read("products", model.SCHEMAS["products"]))
-    products, dangling = _split_refs(products, [("distribution_center_id", centres, "id")])
-    layer.write("_quarantine/products", bad_p.unionByName(dangling), 0)
-    layer.write("products", products, 0)
+    good_centres = layer.read("distribution_centers", sch["distribution_centers"])
+    products = flag_keys(raw["products"], "id", layer.spark.createDataFrame([], sch["products"]))
+    layer.write("products", flag_refs(products, [("distribution_center_id", good_centres, "id")]), 0)
 
 
 def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFrame, batch: int, clear_sold_at: bool = True) -> None:
-    """Move one page of users and everything that depends on them into the operational layer."""
-    spark = layer.spark
+    """Move one page of users and everything that depends on them into the operational layer.
+
+    Each table is written once for the page; rows failing key or reference
+    checks land in its quarantined partition.
+    """
     sch = model.SCHEMAS
     products = layer.read("products", sch["products"])
     centres = layer.read("distribution_centers", sch["distribution_centers"])
 
-    users, bad_users = _split_keys(page, "id", layer.read("site_users", sch["site_users"], batch))
-    layer.write("_quarantine/site_users", bad_users, batch)
-    layer.write("site_users", users, batch)
+    layer.write("site_users", flag_keys(page, "id", layer.read("site_users", sch["site_users"], batch)), batch)
 
     page_orders = extract.orders_for_users(raw["customer_orders"], page)
-    orders, bad_orders = _split_keys(page_orders, "order_id", layer.read("customer_orders", sch["customer_orders"], batch))
-    layer.write("_quarantine/customer_orders", bad_orders, batch)
-    layer.write("customer_orders", orders, batch)
-    page_order_ids = page_orders.select("order_id", F.col("user_id").alias("_order_user"))
+    layer.write("customer_orders", flag_keys(page_orders, "order_id", layer.read("customer_orders", sch["customer_orders"], batch)), batch)
 
     lines = extract.items_for_orders(raw["order_items"], page_orders)
     cutoff = extract.latest_signup(page)
+    inv = raw["inventory_items"]
     named = lines.select(F.col("inventory_item_id").alias("_unit")).filter(F.col("_unit").isNotNull())
-    units = raw["inventory_items"].join(named, raw["inventory_items"]["id"] == named["_unit"], "left_semi")
+    wanted = inv.join(named, inv["id"] == named["_unit"], "left_semi")
     if cutoff is not None:
-        units = units.unionByName(raw["inventory_items"].filter(F.col("created_at") <= F.lit(cutoff).cast("timestamp_ntz")))
-    loaded_units = layer.read("inventory_items", sch["inventory_items"], batch)
-    units = units.distinct()
-    units, bad_units = _split_keys(units, "id", loaded_units)
-    bad_units = bad_units.join(loaded_units.select(F.col("id").alias("_l")), F.col("id") == F.col("_l"), "left_anti")
-    units, dangling_units = _split_refs(units, [("product_id", products, "id"), ("product_distribution_center_id", centres, "id")])
+        wanted = wanted.unionByName(inv.filter(F.col("created_at") <= ntz_lit(cutoff)))
+    loaded_units = layer.read("inventory_items", sch["inventory_items"], batch).select(F.col("id").alias("_l"))
+    units = wanted.distinct().join(loaded_units, F.col("id") == F.col("_l"), "left_anti")
+    units = flag_refs(flag_keys(units, "id", layer.spark.createDataFrame([], sch["inventory_items"])),
+                      [("product_id", products, "id"), ("product_distribution_center_id", centres, "id")])
     if clear_sold_at:
         units = units.withColumn("sold_at", F.lit(None).cast("timestamp_ntz"))
-    layer.write("_quarantine/inventory_items", bad_units.unionByName(dangling_units), batch)
-    layer.write("inventory_items", units.select(*model.columns("inventory_items")), batch)
+    layer.write("inventory_items", units.select(*model.columns("inventory_items"), "_bad"), batch)
 
     stock = layer.read("inventory_items", sch["inventory_items"], batch + 1)
-    lines, bad_line_keys = _split_keys(lines, "id", layer.read("order_items", sch["order_items"], batch))
-    lines, dangling_lines = _split_refs(lines, [
+    lines = flag_refs(flag_keys(lines, "id", layer.read("order_items", sch["order_items"], batch)), [
         ("user_id", raw["site_users"], "id"),
         ("product_id", products, "id"),
         ("inventory_item_id", stock, "id"),
     ])
-    layer.write("_quarantine/order_items", bad_line_keys.unionByName(dangling_lines), batch)
-    layer.write("order_items", lines, batch)
+    layer.write("order_items", lines.select(*model.columns("order_items"), "_bad"), batch)
 
-    lines = layer.read("order_items", sch["order_items"], batch + 1)
-    page_lines = lines.join(page_order_ids.select(F.col("order_id").alias("_po"), "_order_user"), F.col("order_id") == F.col("_po"))
+    accepted = layer.read("order_items", sch["order_items"], batch + 1)
+    page_order_ids = page_orders.select(F.col("order_id").alias("_po"), F.col("user_id").alias("_order_user"))
+    page_lines = accepted.join(page_order_ids, F.col("order_id") == F.col("_po"))
     buyers = page.select(F.col("id").alias("_bu"), F.col("created_at").alias("_bc"))
     ordered = page_lines.join(buyers, F.col("_order_user") == F.col("_bu"), "left").filter(F.col("inventory_item_id").isNotNull())
     ordered = ordered.select(
@@ -211,11 +223,10 @@ def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFra
     layer.write("inventory_sales", new_sales, batch)
 
     page_events = extract.events_for_users(raw["web_events"], page)
-    ranked = page_events.withColumn("_copy", F.row_number().over(Window.partitionBy("id").orderBy(F.lit(1))))
     known_events = layer.read("web_events", sch["web_events"], batch).select(F.col("id").alias("_k"))
-    ranked = ranked.join(known_events, ranked["id"] == known_events["_k"], "left_anti")
-    layer.write("_quarantine/web_events", ranked.filter(F.col("_copy") > 1).drop("_copy"), batch)
-    layer.write("web_events", ranked.filter(F.col("_copy") == 1).drop("_copy"), batch)
+    fresh = page_events.join(known_events, page_events["id"] == known_events["_k"], "left_anti")
+    copies = fresh.withColumn("_copy", F.row_number().over(Window.partitionBy("id").orderBy(F.lit(1))))
+    layer.write("web_events", copies.withColumn("_bad", F.col("_copy") > 1).drop("_copy"), batch)
 
 
 def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeline: str, batch_size: int = 5000) -> bool:
@@ -227,12 +238,18 @@ def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeli
     copy_reference_tables(layer, raw)
     offset = int(state["last_user_offset"])
     batch = int(state["last_batch_number"]) + 1
-    page = extract.user_batch(raw["site_users"], offset, batch_size).checkpoint()
-    stats = page.agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
+    # Keyset paging: the next page starts after the last user of the previous one, so finding it
+    # costs one top-k of batch_size rows per task however far the replay has got.
+    page = extract.user_batch_after(raw["site_users"], state["after"], batch_size).checkpoint()
+    stats = page.agg(
+        F.count(F.lit(1)).alias("n"), F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
+        F.max_by(F.struct("created_at", "id"), F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("id"))).alias("last"),
+    ).first()
     if stats["n"] == 0:
         return False
     apply_page(layer, raw, page, batch)
-    progress.update(pipeline, offset + stats["n"], batch, stats["lo"], stats["hi"])
+    last = stats["last"]
+    progress.update(pipeline, offset + stats["n"], batch, stats["lo"], stats["hi"], after=(last["created_at"], last["id"]))
     return True
 
 

@@ -172,14 +172,15 @@ FROM web_events
 """
 
 
-def write_partitioned(df: DataFrame, path: str, month, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, month, key: str, mode: str = "overwrite") -> None:
     """Write a table as Parquet partitioned by ``month`` (a yyyy-MM column; 'unknown' when NULL).
 
-    Rows are sorted by month inside each task, so a task writes one file per
-    month it holds and no single task has to take a whole (possibly hot) month.
+    Rows are range-partitioned on (month, key): each task writes one or two
+    month folders, and a month holding a large share of the rows is split
+    across several tasks by the key instead of landing in one.
     """
     tagged = df.withColumn("month", F.coalesce(month, F.lit("unknown")))
-    tagged.sortWithinPartitions("month").write.mode(mode).partitionBy("month").parquet(path)
+    tagged.repartitionByRange("month", key).write.mode(mode).partitionBy("month").parquet(path)
 
 
 def month_of_time(col: str):

@@ -62,6 +62,7 @@ def test_retrying_a_page_changes_nothing_and_resume_continues(spark, raw, scratc
     from shoplake.operators import extract
 
     page = extract.user_batch(raw["site_users"], state["last_user_offset"], 300)
+    assert sorted(page.collect()) == sorted(extract.user_batch_after(raw["site_users"], state["after"], 300).collect())
     incremental.apply_page(layer, raw, page, state["last_batch_number"] + 1)
     incremental.run_to_end(spark, raw, crashed, "p", 300)
     assert final_tables(spark, crashed) == final_tables(spark, clean)
@@ -70,7 +71,7 @@ def test_retrying_a_page_changes_nothing_and_resume_continues(spark, raw, scratc
 def test_progress_steps(spark, scratch):
     p = incremental.LoadProgress(spark, scratch)
     assert p.get("x") == {"last_user_offset": 0, "last_batch_number": 0, "last_batch_user_min_created_at": None,
-                          "last_batch_user_max_created_at": None, "last_run_at": None}
+                          "last_batch_user_max_created_at": None, "last_run_at": None, "after": None}
     p.update("x", 5, 1, None, None)
     assert p.get("x")["last_user_offset"] == 0  # unknown name: no row appears
     p.initialize("x")
