@@ -495,3 +495,22 @@ def inventory_reorder_points(spark, data_dir):
 def order_anomaly_scores(spark, data_dir):
     t = Tables(spark, data_dir)
     return models.order_anomaly_scores(t.customer_orders, t.order_items, t.web_events, t.site_users)
+
+
+# Further data-quality views ---------------------------------------------------------------------
+
+def shared_email_accounts(spark, data_dir):
+    """Accounts sharing a normalised e-mail address with another account."""
+    return quality.shared_email_accounts(Tables(spark, data_dir).site_users)
+
+
+def order_line_user_mismatch(spark, data_dir):
+    """Order lines whose user differs from their order's user."""
+    t = Tables(spark, data_dir)
+    return quality.order_line_user_mismatch(t.order_items, t.customer_orders)
+
+
+def product_copy_drift(spark, data_dir):
+    """Stock units whose copied product attributes disagree with the catalogue."""
+    t = Tables(spark, data_dir)
+    return quality.product_copy_drift(t.inventory_items, t.products)

@@ -198,3 +198,80 @@ UNION ALL SELECT 'customer_orders', o.order_id, 'item_count' FROM customer_order
   WHERE o.num_of_item IS DISTINCT FROM CAST(coalesce(c.n, 0) AS INTEGER)
 UNION ALL SELECT 'inventory_items', id, 'sold_before_stocked' FROM inventory_items WHERE sold_at < created_at)
 """
+
+
+def shared_email_accounts(users: DataFrame) -> DataFrame:
+    """Accounts whose e-mail (trimmed, lower-cased) is also held by another account.
+
+    One row per account: email, user_id, accounts (how many hold it). Counts
+    are aggregated per address first and joined back, so a widely shared
+    address is never gathered into one list.
+    """
+    keyed = users.select(F.lower(F.trim("email")).alias("email"), F.col("id").alias("user_id")).filter(
+        F.col("email").isNotNull() & (F.col("email") != "")
+    )
+    counts = keyed.groupBy(F.col("email").alias("_e")).agg(F.count(F.lit(1)).alias("accounts")).filter(F.col("accounts") > 1)
+    return keyed.join(counts, keyed["email"] == counts["_e"]).select("email", "user_id", "accounts")
+
+
+SHARED_EMAIL_ACCOUNTS_SQL = """
+WITH k AS (SELECT lower(trim(email)) AS email, id AS user_id FROM site_users WHERE email IS NOT NULL AND trim(email) <> ''),
+c AS (SELECT email, count(*) AS accounts FROM k GROUP BY email HAVING count(*) > 1)
+SELECT k.email, k.user_id, c.accounts FROM k JOIN c USING (email)
+"""
+
+
+def order_line_user_mismatch(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines whose own user differs from their order's user (both known)."""
+    o = orders.select(F.col("order_id").alias("_oid"), F.col("user_id").alias("order_user_id"))
+    j = items.join(o, items["order_id"] == o["_oid"])
+    return j.filter(F.col("user_id").isNotNull() & F.col("order_user_id").isNotNull() & (F.col("user_id") != F.col("order_user_id"))).select(
+        F.col("id").alias("item_id"), "order_id", F.col("user_id").alias("line_user_id"), "order_user_id"
+    )
+
+
+ORDER_LINE_USER_MISMATCH_SQL = """
+SELECT i.id AS item_id, i.order_id, i.user_id AS line_user_id, o.user_id AS order_user_id
+FROM order_items i JOIN customer_orders o ON i.order_id = o.order_id
+WHERE i.user_id IS NOT NULL AND o.user_id IS NOT NULL AND i.user_id <> o.user_id
+"""
+
+# Product attributes copied onto each stock unit when it was stocked: unit column, catalogue column.
+PRODUCT_COPY_COLUMNS = [
+    ("product_category", "category"),
+    ("product_name", "name"),
+    ("product_brand", "brand"),
+    ("product_retail_price", "retail_price"),
+    ("product_department", "department"),
+    ("product_sku", "sku"),
+    ("product_distribution_center_id", "distribution_center_id"),
+]
+
+
+def product_copy_drift(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock units whose copied product attributes no longer equal the catalogue's.
+
+    One row per unit and differing attribute: inventory_item_id, product_id,
+    column_name (the unit's column), unit_value and product_value as text.
+    NULL against a value counts as a difference; units of unknown products
+    are left out.
+    """
+    p = products.select(F.col("id").alias("_pid"), *[F.col(c).alias(f"_p_{c}") for _, c in PRODUCT_COPY_COLUMNS])
+    j = inventory.join(p, inventory["product_id"] == p["_pid"])
+    diffs = F.array_compact(F.array(*[
+        F.when(~F.col(u).eqNullSafe(F.col(f"_p_{c}")), F.struct(
+            F.lit(u).alias("column_name"), F.col(u).cast("string").alias("unit_value"), F.col(f"_p_{c}").cast("string").alias("product_value")
+        ))
+        for u, c in PRODUCT_COPY_COLUMNS
+    ]))
+    return j.select(F.col("id").alias("inventory_item_id"), "product_id", F.explode(diffs).alias("d")).select(
+        "inventory_item_id", "product_id", "d.column_name", "d.unit_value", "d.product_value"
+    )
+
+
+PRODUCT_COPY_DRIFT_SQL = "\nUNION ALL\n".join(
+    f"SELECT v.id AS inventory_item_id, v.product_id, '{u}' AS column_name, CAST(v.{u} AS VARCHAR) AS unit_value, "
+    f"CAST(p.{c} AS VARCHAR) AS product_value FROM inventory_items v JOIN products p ON v.product_id = p.id "
+    f"WHERE v.{u} IS DISTINCT FROM p.{c}"
+    for u, c in PRODUCT_COPY_COLUMNS
+)
