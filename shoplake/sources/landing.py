@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import model
+from . import storage
 
 
 class MissingSourcesError(RuntimeError):
@@ -23,6 +24,9 @@ def source_inventory(spark: SparkSession, landing: str, tables: list[str] | None
     """
     expected = tables or model.LOAD_ORDER
     root = landing.rstrip("/")
+    names = spark.createDataFrame([(t,) for t in expected], "table_name string")
+    if not storage.exists(spark, root):
+        return names.select("table_name", F.lit(0).cast("bigint").alias("files"), F.lit(False).alias("present"))
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -43,7 +47,6 @@ def source_inventory(spark: SparkSession, landing: str, tables: list[str] | None
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("files"))
     )
-    names = spark.createDataFrame([(t,) for t in expected], "table_name string")
     return names.join(found, "table_name", "left").select(
         "table_name",
         F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),

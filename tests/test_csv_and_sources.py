@@ -78,3 +78,11 @@ def test_raw_load_writes_all_clean_tables_and_refuses_a_second_run(spark, sf001,
         assert spark.read.parquet(os.path.join(target, n)).count() == tables[n].count()
     with pytest.raises(raw_load.RawLayerNotEmpty):
         raw_load.bootstrap_raw_load(spark, tables, target)
+
+
+def test_landing_that_is_empty_or_absent_reports_all_seven(spark, scratch):
+    for folder in (scratch, os.path.join(scratch, "absent")):
+        rows = landing.source_inventory(spark, folder).collect()
+        assert len(rows) == 7 and not any(r["present"] for r in rows)
+        with pytest.raises(landing.MissingSourcesError):
+            landing.verify_sources(spark, folder)
