@@ -58,6 +58,10 @@ LOAD_ORDER = [
 
 KEYS: dict[str, str] = {t: ("order_id" if t == "customer_orders" else "id") for t in LOAD_ORDER}
 
+# Catalogue-like tables loaded first, and the activity tables that grow with customers.
+MASTER_TABLES = ["distribution_centers", "products", "inventory_items"]
+TRANSACTION_TABLES = ["site_users", "customer_orders", "order_items", "web_events"]
+
 
 @dataclass(frozen=True)
 class Reference:
