@@ -140,11 +140,15 @@ class OperationalLayer:
 def flag_keys(df: DataFrame, key: str, loaded: DataFrame) -> DataFrame:
     """Adds ``_bad``: a NULL key, a key already loaded, or a key held by several rows of the batch."""
     known = loaded.select(F.col(key).alias("_known")).withColumn("_seen", F.lit(True))
+    repeated = (
+        df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_rk")).count()
+        .filter(F.col("count") > 1).select("_rk", F.lit(True).alias("_rep"))
+    )
     joined = df.join(known, df[key] == known["_known"], "left").drop("_known")
-    counted = joined.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    bad = F.col(key).isNull() | (F.col("_n") > 1) | F.col("_seen").isNotNull()
+    joined = joined.join(repeated, joined[key] == repeated["_rk"], "left").drop("_rk")
+    bad = F.col(key).isNull() | F.col("_rep").isNotNull() | F.col("_seen").isNotNull()
     prior = F.col("_bad") if "_bad" in df.columns else F.lit(False)
-    return counted.withColumn("_bad", prior | bad).drop("_n", "_seen")
+    return joined.withColumn("_bad", prior | bad).drop("_rep", "_seen")
 
 
 def flag_refs(df: DataFrame, checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
