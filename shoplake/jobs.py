@@ -514,3 +514,8 @@ def product_copy_drift(spark, data_dir):
     """Stock units whose copied product attributes disagree with the catalogue."""
     t = Tables(spark, data_dir)
     return quality.product_copy_drift(t.inventory_items, t.products)
+
+
+def late_event_report(spark, data_dir):
+    """How late clickstream events arrive relative to earlier-arriving, later-dated events."""
+    return web.late_event_report(Tables(spark, data_dir).web_events)
