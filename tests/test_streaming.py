@@ -83,3 +83,20 @@ def test_signup_stream_adds_each_new_id_once_across_restarts(spark, sf001, scrat
     assert added.join(users, "id", "left_semi").count() == 0
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantined.count() > 0 and quarantined.filter(F.size("failed_columns") == 0).count() == 0
+
+
+def test_signup_stream_equals_first_valid_line_per_new_id(spark, sf001, scratch):
+    from shoplake.operators import staging
+
+    lines = spark.read.parquet(f"{sf001}/user_signups.parquet")
+    users = spark.read.parquet(f"{sf001}/site_users.parquet")
+    stream = signups.signup_stream(spark, sf001, file_glob="user_signups.parquet")
+    clickstream.run_until_done([signups.start_signup_stream(stream, users, scratch)])
+    got = signups.added_users(spark, scratch).toPandas().sort_values("id").reset_index(drop=True)
+    good, _ = staging.convert_user_lines(lines, lenient=False)
+    pdf = good.toPandas().dropna(subset=["id"]).sort_values(["file_name", "line_number"])
+    known = {r["id"] for r in users.select("id").collect()}
+    first = pdf.drop_duplicates("id", keep="first")
+    first = first[~first["id"].isin(known)].drop(columns=["file_name", "line_number"]).sort_values("id").reset_index(drop=True)
+    assert list(got["id"]) == list(first["id"])
+    assert got.astype(str).equals(first[got.columns].astype(str))
