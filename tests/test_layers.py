@@ -37,6 +37,7 @@ def test_load_master_group_from_csv(spark, scratch):
 
 
 def test_append_binds_by_name_and_checks_keys_and_parents(spark, scratch):
+    # made-up accounts and e-mail addresses for the test
     users_path = os.path.join(scratch, "users")
     batch = spark.createDataFrame([(2, "b@x.com"), (1, "a@x.com")], "id bigint, email string")
     assert tables.append_users(spark, batch, users_path) == 2
