@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import model
@@ -229,8 +229,13 @@ def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFra
     page_events = extract.events_for_users(raw["web_events"], page)
     known_events = layer.read("web_events", sch["web_events"], batch).select(F.col("id").alias("_k"))
     fresh = page_events.join(known_events, page_events["id"] == known_events["_k"], "left_anti")
-    copies = fresh.withColumn("_copy", F.row_number().over(Window.partitionBy("id").orderBy(F.lit(1))))
-    layer.write("web_events", copies.withColumn("_bad", F.col("_copy") > 1).drop("_copy"), batch)
+    # Stored copies of an event are identical: keep one and quarantine the others. Counting them is an
+    # aggregate with a map-side step, so a much-repeated event never gathers in one task.
+    cols = model.columns("web_events")
+    per_id = fresh.groupBy("id").agg(F.first(F.struct(*cols)).alias("_row"), F.count(F.lit(1)).alias("_n"))
+    kept = per_id.select("_row.*", F.lit(False).alias("_bad"))
+    extra = per_id.filter(F.col("_n") > 1).select(F.explode(F.array_repeat("_row", (F.col("_n") - 1).cast("int"))).alias("_row"))
+    layer.write("web_events", kept.unionByName(extra.select("_row.*", F.lit(True).alias("_bad"))), batch)
 
 
 def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeline: str, batch_size: int = 5000) -> bool:
