@@ -21,6 +21,7 @@ unit; the final tables therefore do not depend on the page size.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,17 +179,47 @@ def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFra
     """Move one page of users and everything that depends on them into the operational layer.
 
     Each table is written once for the page; rows failing key or reference
-    checks land in its quarantined partition.
+    checks land in its quarantined partition. Users, orders and events do not
+    depend on each other's writes, so they are submitted as concurrent Spark
+    jobs next to the stock -> lines -> sale-times chain, which must run in order.
     """
     sch = model.SCHEMAS
-    products = layer.read("products", sch["products"])
-    centres = layer.read("distribution_centers", sch["distribution_centers"])
-
-    layer.write("site_users", flag_keys(page, "id", layer.read("site_users", sch["site_users"], batch)), batch)
-
     page_orders = extract.orders_for_users(raw["customer_orders"], page)
-    layer.write("customer_orders", flag_keys(page_orders, "order_id", layer.read("customer_orders", sch["customer_orders"], batch)), batch)
 
+    def users() -> None:
+        layer.write("site_users", flag_keys(page, "id", layer.read("site_users", sch["site_users"], batch)), batch)
+
+    def orders() -> None:
+        loaded = layer.read("customer_orders", sch["customer_orders"], batch)
+        layer.write("customer_orders", flag_keys(page_orders, "order_id", loaded), batch)
+
+    def events() -> None:
+        page_events = extract.events_for_users(raw["web_events"], page)
+        known_events = layer.read("web_events", sch["web_events"], batch).select(F.col("id").alias("_k"))
+        fresh = page_events.join(known_events, page_events["id"] == known_events["_k"], "left_anti")
+        # Stored copies of an event are identical: keep one and quarantine the others. Counting them is an
+        # aggregate with a map-side step, so a much-repeated event never gathers in one task.
+        cols = model.columns("web_events")
+        per_id = fresh.groupBy("id").agg(F.first(F.struct(*cols)).alias("_row"), F.count(F.lit(1)).alias("_n"))
+        kept = per_id.select("_row.*", F.lit(False).alias("_bad"))
+        extra = per_id.filter(F.col("_n") > 1).select(F.explode(F.array_repeat("_row", (F.col("_n") - 1).cast("int"))).alias("_row"))
+        layer.write("web_events", kept.unionByName(extra.select("_row.*", F.lit(True).alias("_bad"))), batch)
+
+    def stock_lines_and_sales() -> None:
+        write_stock_lines_and_sales(layer, raw, page, page_orders, batch, clear_sold_at)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(f) for f in (stock_lines_and_sales, users, orders, events)]
+        for f in futures:
+            f.result()
+
+
+def write_stock_lines_and_sales(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFrame, page_orders: DataFrame,
+                                batch: int, clear_sold_at: bool = True) -> None:
+    """The page's stock units (new ones only, sold_at cleared), its order lines, then first sale times."""
+    sch = model.SCHEMAS
+    products = layer.read("products", sch["products"])
+    centres = layer.read("distribution_centers", sch["distribution_centers"])
     lines = extract.items_for_orders(raw["order_items"], page_orders)
     cutoff = extract.latest_signup(page)
     inv = raw["inventory_items"]
@@ -226,17 +257,6 @@ def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFra
     new_sales = first.join(filled, first["inventory_item_id"] == filled["_f"], "left_anti").filter(F.col("sold_at").isNotNull())
     layer.write("inventory_sales", new_sales, batch)
 
-    page_events = extract.events_for_users(raw["web_events"], page)
-    known_events = layer.read("web_events", sch["web_events"], batch).select(F.col("id").alias("_k"))
-    fresh = page_events.join(known_events, page_events["id"] == known_events["_k"], "left_anti")
-    # Stored copies of an event are identical: keep one and quarantine the others. Counting them is an
-    # aggregate with a map-side step, so a much-repeated event never gathers in one task.
-    cols = model.columns("web_events")
-    per_id = fresh.groupBy("id").agg(F.first(F.struct(*cols)).alias("_row"), F.count(F.lit(1)).alias("_n"))
-    kept = per_id.select("_row.*", F.lit(False).alias("_bad"))
-    extra = per_id.filter(F.col("_n") > 1).select(F.explode(F.array_repeat("_row", (F.col("_n") - 1).cast("int"))).alias("_row"))
-    layer.write("web_events", kept.unionByName(extra.select("_row.*", F.lit(True).alias("_bad"))), batch)
-
 
 def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeline: str, batch_size: int = 5000) -> bool:
     """One resumable step. Returns False when the next page is empty (nothing changes)."""
