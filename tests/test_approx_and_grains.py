@@ -1,7 +1,6 @@
 """Approximate answers stay within their stated error; period grains match DuckDB's calendar."""
 
 import math
-import os
 
 import duckdb
 import pytest

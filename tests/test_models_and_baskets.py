@@ -1,7 +1,6 @@
 """Model outputs meet their stated properties; basket mining equals brute-force counting."""
 
 import itertools
-from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
