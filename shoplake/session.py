@@ -8,16 +8,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shoplake") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "shoplake") -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time; skew-join splitting handles hot keys such as one very active account.
+    ``master`` and ``shuffle_partitions`` are left to spark-submit and the
+    cluster's defaults unless given (local runs pass e.g. "local[8]" and 8).
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
