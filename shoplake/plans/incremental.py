@@ -8,7 +8,7 @@ folder, one partition per page:
     <table>/batch_number=N/quarantined=false/   rows added by page N
     <table>/batch_number=N/quarantined=true/    rows of page N failing key or reference checks
     inventory_sales/batch_number=N/...          (inventory_item_id, sold_at) filled by page N
-    _progress/pipeline_name=P/batch_number=N/   progress after page N
+    _progress/pipeline_name=P/seq=K/            progress log; the latest row is the state
 
 Page N overwrites only its own partitions and reads earlier data through
 ``batch_number < N``, so a page retried after a crash changes nothing. The
@@ -35,7 +35,12 @@ from ..sources import storage
 
 
 class LoadProgress:
-    """Progress of named pipelines, one row per pipeline, written after each page's data."""
+    """Progress of named pipelines, written after each page's data.
+
+    Progress is an append-only log per pipeline (``_progress/pipeline_name=P/seq=K``);
+    the row with the highest ``seq`` is the current state. Nothing is ever
+    deleted: a reset appends a row of zeros.
+    """
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
@@ -47,24 +52,27 @@ class LoadProgress:
             return None
         return self.spark.read.parquet(part)
 
+    def _latest(self, name: str):
+        rows = self._rows(name)
+        if rows is None:
+            return None
+        latest = rows.orderBy(F.desc("seq")).limit(1).collect()
+        return latest[0] if latest else None
+
     def get(self, name: str) -> dict:
         """Offset, page number and last page's signup range; zeros and NULLs for an unknown name."""
-        rows = self._rows(name)
+        r = self._latest(name)
         empty = {"last_user_offset": 0, "last_batch_number": 0, "last_batch_user_min_created_at": None,
                  "last_batch_user_max_created_at": None, "last_run_at": None}
-        if rows is None:
-            return dict(empty, after=None)
-        latest = rows.orderBy(F.desc("batch_number")).limit(1).collect()
-        if not latest:
+        if r is None:
             return dict(empty, after=None)
-        r = latest[0]
         out = {k: r[k] for k in empty}
         out["after"] = None if r["last_key_id"] is None else (r["last_key_created_at"], r["last_key_id"])
         return out
 
     def initialize(self, name: str) -> None:
-        if self._rows(name) is None:
-            self._write(name, 0, 0, None, None, None)
+        if self._latest(name) is None:
+            self._write(name, 0, 0, 0, None, None, None)
 
     def update(self, name: str, last_user_offset: int, batch_number: int, batch_min, batch_max,
                now: dt.datetime | None = None, after: tuple | None = None) -> None:
@@ -73,17 +81,18 @@ class LoadProgress:
         ``after`` is the (created_at, id) of the page's last user, where the
         next page starts.
         """
-        if self._rows(name) is None:
+        r = self._latest(name)
+        if r is None:
             return
-        self._write(name, last_user_offset, batch_number, batch_min, batch_max, now or dt.datetime.now(), after)
+        self._write(name, r["seq"] + 1, last_user_offset, batch_number, batch_min, batch_max, now or dt.datetime.now(), after)
 
     def reset(self, name: str) -> None:
-        """Back to the start; loaded data stays."""
-        if self._rows(name) is not None:
-            storage.delete_own(self.spark, f"{self.path}/pipeline_name={name}")
-            self._write(name, 0, 0, None, None, None)
+        """Back to the start; loaded data stays, so a replay would meet its own keys."""
+        r = self._latest(name)
+        if r is not None:
+            self._write(name, r["seq"] + 1, 0, 0, None, None, None)
 
-    def _write(self, name, offset, batch, lo, hi, now, after=None) -> None:
+    def _write(self, name, seq, offset, batch, lo, hi, now, after=None) -> None:
         key_time, key_id = after if after is not None else (None, None)
         row = [(offset, batch, lo, hi, now, key_time, key_id)]
         df = self.spark.createDataFrame(
@@ -92,7 +101,7 @@ class LoadProgress:
             "last_batch_user_max_created_at timestamp_ntz, last_run_at timestamp_ntz, "
             "last_key_created_at timestamp_ntz, last_key_id bigint",
         )
-        df.write.mode("overwrite").parquet(f"{self.path}/pipeline_name={name}/batch_number={batch}")
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/pipeline_name={name}/seq={seq}")
 
 
 class OperationalLayer:
