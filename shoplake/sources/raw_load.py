@@ -56,3 +56,29 @@ def bootstrap_raw_load(spark: SparkSession, tables: dict[str, DataFrame], raw_di
         [(t, by_name[t]["rows_read"], by_name[t]["bad_rows"], loaded) for t in model.LOAD_ORDER],
         "table_name string, rows_read bigint, bad_rows bigint, loaded boolean",
     )
+
+
+def _bad_row_sql(table: str) -> str:
+    key = model.KEYS[table]
+    conds = [f"t.{key} IS NULL", f"t.{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"]
+    for ref in model.REFERENCES:
+        if ref.child_table == table:
+            conds.append(
+                f"(t.{ref.child_column} IS NOT NULL AND t.{ref.child_column} NOT IN "
+                f"(SELECT {ref.parent_column} FROM {ref.parent_table} WHERE {ref.parent_column} IS NOT NULL))"
+            )
+    for col in model.string_columns(table):
+        limit = model.text_limit(col)
+        if limit is not None:
+            conds.append(f"coalesce(length(rtrim(t.{col}, ' ')) > {limit}, false)")
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE {' OR '.join(conds)}) AS bad_rows "
+        f"FROM {table} t"
+    )
+
+
+# Reference SQL (DuckDB): the checks of the raw load, per table; loaded only when every table is clean.
+BOOTSTRAP_RAW_LOAD_SQL = (
+    "WITH r AS (\n" + "\nUNION ALL\n".join(_bad_row_sql(t) for t in model.LOAD_ORDER) + "\n)\n"
+    "SELECT table_name, rows_read, bad_rows, (SELECT max(bad_rows) FROM r) = 0 AS loaded FROM r"
+)
