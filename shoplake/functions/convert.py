@@ -63,3 +63,37 @@ def typed_users(lines: DataFrame, lenient: bool = False, keep: tuple[str, ...] =
     """Lines with every site_users column converted, plus ``failed_columns``."""
     typed = [convert_column(c, lenient)[0] for c in USER_COLUMNS]
     return lines.select(*keep, *typed, failing_columns(lenient).alias("failed_columns"))
+
+
+def failure_sql(name: str, lenient: bool = False) -> str:
+    """DuckDB condition true when a site_users text field fails conversion (the rules above)."""
+    kind = _USER_TYPES[name]
+    c = name
+    if kind in ("BIGINT", "SMALLINT"):
+        pattern = _INT_LENIENT if lenient else _INT_STRICT
+        digits = f"regexp_replace(trim({c}), '\\.0*$', '')"
+        return f"({c} IS NOT NULL AND (NOT regexp_matches({c}, '{pattern}') OR try_cast({digits} AS {kind}) IS NULL))"
+    if kind == "DOUBLE":
+        return f"({c} IS NOT NULL AND (NOT regexp_matches({c}, '{_DECIMAL}') OR try_cast(trim({c}) AS DOUBLE) IS NULL))"
+    if kind == "TIMESTAMP_NTZ":
+        day = f"regexp_extract({c}, '{_TIMESTAMP}', 1)"
+        clock = f"regexp_extract({c}, '{_TIMESTAMP}', 2)"
+        text = f"{day} || ' ' || CASE WHEN {clock} = '' THEN '00:00:00' ELSE {clock} END"
+        return f"({c} IS NOT NULL AND (NOT regexp_matches({c}, '{_TIMESTAMP}') OR try_cast({text} AS TIMESTAMP) IS NULL))"
+    limit = model.text_limit(name)
+    return f"coalesce(length(rtrim({c}, ' ')) > {limit}, false)"
+
+
+def value_sql(name: str) -> str:
+    """DuckDB expression converting one site_users text field (used where it does not fail)."""
+    kind = _USER_TYPES[name]
+    c = name
+    if kind in ("BIGINT", "SMALLINT"):
+        return f"try_cast(regexp_replace(trim({c}), '\\.0*$', '') AS {kind}) AS {c}"
+    if kind == "DOUBLE":
+        return f"try_cast(trim({c}) AS DOUBLE) AS {c}"
+    if kind == "TIMESTAMP_NTZ":
+        day = f"regexp_extract({c}, '{_TIMESTAMP}', 1)"
+        clock = f"regexp_extract({c}, '{_TIMESTAMP}', 2)"
+        return f"try_cast({day} || ' ' || CASE WHEN {clock} = '' THEN '00:00:00' ELSE {clock} END AS TIMESTAMP) AS {c}"
+    return c

@@ -101,3 +101,15 @@ SELECT id, first_name, last_name, email, age, coalesce(gender, 'Unknown') AS gen
        latitude, longitude, coalesce(traffic_source, 'Unknown') AS traffic_source, created_at
 FROM site_users WHERE created_at IS NOT NULL AND email IS NOT NULL
 """
+
+# Reference SQL (DuckDB): one row per text field of the new-user files that fails strict conversion.
+ENFORCE_TYPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT file_name, line_number, '{c}' AS column_name, {c} AS value FROM user_signups WHERE {convert.failure_sql(c)}"
+    for c in convert.USER_COLUMNS
+)
+
+# Reference SQL (DuckDB): lines that convert leniently, typed; text columns exactly as given.
+CONVERT_USER_TYPES_SQL = (
+    "SELECT file_name, line_number, " + ", ".join(convert.value_sql(c) for c in convert.USER_COLUMNS)
+    + " FROM user_signups WHERE NOT (" + " OR ".join(convert.failure_sql(c, lenient=True) for c in convert.USER_COLUMNS) + ")"
+)

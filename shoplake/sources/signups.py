@@ -35,3 +35,13 @@ def load_user_files(lines: DataFrame, users_path: str | None = None) -> DataFram
     if users_path is not None:
         accepted.select(*convert.USER_COLUMNS).write.mode("append").parquet(users_path)
     return report
+
+
+# Reference SQL (DuckDB): the per-file report of the strict load.
+LOAD_USER_FILES_SQL = (
+    "SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE "
+    + " OR ".join(convert.failure_sql(c) for c in convert.USER_COLUMNS)
+    + ") AS bad_lines, count(*) FILTER (WHERE "
+    + " OR ".join(convert.failure_sql(c) for c in convert.USER_COLUMNS)
+    + ") = 0 AS loaded FROM user_signups GROUP BY file_name"
+)
