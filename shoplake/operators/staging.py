@@ -113,3 +113,38 @@ CONVERT_USER_TYPES_SQL = (
     "SELECT file_name, line_number, " + ", ".join(convert.value_sql(c) for c in convert.USER_COLUMNS)
     + " FROM user_signups WHERE NOT (" + " OR ".join(convert.failure_sql(c, lenient=True) for c in convert.USER_COLUMNS) + ")"
 )
+
+# DuckDB spelling of the Unicode white space used by the text rules.
+_WS_SQL = r"[\s\x{0B}\x{85}\p{Z}]"
+
+
+def _trim_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+def _standard_sql(c: str) -> str:
+    if c == "email":
+        return f"nullif(lower({_trim_sql(c)}), '') AS email"
+    if c == "postal_code":
+        return f"nullif(upper({_trim_sql(c)}), '') AS postal_code"
+    if c == "gender":
+        g = f"lower({_trim_sql(c)})"
+        return f"CASE WHEN {g} IN ('f', 'female') THEN 'F' WHEN {g} IN ('m', 'male') THEN 'M' END AS gender"
+    return f"nullif(regexp_replace({_trim_sql(c)}, '{_WS_SQL}+', ' ', 'g'), '') AS {c}"
+
+
+_STANDARDIZED = ["first_name", "last_name", "email", "gender", "state", "street_address", "postal_code", "city", "country"]
+
+# Reference SQL (DuckDB): standardized user text.
+STANDARDIZE_USERS_SQL = "SELECT id, " + ", ".join(_standard_sql(c) for c in _STANDARDIZED) + " FROM site_users"
+
+# Reference SQL (DuckDB): convert leniently, standardize, require id and created_at, keep the latest line per id.
+STAGE_NEW_USERS_SQL = (
+    "WITH typed AS (" + CONVERT_USER_TYPES_SQL + "),\n"
+    "std AS (SELECT file_name, line_number, "
+    + ", ".join(_standard_sql(c) if c in _STANDARDIZED else c for c in convert.USER_COLUMNS)
+    + " FROM typed),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_number DESC) AS rn FROM std "
+    "WHERE id IS NOT NULL AND created_at IS NOT NULL)\n"
+    "SELECT " + ", ".join(convert.USER_COLUMNS) + " FROM ranked WHERE rn = 1"
+)
