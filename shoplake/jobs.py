@@ -52,15 +52,25 @@ def export_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return csv_files.load_csv_table(spark, path, "customer_orders")
 
 
+# The example query run by ``sql_query`` when no SQL is given: orders per user signed up since a date.
+DEFAULT_SQL_QUERY = (
+    "SELECT u.id, u.created_at, count(o.order_id) AS orders FROM site_users u "
+    "LEFT JOIN customer_orders o ON o.user_id = u.id WHERE u.created_at >= :since GROUP BY u.id, u.created_at"
+)
+
+# Reference SQL (DuckDB) for that example.
+SQL_QUERY_SQL = (
+    "SELECT u.id, u.created_at, count(o.order_id) AS orders FROM site_users u "
+    "LEFT JOIN customer_orders o ON o.user_id = u.id WHERE u.created_at >= TIMESTAMP '2019-01-01' GROUP BY u.id, u.created_at"
+)
+
+
 def sql_query(spark: SparkSession, data_dir: str, sql: str | None = None, args: dict | None = None) -> DataFrame:
     """Run parameterised SQL over the raw tables, registered as temporary views under their names."""
     for name, df in _raw(spark, data_dir).items():
         df.createOrReplaceTempView(name)
     if sql is None:
-        sql = (
-            "SELECT u.id, u.created_at, count(o.order_id) AS orders FROM site_users u "
-            "LEFT JOIN customer_orders o ON o.user_id = u.id WHERE u.created_at >= :since GROUP BY u.id, u.created_at"
-        )
+        sql = DEFAULT_SQL_QUERY
         args = {"since": "2019-01-01"}
     return spark.sql(sql, args=args or {})
 

@@ -58,3 +58,16 @@ def products_bought_together(items: DataFrame, min_orders: int = 2) -> DataFrame
         (F.col("orders") / F.col("_ca")).alias("confidence_a_b"), (F.col("orders") / F.col("_cb")).alias("confidence_b_a"),
         (support / ((F.col("_ca") / nn) * (F.col("_cb") / nn))).alias("lift"),
     )
+
+
+# Reference SQL (DuckDB): product pairs in at least two baskets, by a self join (fine for a test oracle).
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+s AS (SELECT product_id, count(*) AS c FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS o FROM b x JOIN b y
+      ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT p.a AS product_a, p.b AS product_b, p.o AS orders, p.o / n.n AS support, p.o / sa.c AS confidence_a_b,
+       p.o / sb.c AS confidence_b_a, (p.o / n.n) / ((sa.c / n.n) * (sb.c / n.n)) AS lift
+FROM p CROSS JOIN n JOIN s sa ON sa.product_id = p.a JOIN s sb ON sb.product_id = p.b
+"""

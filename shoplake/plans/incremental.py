@@ -301,3 +301,15 @@ def run_to_end(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipe
         "pipeline_name string, last_user_offset bigint, last_batch_number bigint, "
         "last_batch_user_min_created_at timestamp_ntz, last_batch_user_max_created_at timestamp_ntz",
     )
+
+
+# Reference SQL (DuckDB): the progress row after replaying every page of 5,000 users.
+INCREMENTAL_LOAD_SQL = """
+WITH u AS (SELECT id, created_at, row_number() OVER (ORDER BY created_at ASC NULLS LAST, id) - 1 AS pos FROM site_users),
+n AS (SELECT count(*) AS n FROM u),
+last_page AS (SELECT * FROM u WHERE pos >= ((SELECT n FROM n) - 1) // 5000 * 5000)
+SELECT 'operational_replay' AS pipeline_name, (SELECT n FROM n) AS last_user_offset,
+       CAST(ceil((SELECT n FROM n) / 5000.0) AS BIGINT) AS last_batch_number,
+       (SELECT min(created_at) FROM last_page) AS last_batch_user_min_created_at,
+       (SELECT max(created_at) FROM last_page) AS last_batch_user_max_created_at
+"""

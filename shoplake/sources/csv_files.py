@@ -94,3 +94,7 @@ def load_csv_table(spark: SparkSession, path: str, table: str, multiline: bool =
     if bad:
         raise ValueError(f"{path}: rows that do not convert to {table}")
     return checked.drop("_bad")
+
+
+# Reference SQL (DuckDB): the exported and re-read orders equal the table.
+EXPORT_TABLE_SQL = "SELECT * FROM customer_orders"

@@ -81,3 +81,13 @@ def start_signup_stream(lines: DataFrame, base_users: DataFrame, out_dir: str, t
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+# Reference SQL (DuckDB): over the whole stream, the first valid line (file name, then line number) of each
+# id not already among site_users.
+INCREMENTAL_STREAM_SQL = (
+    "WITH typed AS (SELECT file_name, line_number, " + ", ".join(convert.value_sql(c) for c in USER_COLUMNS)
+    + " FROM user_signups WHERE NOT (" + " OR ".join(convert.failure_sql(c) for c in USER_COLUMNS) + ")),\n"
+    "r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name, line_number) AS rn FROM typed WHERE id IS NOT NULL)\n"
+    "SELECT " + ", ".join(USER_COLUMNS) + " FROM r WHERE rn = 1 AND id NOT IN (SELECT id FROM site_users)"
+)
