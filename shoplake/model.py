@@ -132,8 +132,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One raw table of a data folder (a Parquet file or folder named <table>.parquet)."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """One raw table of a data folder: a Parquet file or folder named <table>.parquet, else a folder <table>."""
+    from .sources import storage
+
+    path = table_path(data_dir, table)
+    if not storage.exists(spark, path):
+        plain = f"{data_dir.rstrip('/')}/{table}"
+        if storage.exists(spark, plain):
+            path = plain
+    return spark.read.parquet(path)
 
 
 class Tables:

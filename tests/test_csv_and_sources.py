@@ -86,3 +86,10 @@ def test_landing_that_is_empty_or_absent_reports_all_seven(spark, scratch):
         assert len(rows) == 7 and not any(r["present"] for r in rows)
         with pytest.raises(landing.MissingSourcesError):
             landing.verify_sources(spark, folder)
+
+
+def test_tables_read_from_plain_folders(spark, sf001, scratch):
+    from shoplake.model import read_table
+
+    spark.read.parquet(f"{sf001}/products.parquet").write.parquet(os.path.join(scratch, "products"))
+    assert read_table(spark, scratch, "products").count() == spark.read.parquet(f"{sf001}/products.parquet").count()
