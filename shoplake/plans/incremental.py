@@ -33,7 +33,6 @@ from ..operators.merge import first_per_key
 from ..sources import storage
 
 
-
 class LoadProgress:
     """Progress of named pipelines, written after each page's data.
 
