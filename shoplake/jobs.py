@@ -16,7 +16,7 @@ from .functions.calendar import ntz_lit
 from .model import Tables
 from .operators import constraints, extract, merge, quality, staging
 from .plans import baskets, customers, incremental, inventory, logistics, models, sales, warehouse, web
-from .session import fresh_dir
+from .session import checkpointed, fresh_dir
 from .sources import csv_files, landing, raw_load, signups
 from .streaming import clickstream
 from .streaming import signups as signup_stream
@@ -106,7 +106,7 @@ def inventory_until(spark: SparkSession, data_dir: str, cutoff=None) -> DataFram
 
 def extract_cohort(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 5000) -> DataFrame:
     t = Tables(spark, data_dir)
-    page = extract.user_batch(t.site_users, offset, size).checkpoint()
+    page = checkpointed(extract.user_batch(t.site_users, offset, size))
     frames = extract.cohort_frames(t.site_users, t.customer_orders, t.order_items, t.web_events, t.inventory_items, page)
     return extract.cohort_keys(frames)
 

@@ -30,6 +30,7 @@ from .. import model
 from ..functions.calendar import ntz_lit
 from ..operators import extract
 from ..operators.merge import first_per_key
+from ..session import checkpointed
 from ..sources import storage
 
 
@@ -277,7 +278,7 @@ def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeli
     batch = int(state["last_batch_number"]) + 1
     # Keyset paging: the next page starts after the last user of the previous one, so finding it
     # costs one top-k of batch_size rows per task however far the replay has got.
-    page = extract.user_batch_after(raw["site_users"], state["after"], batch_size).checkpoint()
+    page = checkpointed(extract.user_batch_after(raw["site_users"], state["after"], batch_size))
     stats = page.agg(
         F.count(F.lit(1)).alias("n"), F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
         F.max_by(F.struct("created_at", "id"), F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("id"))).alias("last"),

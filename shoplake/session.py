@@ -40,17 +40,27 @@ def shared_root(spark: SparkSession) -> str:
     On a cluster ``spark.checkpoint.dir`` must name shared storage. Only a
     local-mode session without one gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="shoplake-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root, one per call."""
     return f"{shared_root(spark)}/shoplake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (set up first in local mode).
+
+    A reliable checkpoint writes the rows to shared storage and cuts the
+    lineage, so later stages neither recompute nor depend on lost executors.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
