@@ -184,7 +184,8 @@ def copy_reference_tables(layer: OperationalLayer, raw: dict[str, DataFrame]) ->
     layer.write("products", flag_refs(products, [("distribution_center_id", good_centres, "id")]), 0)
 
 
-def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFrame, batch: int, clear_sold_at: bool = True) -> None:
+def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFrame, batch: int, clear_sold_at: bool = True,
+               since=None) -> None:
     """Move one page of users and everything that depends on them into the operational layer.
 
     Each table is written once for the page; rows failing key or reference
@@ -215,7 +216,7 @@ def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFra
         layer.write("web_events", kept.unionByName(extra.select("_row.*", F.lit(True).alias("_bad"))), batch)
 
     def stock_lines_and_sales() -> None:
-        write_stock_lines_and_sales(layer, raw, page, page_orders, batch, clear_sold_at)
+        write_stock_lines_and_sales(layer, raw, page, page_orders, batch, clear_sold_at, since)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = [pool.submit(f) for f in (stock_lines_and_sales, users, orders, events)]
@@ -224,8 +225,14 @@ def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFra
 
 
 def write_stock_lines_and_sales(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFrame, page_orders: DataFrame,
-                                batch: int, clear_sold_at: bool = True) -> None:
-    """The page's stock units (new ones only, sold_at cleared), its order lines, then first sale times."""
+                                batch: int, clear_sold_at: bool = True, since=None) -> None:
+    """The page's stock units (new ones only, sold_at cleared), its order lines, then first sale times.
+
+    Stock by time is cumulative (created_at up to the page's latest signup),
+    but everything up to ``since`` (the previous page's latest signup) was
+    already taken, so only the window (since, cutoff] is read from the raw
+    units, plus the units the page's lines name.
+    """
     sch = model.SCHEMAS
     products = layer.read("products", sch["products"])
     centres = layer.read("distribution_centers", sch["distribution_centers"])
@@ -235,7 +242,10 @@ def write_stock_lines_and_sales(layer: OperationalLayer, raw: dict[str, DataFram
     named = lines.select(F.col("inventory_item_id").alias("_unit")).filter(F.col("_unit").isNotNull())
     wanted = inv.join(named, inv["id"] == named["_unit"], "left_semi")
     if cutoff is not None:
-        wanted = wanted.unionByName(inv.filter(F.col("created_at") <= ntz_lit(cutoff)))
+        window = F.col("created_at") <= ntz_lit(cutoff)
+        if since is not None:
+            window = window & (F.col("created_at") > ntz_lit(since))
+        wanted = wanted.unionByName(inv.filter(window))
     loaded_units = layer.read("inventory_items", sch["inventory_items"], batch).select(F.col("id").alias("_l"))
     units = wanted.distinct().join(loaded_units, F.col("id") == F.col("_l"), "left_anti")
     units = flag_refs(flag_keys(units, "id", layer.spark.createDataFrame([], sch["inventory_items"])),
@@ -285,7 +295,7 @@ def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeli
     ).first()
     if stats["n"] == 0:
         return False
-    apply_page(layer, raw, page, batch)
+    apply_page(layer, raw, page, batch, since=state["last_batch_user_max_created_at"])
     last = stats["last"]
     progress.update(pipeline, offset + stats["n"], batch, stats["lo"], stats["hi"], after=(last["created_at"], last["id"]))
     return True

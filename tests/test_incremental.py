@@ -63,7 +63,7 @@ def test_retrying_a_page_changes_nothing_and_resume_continues(spark, raw, scratc
 
     page = extract.user_batch(raw["site_users"], state["last_user_offset"], 300)
     assert sorted(page.collect()) == sorted(extract.user_batch_after(raw["site_users"], state["after"], 300).collect())
-    incremental.apply_page(layer, raw, page, state["last_batch_number"] + 1)
+    incremental.apply_page(layer, raw, page, state["last_batch_number"] + 1, since=state["last_batch_user_max_created_at"])
     incremental.run_to_end(spark, raw, crashed, "p", 300)
     assert final_tables(spark, crashed) == final_tables(spark, clean)
 
