@@ -156,7 +156,7 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
                 f"'{table}' AS table_name",
                 "rows_checked",
                 f"stack({len(checks)}, {stack}) AS (check_name, violations)",
-            )
+            ).select("table_name", "check_name", "rows_checked", "violations")
         )
     return union_all(parts)
 
