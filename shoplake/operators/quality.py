@@ -275,3 +275,46 @@ PRODUCT_COPY_DRIFT_SQL = "\nUNION ALL\n".join(
     f"WHERE v.{u} IS DISTINCT FROM p.{c}"
     for u, c in PRODUCT_COPY_COLUMNS
 )
+
+
+def _validation_sql(table: str) -> str:
+    key = model.KEYS[table]
+    checks = {"duplicate_key": f"t.{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"}
+    for ref in model.REFERENCES:
+        if ref.child_table != table:
+            continue
+        missing = f"t.{ref.child_column} NOT IN (SELECT {ref.parent_column} FROM {ref.parent_table} WHERE {ref.parent_column} IS NOT NULL)"
+        checks[ref.child_column] = (
+            f"(t.{ref.child_column} IS NULL OR {missing})" if ref.mandatory else f"(t.{ref.child_column} IS NOT NULL AND {missing})"
+        )
+    rules = {
+        "site_users": {"age_range": "(t.age < 12 OR t.age > 100)"},
+        "customer_orders": {
+            "unknown_status": f"NOT {_STATUS_OK}", "time_order": f"({_TIME_ORDER})",
+            "delivered_not_shipped": "(t.delivered_at IS NOT NULL AND t.shipped_at IS NULL)",
+            "item_count": "t.num_of_item IS DISTINCT FROM CAST(coalesce(c.n, 0) AS INTEGER)",
+        },
+        "order_items": {
+            "unknown_status": f"NOT {_STATUS_OK}", "time_order": f"({_TIME_ORDER})",
+            "delivered_not_shipped": "(t.delivered_at IS NOT NULL AND t.shipped_at IS NULL)",
+            "negative_price": "t.sale_price < 0",
+            "sold_twice": "t.inventory_item_id IN (SELECT inventory_item_id FROM order_items WHERE inventory_item_id IS NOT NULL "
+                          "GROUP BY 1 HAVING count(*) > 1)",
+        },
+        "inventory_items": {"sold_before_stocked": "t.sold_at < t.created_at"},
+    }.get(table, {})
+    checks.update(rules)
+    join = (
+        " LEFT JOIN (SELECT order_id, count(*) AS n FROM order_items WHERE order_id IS NOT NULL GROUP BY 1) c ON t.order_id = c.order_id"
+        if table == "customer_orders" else ""
+    )
+    counts = ", ".join(f'count(*) FILTER (WHERE {cond}) AS "{name}"' for name, cond in checks.items())
+    cols = ", ".join(f'"{name}"' for name in checks)
+    return (
+        f"SELECT '{table}' AS table_name, check_name, rows_checked, violations FROM "
+        f"(UNPIVOT (SELECT count(*) AS rows_checked, {counts} FROM {table} t{join}) ON {cols} INTO NAME check_name VALUE violations)"
+    )
+
+
+# Reference SQL (DuckDB): every check per table, rows checked and rows in violation.
+VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(_validation_sql(t) for t in model.LOAD_ORDER)
