@@ -71,3 +71,22 @@ SELECT p.a AS product_a, p.b AS product_b, p.o AS orders, p.o / n.n AS support,
        p.o / sb.c AS confidence_b_a, (p.o / n.n) / ((sa.c / n.n) * (sb.c / n.n)) AS lift
 FROM p CROSS JOIN n JOIN s sa ON sa.product_id = p.a JOIN s sb ON sb.product_id = p.b
 """
+
+
+# Reference SQL (DuckDB): sets grown one product at a time while at least five baskets hold them
+# (a recursive search, fine for a test oracle).
+FREQUENT_PRODUCT_SETS_SQL = """
+WITH RECURSIVE b AS (SELECT order_id, list(DISTINCT product_id) AS basket FROM order_items
+                     WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id),
+single AS (SELECT p FROM (SELECT unnest(basket) AS p FROM b) GROUP BY p HAVING count(*) >= 5),
+sets(items) AS (
+  SELECT [p] FROM single
+  UNION ALL
+  SELECT list_append(s.items, x.p) FROM sets s JOIN single x ON x.p > s.items[len(s.items)]
+  WHERE (SELECT count(*) FROM b WHERE list_has_all(b.basket, list_append(s.items, x.p))) >= 5
+)
+SELECT items, CAST(len(items) AS INTEGER) AS size,
+       (SELECT count(*) FROM b WHERE list_has_all(b.basket, sets.items)) AS orders,
+       (SELECT count(*) FROM b WHERE list_has_all(b.basket, sets.items)) / (SELECT count(*) FROM b) AS support
+FROM sets
+"""
