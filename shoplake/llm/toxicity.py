@@ -18,13 +18,21 @@ STEMS = (4, 5, 6, 7)
 FIT_ROWS = 10_000
 
 
-def features(texts) -> tuple[np.ndarray, np.ndarray]:
+def features(texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(docs, buckets): the distinct hashed words and word beginnings of each text, ordered by text.
 
     Beginnings stand in for stems, so inflected and compound forms of a word count together.
+    ``wanted`` (sorted) limits the buckets.
     """
     hashes, docs = word_hashes(texts, STEMS)
-    pairs = np.unique(docs.astype(np.int64) * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64))
+    buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
+    if wanted is not None:
+        known = np.zeros(BUCKETS, dtype=bool)
+        known[wanted] = True
+        known = known[buckets]
+        buckets, docs = buckets[known], docs[known]
+    pairs = np.sort(docs.astype(np.int64) * BUCKETS + buckets)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     return pairs // BUCKETS, pairs % BUCKETS
 
 
@@ -45,11 +53,8 @@ class OrdinalModel:
     thresholds: np.ndarray
 
     def expected_grade(self, texts) -> np.ndarray:
-        n = len(texts)
-        docs, found = features(texts)
-        at = np.searchsorted(self.buckets, found).clip(max=max(len(self.buckets) - 1, 0))
-        known = self.buckets[at] == found if len(self.buckets) else np.zeros(len(found), bool)
-        total = np.bincount(docs[known], weights=self.weights[at[known]], minlength=n)
+        docs, found = features(texts, self.buckets)
+        total = np.bincount(docs, weights=self.weights[np.searchsorted(self.buckets, found)], minlength=len(texts))
         return _sigmoid(total[:, None] - self.thresholds[None, :]).sum(axis=1)
 
 
