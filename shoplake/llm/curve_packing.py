@@ -61,7 +61,7 @@ def curve_keys(texts) -> np.ndarray:
     words lie at the centre.
     """
     hashes, docs = word_hashes(texts)
-    cells = docs * VECTOR + (hashes % np.uint64(VECTOR)).astype(np.int64)
+    cells = docs * VECTOR + (hashes % np.uint32(VECTOR)).astype(np.int64)
     vectors = np.log1p(np.bincount(cells, minlength=len(texts) * VECTOR).reshape(-1, VECTOR))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     share = np.interp(vectors @ _DIRECTIONS, np.linspace(-5, 5, len(_NORMAL)), _NORMAL)

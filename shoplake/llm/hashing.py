@@ -6,12 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-_PART = 1 << 22
+_BASE = np.uint32(0x9E3779B1)
+_MIX = np.uint32(0x85EBCA6B)
+_PART = 1 << 18
 
 #: Every byte's value in a word: A-Z as a-z, digits and bytes beyond ASCII as they are, all else 0 (between words).
-_LETTER = np.zeros(256, dtype=np.uint64)
+_LETTER = np.zeros(256, dtype=np.uint32)
 for _byte in range(256):
     _char = bytes([_byte]).lower()[0]
     if chr(_char).isdigit() and _char < 128 or 97 <= _char <= 122 or _char >= 128:
@@ -19,25 +19,25 @@ for _byte in range(256):
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the base and of its inverse modulo 2^64."""
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
+    """The first n powers of the base and of its inverse modulo 2^32."""
+    inverse = np.uint32(pow(int(_BASE), -1, 1 << 32))
     up, down = np.full(n, _BASE), np.full(n, inverse)
     up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return np.multiply.accumulate(up, dtype=np.uint32), np.multiply.accumulate(down, dtype=np.uint32)
 
 
 def word_hashes(texts: Iterable[str | None], stems: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, docs): a 64-bit hash of every word and the position of its text.
+    """(hashes, docs): a 32-bit hash of every word and the position of its text.
 
     For each length in ``stems``, the first so many bytes of longer words are
     hashed as well.
 
     Words are runs of letters, digits and bytes beyond ASCII, with A-Z
-    lower-cased. NULL has none. Texts are joined into parts of a few million
-    bytes, so the work arrays stay small; one longer text makes one part.
+    lower-cased. NULL has none. Texts are joined into parts of some
+    hundred thousand bytes, whose work arrays stay in the processor's cache; one longer text makes one part.
     """
     hashes, docs, part, size, first = [], [], [], 0, 0
-    up = down = np.empty(0, np.uint64)
+    up = down = np.empty(0, np.uint32)
 
     def flush() -> None:
         nonlocal up, down
@@ -47,14 +47,14 @@ def word_hashes(texts: Iterable[str | None], stems: Sequence[int] = ()) -> tuple
         word = data != 0
         edges = np.flatnonzero(np.diff(word, prepend=False))
         starts, ends = edges[::2], edges[1::2]
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * up[: len(data)], dtype=np.uint64)])
+        total = np.concatenate([np.zeros(1, np.uint32), np.cumsum(data * up[: len(data)], dtype=np.uint32)])
         owner = first + np.searchsorted(np.cumsum([len(t) + 1 for t in part]), starts, side="right")
         for stem in (0, *stems):
             long = slice(None) if not stem else np.flatnonzero(ends - starts > stem)
             begin, end = starts[long], starts[long] + stem if stem else ends
-            h = (total[end] - total[begin]) * down[begin] + np.uint64(stem)
-            h = (h ^ (h >> np.uint64(32))) * _MIX
-            hashes.append(h ^ (h >> np.uint64(32)))
+            h = (total[end] - total[begin]) * down[begin] + np.uint32(stem)
+            h = (h ^ (h >> np.uint32(15))) * _MIX
+            hashes.append(h ^ (h >> np.uint32(15)))
             docs.append(owner[long])
 
     for text in texts:
@@ -66,5 +66,5 @@ def word_hashes(texts: Iterable[str | None], stems: Sequence[int] = ()) -> tuple
     if part:
         flush()
     if not hashes:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint32), np.empty(0, np.int64)
     return np.concatenate(hashes), np.concatenate(docs)

@@ -54,15 +54,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "start", "end")).alias("first")
     firsts = chunks.groupBy("chunk").agg(first, F.count("*").alias("n")).where("n > 1").select("chunk", "first")
     firsts = stored(firsts, "line-chunks")
-    repeats = chunks.join(firsts, "chunk").where("doc_id != first.doc_id OR start != first.start").select("doc_id", "start", "end", "chunk")
 
     wanted = firsts.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.start", "first.end", "chunk")).alias("spans"))
     wanted = stored(wanted, "line-chunks")
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(small_side(wanted, firsts.count()), "doc_id")
-    texts = texts.select(F.split("text", "\n").alias("lines"), "spans")
-    texts = texts.select(F.explode(F.transform("spans", lambda s: F.struct(s["chunk"].alias("chunk"), _text_of(s["start"], s["end"]).alias("original")))).alias("x")).select("x.*")
-    texts = stored(texts.groupBy("chunk").agg(F.min("original").alias("original")), "line-chunks")
-    cuts = repeats.join(texts, "chunk").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "original")).alias("cuts"))
+    texts = texts.select("doc_id", F.split("text", "\n").alias("lines"), "spans")
+    original = F.transform("spans", lambda s: F.struct(s["chunk"].alias("chunk"), s["start"].alias("first_start"), _text_of(s["start"], s["end"]).alias("original")))
+    texts = texts.select(F.col("doc_id").alias("first_doc"), F.explode(original).alias("x")).select("first_doc", "x.*")
+    texts = stored(texts.dropDuplicates(["chunk"]), "line-chunks")
+    # both sides come from storage, so Spark can split a chunk that very many documents hold
+    repeats = chunks.join(texts, "chunk").where("doc_id != first_doc OR start != first_start")
+    cuts = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "original")).alias("cuts"))
 
     joined = docs.select(F.struct("*").alias("doc"), "doc_id", "text").join(cuts, "doc_id", "left")
     joined = joined.select("doc", "cuts", F.when(F.col("cuts").isNotNull(), F.split("text", "\n")).alias("lines"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import curve_packing, decontamination, line_dedup, simhash, toxicity
+from shoplake.llm import capacity_packing, curve_packing, decontamination, line_dedup, sharding, simhash, toxicity
 from shoplake.llm.tables import read_table
 
 
@@ -44,3 +44,22 @@ def curve_ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens along a space-filling curve; one row per piece of a document."""
     pieces = curve_packing.pack_along_curve(read_table(spark, data_dir, "documents"), length=2048)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of near-equal bytes, equal texts side by side."""
+    docs = read_table(spark, data_dir, "documents")
+    rows = docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("key"),
+        F.col("doc_id").cast("long").alias("tie"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    placed = sharding.assign_shards(rows, shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tightly_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into rows of 2048 token ids with segment bounds and positions."""
+    return capacity_packing.pack_by_capacity(read_table(spark, data_dir, "documents"), length=2048)

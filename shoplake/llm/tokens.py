@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -52,26 +53,38 @@ class CachedTokenizer(dict):
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         self.by_word = kinds == ["NFC", "Replace", "Lowercase"] and steps[0].get("behavior") == "Removed" and steps[0].get("invert") is True
         if self.by_word:
-            self.pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall
+            self.split = regex.compile(steps[0]["pattern"]["Regex"]).findall
             self.letters = _byte_letters()
+            self.ends = tuple(".,:;!?")
             self.model = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        if word and max(word) < "ɐ":
-            plain = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
-            pieces = [p.encode().decode("latin-1").translate(self.letters) for p in self.pieces(plain)]
+        if word[-1:] in self.ends and word[-2:-1].isalpha():  # a letter and a mark are always apart
+            ids = self[word[:-1]] + self[word[-1]]
         else:
-            normal = self.tokenizer.normalizer.normalize_str(word)
-            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-        ids = np.array([t.id for p in pieces for t in self.model(p)], dtype="<u4").tobytes()
+            ids = array("I", [t.id for p in self._pieces(word) for t in self.model(p)]).tobytes()
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
+    def _pieces(self, word: str) -> list[str]:
+        if word.isascii():  # each visible ASCII letter stands for its own byte
+            return self.split(word.lower())
+        if max(word) < "ɐ":
+            plain = self.split(unicodedata.normalize("NFC", word).lower())
+            return [p if p.isascii() else p.encode().decode("latin-1").translate(self.letters) for p in plain]
+        normal = self.tokenizer.normalizer.normalize_str(word)
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of a text without special tokens around it; NULL is empty."""
         text = text or ""
-        if self.by_word and not any(s in text for s in self.special):
-            return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), dtype="<u4")
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        if not self.by_word or any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        try:
+            text.encode("latin-1")
+            text = text.lower()  # in these letters case folds one by one, so fewer spellings need remembering
+        except UnicodeEncodeError:
+            pass
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), dtype="<u4")

@@ -25,7 +25,7 @@ def features(texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.nd
     ``wanted`` (sorted) limits the buckets.
     """
     hashes, docs = word_hashes(texts, STEMS)
-    buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
+    buckets = (hashes % np.uint32(BUCKETS)).astype(np.int64)
     if wanted is not None:
         known = np.zeros(BUCKETS, dtype=bool)
         known[wanted] = True
@@ -53,13 +53,15 @@ class OrdinalModel:
     thresholds: np.ndarray
 
     def expected_grade(self, texts) -> np.ndarray:
-        docs, found = features(texts, self.buckets)
-        total = np.bincount(docs, weights=self.weights[np.searchsorted(self.buckets, found)], minlength=len(texts))
+        total = np.zeros(len(texts))
+        for at in range(0, len(texts), 500):  # few at a time, to bound the work arrays
+            docs, found = features(texts[at : at + 500], self.buckets)
+            total[at : at + 500] = np.bincount(docs, weights=self.weights[np.searchsorted(self.buckets, found)], minlength=len(texts[at : at + 500]))
         return _sigmoid(total[:, None] - self.thresholds[None, :]).sum(axis=1)
 
 
-def fit(texts, grades: np.ndarray, passes: int = 300, min_docs: int = 3, sparsity: float = 0.16) -> OrdinalModel:
-    """Fit on texts with integer ``grades`` from 0.
+def fit(docs: np.ndarray, found: np.ndarray, grades: np.ndarray, passes: int = 300, min_docs: int = 3, sparsity: float = 0.16) -> OrdinalModel:
+    """Fit on the ``features`` (docs, found) of texts with integer ``grades`` from 0.
 
     A first fit with an L1 penalty chooses the words, a second one without it
     sets their weights, so choosing does not shrink them. The penalty is
@@ -73,10 +75,9 @@ def fit(texts, grades: np.ndarray, passes: int = 300, min_docs: int = 3, sparsit
     over = (np.arange(top)[None, :] < grades[:, None]).astype(float)  # is the grade above each threshold?
     share = np.clip(over.mean(axis=0), 1 / (n + 1), n / (n + 1)) if n else np.empty(0)
     thresholds, penalty = -np.log(share / (1 - share)), sparsity / np.sqrt(max(n, 1))
-    docs, found = features(texts)
-    buckets, column, seen = np.unique(found, return_inverse=True, return_counts=True)
-    slope = np.bincount(column, weights=(share - over).sum(axis=1)[docs], minlength=len(buckets)) / max(n, 1)
-    weights = np.zeros(len(buckets))
+    seen = np.bincount(found, minlength=BUCKETS)
+    slope = np.bincount(found, weights=(share - over).sum(axis=1)[docs], minlength=BUCKETS) / max(n, 1)
+    buckets, weights, column = np.arange(BUCKETS), np.zeros(BUCKETS), found
     kept = (seen >= min_docs) & (np.abs(slope) > penalty)
     for pressure in (penalty, 0.0):
         docs, column = docs[kept[column]], (np.cumsum(kept) - 1)[column[kept[column]]]
@@ -119,9 +120,17 @@ def severity(labels: DataFrame) -> DataFrame:
 def fit_on_labels(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> OrdinalModel:
     """Fit on at most ``rows`` graded documents, those whose hashed id comes first."""
     sample = grades.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "grade").toPandas()
-    found = found.sort_values(["grade", "text"])
-    return fit(found["text"].tolist(), found["grade"].to_numpy())
+    graded = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "grade")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [features([text])[1].astype("<i4").tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"grade": batch["grade"], "words": words})
+
+    found = map_pandas(graded, run, "grade int, words binary").toPandas().sort_values(["grade", "words"])
+    words = [np.frombuffer(x, dtype="<i4") for x in found["words"]]
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), [len(x) for x in words])
+    return fit(owner, np.concatenate([np.empty(0, "<i4"), *words]), found["grade"].to_numpy())
 
 
 def toxicity_scores(docs: DataFrame, model: OrdinalModel, column: str = "severity") -> DataFrame:
