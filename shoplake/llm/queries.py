@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import capacity_packing, curve_packing, decontamination, line_dedup, sharding, simhash, toxicity
+from shoplake.llm import capacity_packing, curve_packing, decontamination, line_dedup, pivot_index, sharding, simhash, toxicity
 from shoplake.llm.tables import read_table
 
 
@@ -63,3 +63,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def tightly_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into rows of 2048 token ids with segment bounds and positions."""
     return capacity_packing.pack_by_capacity(read_table(spark, data_dir, "documents"), length=2048)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates of the same label, its group, and whether it represents it."""
+    found = pivot_index.linked_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
