@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import capacity_packing, curve_packing, decontamination, line_dedup, pivot_index, sharding, simhash, toxicity
+from shoplake.llm import capacity_packing, context_tree, curve_packing, decontamination, line_dedup, pivot_index, sharding, simhash, suffix_dedup, toxicity
 from shoplake.llm.tables import read_table
 
 
@@ -69,3 +69,14 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near duplicates of the same label, its group, and whether it represents it."""
     found = pivot_index.linked_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a byte model and under word frequencies, learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return context_tree.score_texts(docs, held_out=F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another one."""
+    return suffix_dedup.shared_passages(read_table(spark, data_dir, "documents"), min_words=50)
