@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.tables import small_side, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE = 3
 
 
 def words(text: Column) -> Column:
     """Words of a text: A-Z lower-cased, then runs of letters, digits and anything beyond ASCII. NULL has none."""
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lower, BETWEEN), "")  # many times faster than extracting each word
 
 
 def _shingles(size: int) -> Column:
