@@ -10,14 +10,15 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplake.llm.hashing import letters, word_hashes
 from shoplake.llm.tables import map_pandas, stored
 
 DEPTH = 5
-MOST_NODES = 1_500_000
+MOST_NODES = 600_000
 REMEMBERED_GRAMS = 1 << 21
-MOST_COMMON_WORDS = 500_000
+MOST_COMMON_WORDS = 200_000
 PART = 1 << 21
 WHITE = b" \t\n\r\x0b\x0c"
 GRAM, WORD = 0, 1
@@ -110,7 +111,8 @@ def tree_nodes(grams: DataFrame) -> DataFrame:
     bytes with the bits decided so far. Its Krichevsky-Trofimov estimate of the
     bits seen there is weighed against the product of its longer contexts, half
     and half; ``stop`` is the weight that the data leave on the node itself, and
-    ``one`` the estimate that the next bit is 1.
+    ``one`` the estimate that the next bit is 1. Where a shorter context has only
+    seen one value of a bit, its longer ones say the same and are left out.
     """
     bits = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")
     seen = grams.select(F.shiftrightunsigned("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n", bits)
@@ -127,7 +129,10 @@ def tree_nodes(grams: DataFrame) -> DataFrame:
         level = stored(level.withColumn("weighted", F.coalesce(both, "own")), "context-tree")
         stop = F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("own") - log(2) - F.col("weighted")))
         node = F.lit(depth << 56).bitwiseOR(F.shiftleft("context", 8)).bitwiseOR(F.col("prefix"))
-        found = level.select(node.alias("node"), stop.alias("stop"), ((F.col("ones") + 0.5) / (F.col("n") + 1.0)).alias("one"), F.col("n").alias("visits"))
+        shorter = Window.partitionBy(F.col("context").bitwiseAND(F.lit((1 << 8 * max(depth - 1, 0)) - 1)), "prefix")
+        sure = (F.sum("ones").over(shorter) == 0) | (F.sum("ones").over(shorter) == F.sum("n").over(shorter))
+        useful = level.withColumn("sure", sure).where(~F.col("sure")) if depth else level
+        found = useful.select(node.alias("node"), stop.alias("stop"), ((F.col("ones") + 0.5) / (F.col("n") + 1.0)).alias("one"), F.col("n").alias("visits"))
         nodes = found if nodes is None else nodes.union(found)
         level = level.select("context", "prefix", "ones", "n", F.col("weighted").alias("longer"))
     return nodes
@@ -135,7 +140,7 @@ def tree_nodes(grams: DataFrame) -> DataFrame:
 
 def most_frequent(rows: DataFrame, count: str, most: int) -> DataFrame:
     """The rows with the highest ``count``, down to the lowest value at which they are still at most ``most``."""
-    steps = rows.groupBy(count).agg(F.count("*").alias("rows")).orderBy(F.desc(count)).limit(most).toPandas()
+    steps = rows.groupBy(count).agg(F.count("*").alias("rows")).orderBy(F.desc(count)).limit(most).toArrow().to_pandas()
     fits = steps[steps["rows"].cumsum() <= most]
     return rows.where(F.col(count) >= int(fits[count].min())) if len(fits) else rows.limit(0)
 
@@ -218,11 +223,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens, distinct = total + n_docs, distinct + (n_docs > 0)  # with the end of each text
     unit = log10(train_tokens + distinct + 1)
 
-    nodes = most_frequent(stored(tree_nodes(counts.where(F.col("kind") == GRAM)), "context-tree"), "visits", MOST_NODES).toPandas()
-    nodes = nodes.sort_values(["visits", "node"], ascending=False)
-    common = most_frequent(words, "n", MOST_COMMON_WORDS).toPandas().sort_values(["n", "key"], ascending=False)
-    tree = Lookup(2 * len(nodes), 2).put(nodes["node"].to_numpy(), nodes[["stop", "one"]].to_numpy())
-    vocabulary = Lookup(2 * len(common), 1, np.float64).put(common["key"].to_numpy(), common[["n"]].to_numpy())
+    nodes = most_frequent(stored(tree_nodes(counts.where(F.col("kind") == GRAM)), "context-tree"), "visits", MOST_NODES)
+    nodes = nodes.orderBy(F.desc("visits"), "node").select("node", F.col("stop").cast("float"), F.col("one").cast("float")).toArrow().to_pandas()
+    tree = Lookup(2 * MOST_NODES, 2).put(nodes["node"].to_numpy(), nodes[["stop", "one"]].to_numpy())
+    common = most_frequent(words, "n", MOST_COMMON_WORDS).orderBy(F.desc("n"), "key").toArrow().to_pandas()
+    vocabulary = Lookup(2 * MOST_COMMON_WORDS, 1, np.float64).put(common["key"].to_numpy(), common[["n"]].to_numpy())
+    del nodes, common
     model = docs.sparkSession.sparkContext.broadcast((tree, vocabulary))
     kind, table = docs.schema["doc_id"].dataType.simpleString(), letters(WHITE)
 

@@ -67,7 +67,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
 def _links(distinct: DataFrame, n: int, cosine: float) -> DataFrame:
     """Rows (a, b, n): with b, links enough to connect every group; without, how many vectors link with a."""
     wanted = int(min(MOST_PIVOTS, max(NEAREST, 2 * n**0.5)))
-    drawn = distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(wanted).select("embedding").toPandas()["embedding"]
+    drawn = distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(wanted).select("embedding").toArrow().to_pandas()["embedding"]
     pivots: dict[int, np.ndarray] = {}
     for size in {len(x) for x in drawn}:
         own = np.array([x for x in drawn if len(x) == size], dtype=np.float64)

@@ -27,7 +27,7 @@ def weighted_sample(rows: DataFrame, most: int) -> pd.DataFrame:
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("tie", "key"), 11) + 1) / F.lit(float(2**53))
     drawn = rows.select("key", "tie", "weight", (F.col("weight") / uniform).alias("priority"))
-    drawn = drawn.orderBy(F.desc("priority"), "key", "tie").limit(most + 1).toPandas()
+    drawn = drawn.orderBy(F.desc("priority"), "key", "tie").limit(most + 1).toArrow().to_pandas()
     if len(drawn) > most:
         floor = drawn["priority"].iloc[-1]
         drawn = drawn.iloc[:-1].assign(weight=lambda d: np.maximum(d["weight"], floor))

@@ -127,7 +127,7 @@ def fit_on_labels(docs: DataFrame, grades: DataFrame, rows: int = FIT_ROWS) -> O
             words = [features([text])[1].astype("<i4").tobytes() for text in batch["text"]]
             yield pd.DataFrame({"grade": batch["grade"], "words": words})
 
-    found = map_pandas(graded, run, "grade int, words binary").toPandas().sort_values(["grade", "words"])
+    found = map_pandas(graded, run, "grade int, words binary").toArrow().to_pandas().sort_values(["grade", "words"])
     words = [np.frombuffer(x, dtype="<i4") for x in found["words"]]
     owner = np.repeat(np.arange(len(words), dtype=np.int32), [len(x) for x in words])
     return fit(owner, np.concatenate([np.empty(0, "<i4"), *words]), found["grade"].to_numpy())
