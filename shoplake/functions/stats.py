@@ -1,111 +1,30 @@
-"""Exact percentiles per group without gathering a group in one place.
-
-Spark's exact ``percentile`` aggregate keeps every value of a group in one
-buffer, which fails for a group holding a large share of the data. This
-operator gets the same answer in bounded memory:
-
-1. per group, the count and ~``buckets`` approximate quantile boundaries
-   (``percentile_approx``, a mergeable sketch);
-2. per group and bucket, a count (a tiny table) and running totals over it;
-3. the bucket holding each wanted rank, and only those buckets' rows ranked
-   exactly with a window.
+"""Exact percentiles per group without gathering a group in one buffer.
 
 The result is the linearly interpolated percentile at position p × (n - 1),
-counting from 0, the definition used by ``percentile``.
+counting from 0, the definition used by Spark's ``percentile`` aggregate.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _on(left: DataFrame, right: DataFrame, cols: list[str]):
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds, F.lit(True))
-
-
-def _rename(df: DataFrame, cols: list[str], suffix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(c + suffix) if c in cols else F.col(c) for c in df.columns])
-
-
-def exact_percentiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: dict[str, float],
-    buckets: int = 128,
-    accuracy: int = 100_000,
-    buffer_rows: int = 1_000_000,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
     """One row per group with non-NULL values: group columns plus one column per name in ``probs``.
 
-    When no group holds more than ``buffer_rows`` values (checked with one
-    small aggregate), Spark's exact ``percentile`` is used directly: its
-    buffer is then bounded by that proven size. Larger groups take the
-    bucket-refinement path.
+    Equal values are counted before anything is gathered, then the running
+    count of a group's distinct values locates the ranks on either side of each
+    percentile. Sorting can spill, so no group has to fit in memory.
     """
     g = list(group_cols)
-    data = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    largest = data.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    if largest <= buffer_rows:
-        return data.groupBy(*g).agg(*[F.percentile("_v", float(p)).alias(name) for name, p in probs.items()])
-    return _refined_percentiles(data, g, probs, buckets, accuracy)
-
-
-def _refined_percentiles(data: DataFrame, g: list[str], probs: dict[str, float], buckets: int, accuracy: int) -> DataFrame:
-    """The bounded-memory path: sketch boundaries, bucket counts, then exact ranks inside target buckets."""
-    grid = [i / buckets for i in range(1, buckets)]
-    stats = data.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", grid, accuracy).alias("_bounds"),
-    )
-    s = _rename(stats, g, "_s")
-    tagged = data.join(s, reduce(lambda a, b: a & b, [data[c].eqNullSafe(s[c + "_s"]) for c in g], F.lit(True)))
-    tagged = tagged.withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).select(*g, "_v", "_b", "_n")
-
-    counts = tagged.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
-    w = Window.partitionBy(*g).orderBy("_b")
-    counts = counts.withColumn("_before", F.sum("_c").over(w) - F.col("_c"))
-
-    wanted = []
+    counts = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull()).groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*g).orderBy("_v"))
+    ranked = counts.select(*g, "_v", upto.alias("_upto"), F.sum("_c").over(Window.partitionBy(*g)).alias("_n"))
+    out = []
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.floor(pos).cast("bigint")
-        hi = F.least(lo + 1, F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(name).alias("_name"), F.lit("lo").alias("_end"), lo.alias("_r"), (pos - lo).alias("_frac")))
-        wanted.append(F.struct(F.lit(name).alias("_name"), F.lit("hi").alias("_end"), hi.alias("_r"), (pos - lo).alias("_frac")))
-    groups = stats.select(*g, "_n", F.explode(F.array(*wanted)).alias("_t")).select(*g, "_t.*")
-    gt = _rename(groups, g, "_t")
-    targets = counts.join(
-        gt,
-        reduce(lambda a, b: a & b, [counts[c].eqNullSafe(gt[c + "_t"]) for c in g], F.lit(True))
-        & (F.col("_r") >= F.col("_before"))
-        & (F.col("_r") < F.col("_before") + F.col("_c")),
-    ).select(*g, "_b", "_name", "_end", "_frac", (F.col("_r") - F.col("_before")).alias("_local"))
-
-    keys = _rename(targets.select(*g, "_b").distinct(), g, "_k")
-    picked_rows = tagged.join(
-        keys,
-        reduce(lambda a, b: a & b, [tagged[c].eqNullSafe(keys[c + "_k"]) for c in g], F.lit(True)) & (tagged["_b"] == keys["_b"]),
-        "left_semi",
-    )
-    ranked = picked_rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*g, "_b").orderBy("_v")) - 1
-    ).select(*g, "_b", "_local", "_v")
-    rt = _rename(ranked, g + ["_b", "_local"], "_r")
-    values = targets.join(
-        rt,
-        reduce(lambda a, b: a & b, [targets[c].eqNullSafe(rt[c + "_r"]) for c in g], F.lit(True))
-        & (targets["_b"] == rt["_b_r"])
-        & (targets["_local"] == rt["_local_r"]),
-    ).select(*g, "_name", "_end", "_frac", "_v")
-
-    lo_v = F.max(F.when(F.col("_end") == "lo", F.col("_v")))
-    hi_v = F.max(F.when(F.col("_end") == "hi", F.col("_v")))
-    frac = F.max("_frac")
-    per_name = values.groupBy(*g, "_name").agg((lo_v + frac * (hi_v - lo_v)).alias("_p"))
-    out = per_name.groupBy(*g).pivot("_name", list(probs)).agg(F.first("_p"))
-    return out
+        low = F.min(F.when(F.col("_upto") > F.floor(pos), F.col("_v")))
+        high = F.min(F.when(F.col("_upto") > F.ceil(pos), F.col("_v")))
+        out.append((low + F.max(pos - F.floor(pos)) * (high - low)).alias(name))
+    return ranked.groupBy(*g).agg(*out)

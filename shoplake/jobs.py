@@ -17,7 +17,7 @@ from .model import Tables
 from .operators import constraints, extract, merge, quality, staging
 from .plans import baskets, customers, incremental, inventory, logistics, models, sales, warehouse, web
 from .session import checkpointed, fresh_dir
-from .sources import csv_files, landing, raw_load, signups
+from .sources import csv_files, landing, raw_load, signups, storage
 from .streaming import clickstream
 from .streaming import signups as signup_stream
 
@@ -144,7 +144,7 @@ def incremental_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the new-user files into the users table; returns every added user."""
     out = out_dir or fresh_dir(spark, "signup-stream")
     t = Tables(spark, data_dir)
-    stream = signup_stream.signup_stream(spark, data_dir, file_glob="user_signups.parquet")
+    stream = signup_stream.signup_stream(spark, **storage.table_files(spark, data_dir, "user_signups"))
     q = signup_stream.start_signup_stream(stream, t.site_users, out)
     clickstream.run_until_done([q])
     return signup_stream.added_users(spark, out)
@@ -455,14 +455,14 @@ def approx_daily_visitors(spark, data_dir):
 def live_traffic_counts(spark, data_dir, out_dir=None):
     """Stream web_events through the live traffic counts and return the final counts."""
     out = out_dir or fresh_dir(spark, "live-traffic")
-    stream = clickstream.event_stream(spark, data_dir, file_glob="web_events.parquet")
+    stream = clickstream.event_stream(spark, **storage.table_files(spark, data_dir, "web_events"))
     clickstream.run_until_done(clickstream.start_traffic_counts(stream, out))
     return clickstream.read_traffic_counts(spark, out)
 
 
 def live_session_summary(spark, data_dir, out_dir=None):
     out = out_dir or fresh_dir(spark, "live-sessions")
-    stream = clickstream.event_stream(spark, data_dir, file_glob="web_events.parquet")
+    stream = clickstream.event_stream(spark, **storage.table_files(spark, data_dir, "web_events"))
     clickstream.run_until_done([clickstream.start_session_summary(stream, out)])
     return clickstream.read_session_summary(spark, out)
 

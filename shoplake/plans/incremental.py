@@ -119,12 +119,11 @@ class OperationalLayer:
         p = self.path(table)
         if not storage.exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(p)
+        # a page may leave a table without rows, and so without a file to take the schema from
+        df = self.spark.read.schema(f"{schema}, batch_number int, quarantined boolean").parquet(p)
         if before is not None:
             df = df.filter(F.col("batch_number") < before)
-        if "quarantined" in df.columns:
-            df = df.filter(F.col("quarantined") == quarantined).drop("quarantined")
-        return df.drop("batch_number")
+        return df.filter(F.col("quarantined") == quarantined).drop("quarantined", "batch_number")
 
     def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
         """Accepted rows of a table, optionally only those of pages before ``before``."""
@@ -174,7 +173,7 @@ def flag_refs(df: DataFrame, checks: list[tuple[str, DataFrame, str]]) -> DataFr
 
 def copy_reference_tables(layer: OperationalLayer, raw: dict[str, DataFrame]) -> None:
     """Copy centres and products once (page 0), quarantining bad keys and dangling centres."""
-    if storage.exists(layer.spark, layer.path("products")):
+    if storage.exists(layer.spark, f"{layer.path('products')}/batch_number=0/_SUCCESS"):
         return
     sch = model.SCHEMAS
     centres = flag_keys(raw["distribution_centers"], "id", layer.spark.createDataFrame([], sch["distribution_centers"]))
@@ -266,7 +265,8 @@ def write_stock_lines_and_sales(layer: OperationalLayer, raw: dict[str, DataFram
     page_order_ids = page_orders.select(F.col("order_id").alias("_po"), F.col("user_id").alias("_order_user"))
     page_lines = accepted.join(page_order_ids, F.col("order_id") == F.col("_po"))
     buyers = page.select(F.col("id").alias("_bu"), F.col("created_at").alias("_bc"))
-    ordered = page_lines.join(buyers, F.col("_order_user") == F.col("_bu"), "left").filter(F.col("inventory_item_id").isNotNull())
+    ordered = page_lines.join(buyers, F.col("_order_user") == F.col("_bu"), "left").filter("inventory_item_id IS NOT NULL")
+    ordered = ordered.filter(accepted["created_at"].isNotNull())  # a line without a date leaves the unit to the next one
     ordered = ordered.select(
         "inventory_item_id", F.col("created_at").alias("sold_at"),
         F.col("_bc").isNull().alias("_o1"), F.col("_bc").alias("_o2"), F.col("_bu").alias("_o3"), F.col("created_at").alias("_o4"), F.col("id").alias("_o5"),

@@ -29,6 +29,14 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def table_files(spark: SparkSession, data_dir: str, table: str) -> dict[str, str | None]:
+    """Where a stream finds a table's files: in the table's own folder, or as one file of ``data_dir``."""
+    fs, p = _fs_and_path(spark, f"{data_dir}/{table}.parquet")
+    if fs.getFileStatus(p).isDirectory():
+        return {"folder": f"{data_dir}/{table}.parquet", "file_glob": None}
+    return {"folder": data_dir, "file_glob": f"{table}.parquet"}
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)
