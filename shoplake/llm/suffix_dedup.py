@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplake.llm.hashing import letters, powers, word_hashes
-from shoplake.llm.tables import map_pandas, small_side, stored
+from shoplake.llm.tables import map_pandas, stored
 
 STEP = 4
 REACH = 1 << STEP
@@ -58,16 +58,14 @@ def suffixes(texts, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return text[first], at[first] - starts, heads[first], tails[first]
 
 
-def _flanks(words: np.ndarray, start: int, end: int) -> tuple[bytes, bytes]:
-    """Hashes of up to 2 * ``REACH`` words before ``start``, nearest first, and from ``end`` on."""
-    return words[max(0, start - 2 * REACH) : start][::-1].tobytes(), words[end : end + 2 * REACH].tobytes()
+def _split(text: str) -> list[bytes]:
+    """The words that ``_words`` hashes, in their order."""
+    return text.encode().lower().replace(b"\0", b" ").split()
 
 
-def _common(a: bytes, b: bytes) -> int:
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    n = min(len(x), len(y))
-    differ = np.flatnonzero(x[:n] != y[:n])
-    return int(differ[0]) if len(differ) else n
+def _common(a: list[bytes], b: list[bytes]) -> int:
+    """How many words the two lists begin with alike."""
+    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -114,33 +112,34 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     begins = F.when(F.col("pos") - F.lag("pos").over(along) <= block, 0).otherwise(1)
     runs = near.withColumn("begins", begins).withColumn("run", F.sum("begins").over(along))
     runs = runs.groupBy("doc_id", "other_id", "shift", "run").agg(F.min("pos").alias("start"), (F.max("pos") + block).alias("end"))
-    runs = stored(runs.drop("run"), "suffixes")
-    n_runs = runs.count()
+    runs = stored(runs.drop("run").withColumn("run_id", F.monotonically_increasing_id()), "suffixes")
 
-    def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # one pass over the texts fetches the words around both ends of each run, in either document
+    shift = F.col("shift")
+    here = runs.select(F.col("doc_id").alias("id"), F.struct("run_id", F.lit(True).alias("own"), "start", "end").alias("run"))
+    there = F.struct("run_id", F.lit(False).alias("own"), (F.col("start") - shift).alias("start"), (F.col("end") - shift).alias("end"))
+    asked = here.union(runs.select("other_id", there)).groupBy("id").agg(F.collect_list("run").alias("wanted"))
+    texts = docs.join(asked.hint("merge"), F.col("doc_id") == F.col("id")).select("text", "wanted")
+
+    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
-                words, _ = _words([text])
-                rows += [(r["doc_id"], r["other_id"], r["shift"], r["start"], r["end"], *_flanks(words, r["start"] - r["shift"], r["end"] - r["shift"])) for r in wanted]
-            yield pd.DataFrame(rows, columns=["doc_id", "other_id", "shift", "start", "end", "before", "after"])
+                words = _split(text)
+                for r in wanted:
+                    before, after = words[max(0, r["start"] - 2 * REACH) : r["start"]], words[r["end"] : r["end"] + 2 * REACH]
+                    rows.append((r["run_id"], r["own"], b" ".join(before), b" ".join(after)))
+            yield pd.DataFrame(rows, columns=["run_id", "own", "before", "after"])
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"], strict=True):
-                words, _ = _words([text])
-                for r in wanted:
-                    before, after = _flanks(words, r["start"], r["end"])
-                    start, end = r["start"] - _common(before, r["before"]), r["end"] + _common(after, r["after"])
-                    rows.append((doc_id, start, end - start, r["other_id"], start - r["shift"]))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "n_words", "other_id", "other_start"])
-
-    columns = ["doc_id", "other_id", "shift", "start", "end"]
-    asked = runs.groupBy(F.col("other_id").alias("id")).agg(F.collect_list(F.struct(*columns)).alias("wanted"))
-    texts = docs.join(small_side(asked, n_runs), F.col("doc_id") == F.col("id")).select("text", "wanted")
-    flanks = stored(map_pandas(texts, sides, "doc_id long, other_id long, shift int, start int, end int, before binary, after binary"), "suffixes")
-    asked = flanks.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct(*columns, "before", "after")).alias("wanted"))
-    texts = docs.join(small_side(asked, n_runs), F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
-    passages = map_pandas(texts, extend, "doc_id long, start int, n_words int, other_id long, other_start int")
+            left = [_common(a.split()[::-1], b.split()[::-1]) for a, b in zip(batch["before"], batch["other_before"], strict=True)]
+            right = [_common(a.split(), b.split()) for a, b in zip(batch["after"], batch["other_after"], strict=True)]
+            start, end = batch["start"] - np.array(left, np.int32), batch["end"] + np.array(right, np.int32)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "start": start, "n_words": end - start, "other_id": batch["other_id"], "other_start": start - batch["shift"]})
+
+    flanks = stored(map_pandas(texts, around, "run_id long, own boolean, before binary, after binary"), "suffixes")
+    others = flanks.where("NOT own").select("run_id", F.col("before").alias("other_before"), F.col("after").alias("other_after"))
+    both = runs.join(flanks.where("own").drop("own"), "run_id").join(others, "run_id")
+    passages = map_pandas(both, extend, "doc_id long, start int, n_words int, other_id long, other_start int")
     return passages.where(F.col("n_words") >= min_words).distinct()
