@@ -15,7 +15,7 @@ from . import model
 from .functions.calendar import ntz_lit
 from .model import Tables
 from .operators import constraints, extract, merge, quality, staging
-from .plans import baskets, customers, incremental, inventory, logistics, models, sales, warehouse, web
+from .plans import attribution, baskets, customers, incremental, inventory, logistics, models, sales, warehouse, web
 from .session import checkpointed, fresh_dir
 from .sources import csv_files, landing, raw_load, signups, storage
 from .streaming import clickstream
@@ -111,8 +111,11 @@ def extract_cohort(spark: SparkSession, data_dir: str, offset: int = 0, size: in
     return extract.cohort_keys(frames)
 
 
-def insert_inventory_if_absent(spark: SparkSession, data_dir: str, t1=None, t2=None) -> DataFrame:
-    """Merge the units stocked up to t2 into those stocked up to t1 (default: first page's cutoff and the latest time)."""
+def insert_inventory_if_absent(spark: SparkSession, data_dir: str, t1=None, t2=None, out_dir: str | None = None) -> DataFrame:
+    """Merge the units stocked up to t2 into those stocked up to t1 (default: first page's cutoff and the latest time).
+
+    The stock up to t1 is written first; the merge then appends only new units.
+    """
     t = Tables(spark, data_dir)
     inv = t.inventory_items
     if t1 is None:
@@ -121,16 +124,18 @@ def insert_inventory_if_absent(spark: SparkSession, data_dir: str, t1=None, t2=N
         t2 = inv.agg(F.max("created_at")).first()[0]
     target = inv.filter(F.col("created_at") <= ntz_lit(t1))
     batch = inv.filter(F.col("created_at") <= ntz_lit(t2))
-    return merge.insert_if_absent(target, batch, "id", ["id"])
+    path = out_dir or fresh_dir(spark, "stock")
+    target.write.parquet(path)
+    return merge.append_new_rows(batch, path)
 
 
-def mark_inventory_sold(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 5000) -> DataFrame:
+def mark_inventory_sold(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 5000, out_dir: str | None = None) -> DataFrame:
     """Fill sale times of cleared units from one page's order lines; fails on NULL or repeated unit ids."""
     t = Tables(spark, data_dir)
     page_orders = extract.orders_for_users(t.customer_orders, extract.user_batch(t.site_users, offset, size))
     lines = extract.items_for_orders(t.order_items, page_orders)
     units = t.inventory_items.select("id", F.lit(None).cast("timestamp_ntz").alias("sold_at"))
-    return merge.mark_sold(units, lines)
+    return merge.record_sales(units, lines, out_dir or fresh_dir(spark, "sale-times"))
 
 
 def incremental_load(spark: SparkSession, data_dir: str, pipeline_name: str = "operational_replay",
@@ -172,8 +177,10 @@ def handle_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.handle_missing_users(Tables(spark, data_dir).site_users)
 
 
-def convert_user_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _ = staging.convert_user_lines(Tables(spark, data_dir).user_signups, lenient=True)
+def convert_user_types(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Typed lines of the new-user files; lines that do not convert are written to ``rejects_dir`` with their failing columns."""
+    good, rejects = staging.convert_user_lines(Tables(spark, data_dir).user_signups, lenient=True)
+    rejects.write.parquet(rejects_dir or fresh_dir(spark, "user-rejects"))
     return good
 
 
@@ -246,6 +253,11 @@ def product_dimension(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _written(spark, warehouse.product_dimension(t.products, t.distribution_centers), "dim-product", out_dir)
 
 
+def distribution_center_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    centres = Tables(spark, data_dir).distribution_centers
+    return _written(spark, warehouse.distribution_center_dimension(centres), "dim-centre", out_dir)
+
+
 def date_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     df = warehouse.date_dimension(t.site_users, t.customer_orders, t.order_items, t.inventory_items, t.web_events)
@@ -355,6 +367,10 @@ def dead_stock(spark, data_dir, as_of=None, days=180):
     return inventory.dead_stock(Tables(spark, data_dir).inventory_items, as_of, days)
 
 
+def stock_ledger(spark, data_dir):
+    return inventory.stock_ledger(Tables(spark, data_dir).inventory_items)
+
+
 def selling_duration(spark, data_dir):
     return inventory.selling_duration(Tables(spark, data_dir).inventory_items)
 
@@ -436,6 +452,11 @@ def traffic_source_effectiveness(spark, data_dir):
     return web.traffic_source_effectiveness(Tables(spark, data_dir).web_events)
 
 
+def revenue_attribution(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return attribution.revenue_attribution(t.customer_orders, t.order_items, t.web_events)
+
+
 def conversion_funnel(spark, data_dir, steps=None):
     return web.conversion_funnel(Tables(spark, data_dir).web_events, steps)
 

@@ -10,6 +10,9 @@ folder, one partition per page:
     inventory_sales/batch_number=N/...          (inventory_item_id, sold_at) filled by page N
     _progress/pipeline_name=P/seq=K/            progress log; the latest row is the state
 
+N is the page's place in the progress log, which a reset does not turn back, so
+no page replaces one of an earlier replay. A target belongs to one pipeline.
+
 Page N overwrites only its own partitions and reads earlier data through
 ``batch_number < N``, so a page retried after a crash changes nothing. The
 progress row is written after the page's data; a run resumes after the
@@ -71,9 +74,16 @@ class LoadProgress:
         return out
 
     def initialize(self, name: str) -> None:
+        """Start a pipeline's log; a target that another pipeline fills is refused."""
         if self._latest(name) is None:
+            if storage.has_entries(self.spark, self.path):
+                raise ValueError(f"another pipeline already loads into the target of {self.path}")
             self._write(name, 0, 0, 0, None, None, None)
 
+    def next_entry(self, name: str) -> int:
+        """The number that the next row of the pipeline's log will have."""
+        return int(self._latest(name)["seq"]) + 1
+
     def update(self, name: str, last_user_offset: int, batch_number: int, batch_min, batch_max,
                now: dt.datetime | None = None, after: tuple | None = None) -> None:
         """Record absolute values for a page; an unknown pipeline name is left alone.
@@ -295,7 +305,7 @@ def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeli
     ).first()
     if stats["n"] == 0:
         return False
-    apply_page(layer, raw, page, batch, since=state["last_batch_user_max_created_at"])
+    apply_page(layer, raw, page, progress.next_entry(pipeline), since=state["last_batch_user_max_created_at"])
     last = stats["last"]
     progress.update(pipeline, offset + stats["n"], batch, stats["lo"], stats["hi"], after=(last["created_at"], last["id"]))
     return True

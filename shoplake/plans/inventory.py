@@ -225,3 +225,37 @@ SELECT w AS distribution_center_id, month, closing AS closing_units, max(closing
        closing / nullif(max(closing) OVER (PARTITION BY w), 0) AS utilization
 FROM c
 """
+
+
+def stock_ledger(inventory: DataFrame) -> DataFrame:
+    """Running stock per centre, product and day with a receipt or sale, and how long it then stood empty.
+
+    Units are counted per day before the running total, so a product's window
+    holds at most one row a day however many units it moved. Units without a
+    stocking time are left out.
+    """
+    dated = inventory.filter(F.col("created_at").isNotNull())
+    received = F.struct(F.to_date("created_at").alias("date"), F.lit(1).alias("received"), F.lit(0).alias("sold"))
+    sold = F.struct(F.to_date("sold_at").alias("date"), F.lit(0).alias("received"), F.lit(1).alias("sold"))
+    place = ["distribution_center_id", "product_id"]
+    moves = dated.select(F.col("product_distribution_center_id").alias(place[0]), place[1], F.explode(F.array(received, sold)).alias("move"))
+    days = moves.select(*place, "move.*").filter("date IS NOT NULL").groupBy(*place, "date").agg(F.sum("received").alias("received"), F.sum("sold").alias("sold"))
+    last = F.lit(scalar(dated, F.to_date(F.greatest(F.max("created_at"), F.max("sold_at"))))).cast("date")
+    along = Window.partitionBy(*place).orderBy("date")
+    ledger = days.withColumn("on_hand", F.sum(F.col("received") - F.col("sold")).over(along)).withColumn("until", F.coalesce(F.lead("date").over(along), last))
+    empty = F.when(F.col("on_hand") > 0, 0).otherwise(F.date_diff("until", "date")).cast("bigint")
+    return ledger.select(*place, "date", "received", "sold", "on_hand", empty.alias("days_empty"))
+
+
+STOCK_LEDGER_SQL = """
+WITH m AS (SELECT product_distribution_center_id AS distribution_center_id, product_id, CAST(created_at AS DATE) AS date, 1 AS r, 0 AS s
+           FROM inventory_items WHERE created_at IS NOT NULL
+           UNION ALL SELECT product_distribution_center_id, product_id, CAST(sold_at AS DATE), 0, 1
+           FROM inventory_items WHERE created_at IS NOT NULL AND sold_at IS NOT NULL),
+d AS (SELECT distribution_center_id, product_id, date, sum(r) AS received, sum(s) AS sold FROM m GROUP BY 1, 2, 3),
+h AS (SELECT *, sum(received - sold) OVER w AS on_hand, lead(date) OVER w AS next_date, max(date) OVER () AS last_date
+      FROM d WINDOW w AS (PARTITION BY distribution_center_id, product_id ORDER BY date))
+SELECT distribution_center_id, product_id, date, received, sold, on_hand,
+       CASE WHEN on_hand > 0 THEN 0 ELSE date_diff('day', date, coalesce(next_date, last_date)) END AS days_empty
+FROM h
+"""

@@ -110,7 +110,8 @@ def fulfillment_stage_times(orders: DataFrame) -> DataFrame:
         parts = part if parts is None else parts.unionByName(part)
     basic = parts.groupBy("stage").agg(F.count(F.lit(1)).alias("orders"), F.avg("hours").alias("mean_hours"))
     med = exact_percentiles(parts, ["stage"], "hours", {"median_hours": 0.5})
-    j = basic.join(med, "stage")
+    stages = orders.sparkSession.createDataFrame([(s,) for s, _, _ in STAGES], "stage string")
+    j = stages.join(basic.join(med, "stage"), "stage", "left").fillna(0, subset=["orders"])  # a stage no order has reached keeps its row
     order = F.when(F.col("stage") == "ship", 0).when(F.col("stage") == "deliver", 1).when(F.col("stage") == "return", 2).otherwise(3)
     candidate = F.col("stage") != "end_to_end"
     w = Window.partitionBy(candidate).orderBy(F.desc("mean_hours"), order)  # four rows

@@ -106,6 +106,14 @@ FROM products p LEFT JOIN distribution_centers d ON p.distribution_center_id = d
 """
 
 
+def distribution_center_dimension(centres: DataFrame) -> DataFrame:
+    """Every distribution centre with its name and place, whether or not it holds stock."""
+    return centres.select(F.col("id").alias("distribution_center_id"), "name", "latitude", "longitude")
+
+
+DISTRIBUTION_CENTER_DIMENSION_SQL = "SELECT id AS distribution_center_id, name, latitude, longitude FROM distribution_centers"
+
+
 def date_dimension(*dated: DataFrame) -> DataFrame:
     """Every date from the first to the last non-NULL created_at of the given tables, gaps included."""
     bounds = None
@@ -188,9 +196,9 @@ def month_of_time(col: str):
 
 
 def month_of_key(col: str):
-    """yyyy-MM of an integer yyyymmdd date key."""
+    """yyyy-MM of an integer yyyymmdd date key; NULL for a NULL key."""
     k = F.col(col)
-    return F.format_string("%04d-%02d", (k / 10000).cast("int"), ((k / 100).cast("int") % 100))
+    return F.when(k.isNotNull(), F.format_string("%04d-%02d", (k / 10000).cast("int"), ((k / 100).cast("int") % 100)))
 
 
 ENRICH_ORDER_ITEMS_SQL = """

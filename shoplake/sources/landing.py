@@ -17,8 +17,8 @@ def source_inventory(spark: SparkSession, landing: str, tables: list[str] | None
     """(table_name, files, present) per expected table.
 
     A table is a file ``<table>.parquet`` directly in the landing folder or a
-    folder ``<table>`` (or ``<table>.parquet``) of data files. Only non-empty
-    files count. The listing is a distributed ``binaryFile`` scan that never
+    folder ``<table>`` (or ``<table>.parquet``) of Parquet files. Only non-empty
+    files with the suffix ``.parquet`` count. The listing is a distributed ``binaryFile`` scan that never
     reads file contents; Spark skips hidden files (names starting with ``_``
     or ``.``).
     """
@@ -41,7 +41,7 @@ def source_inventory(spark: SparkSession, landing: str, tables: list[str] | None
         .when(nested, F.regexp_replace(first, r"\.parquet$", ""))
     )
     found = (
-        listing.filter(F.col("length") > 0)
+        listing.filter((F.col("length") > 0) & F.col("path").endswith(".parquet"))
         .select(name.alias("table_name"))
         .filter(F.col("table_name").isin(*expected))
         .groupBy("table_name")

@@ -37,20 +37,18 @@ def bootstrap_raw_load(spark: SparkSession, tables: dict[str, DataFrame], raw_di
     """Load the seven tables into ``raw_dir`` parents first, all or nothing.
 
     Every table is checked before any is written. When all are clean they are
-    written to a staging folder inside ``raw_dir`` and then moved into place,
-    so a failed write leaves no table behind. A non-empty raw layer is an error.
+    written to a folder beside ``raw_dir``, which then takes its place in one
+    move: readers see all seven tables or none. An existing raw layer is an error.
     """
-    if storage.has_entries(spark, raw_dir):
-        raise RawLayerNotEmpty(f"raw layer {raw_dir} is not empty")
+    if storage.exists(spark, raw_dir):
+        raise RawLayerNotEmpty(f"raw layer {raw_dir} already exists")
     rows = raw_load_report(tables).collect()
     loaded = all(r["bad_rows"] == 0 for r in rows)
     if loaded:
-        staging = f"{raw_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+        staging = f"{raw_dir.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
         for t in model.LOAD_ORDER:
             tables[t].write.mode("errorifexists").parquet(f"{staging}/{t}")
-        for t in model.LOAD_ORDER:
-            storage.rename(spark, f"{staging}/{t}", f"{raw_dir.rstrip('/')}/{t}")
-        storage.delete_own(spark, staging)
+        storage.rename(spark, staging, raw_dir)
     by_name = {r["table_name"]: r for r in rows}
     return spark.createDataFrame(
         [(t, by_name[t]["rows_read"], by_name[t]["bad_rows"], loaded) for t in model.LOAD_ORDER],
