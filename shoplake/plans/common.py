@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import ntz_lit, period_start, period_step
+from ..functions.calendar import ntz_lit, period_step
 
 
 def scalar(df: DataFrame, expr: Column):
@@ -26,10 +26,6 @@ def unique_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["id"])
 
 
-def with_period(df: DataFrame, ts_col: str, grain: str, name: str = "period_start") -> DataFrame:
-    return df.withColumn(name, period_start(ts_col, grain))
-
-
 def period_spine(periods: DataFrame, grain: str, name: str = "period_start") -> DataFrame:
     """Every period start from the first to the last in ``periods``, gaps included.
 

@@ -160,10 +160,12 @@ SELECT category, count(*) AS units, avg(days) AS mean_days, quantile_cont(days,
 
 
 def products_without_sales(products: DataFrame, items: DataFrame, start=None, end=None) -> DataFrame:
-    """Catalogue products with no order line (in [start, end) when given); any line status counts."""
+    """Catalogue products with no order line (from ``start`` on and before ``end``, where given); any line status counts."""
     lines = items.filter(F.col("product_id").isNotNull())
-    if start is not None and end is not None:
-        lines = lines.filter((F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(end)))
+    if start is not None:
+        lines = lines.filter(F.col("created_at") >= ts_lit(start))
+    if end is not None:
+        lines = lines.filter(F.col("created_at") < ts_lit(end))
     sold = lines.select(F.col("product_id").alias("_pid"))
     return products.join(sold, products["id"] == sold["_pid"], "left_anti").select(
         F.col("id").alias("product_id"), "name", "category", "brand"

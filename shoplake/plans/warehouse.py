@@ -191,10 +191,6 @@ def write_partitioned(df: DataFrame, path: str, month, key: str, mode: str = "ov
     tagged.repartitionByRange("month", key).write.mode(mode).partitionBy("month").parquet(path)
 
 
-def month_of_time(col: str):
-    return F.date_format(F.col(col), "yyyy-MM")
-
-
 def month_of_key(col: str):
     """yyyy-MM of an integer yyyymmdd date key; NULL for a NULL key."""
     k = F.col(col)

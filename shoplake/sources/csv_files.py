@@ -42,9 +42,11 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], multiline:
     An unquoted empty field reads as NULL and a quoted one ("") as an empty
     string: the null marker is set to a character that never occurs.
 
+    ``_malformed`` holds a line whose number of fields differs from the columns.
+
     ``multiline`` allows quoted line breaks at the cost of one task per file.
     """
-    text_schema = StructType.fromDDL(", ".join(f"`{c}` STRING" for c in columns) + ", `_extra` STRING")
+    text_schema = StructType.fromDDL(", ".join(f"`{c}` STRING" for c in columns) + ", `_malformed` STRING")
     return (
         spark.read.schema(text_schema)
         .option("header", "true")
@@ -54,6 +56,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], multiline:
         .option("multiLine", str(multiline).lower())
         .option("nullValue", "\u0001")
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_malformed")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
@@ -86,7 +89,7 @@ def load_csv_table(spark: SparkSession, path: str, table: str, multiline: bool =
     specs = [(c.split()[0], c.split()[1]) for c in model.SCHEMAS[table].split(", ")]
     raw = read_csv_text(spark, path, [n for n, _ in specs], multiline)
     pairs = [strict_value(n, t) for n, t in specs]
-    bad_any = F.col("_extra").isNotNull()
+    bad_any = F.col("_malformed").isNotNull()
     for _, failed in pairs:
         bad_any = bad_any | failed
     checked = raw.select(*[v for v, _ in pairs], bad_any.alias("_bad"))

@@ -45,10 +45,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (never call it on a caller's path)."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -40,11 +40,21 @@ def test_strict_loader_rejects_bad_fields(spark, scratch):
         csv_files.load_csv_table(spark, path, "customer_orders")
 
 
+@pytest.mark.parametrize("line", ["1,A", "1,A,0.5,0.5,", "1,A,0.5,0.5,more", "1,A,0.5"])
+def test_strict_loader_rejects_a_wrong_number_of_fields(spark, scratch, line):
+    path = os.path.join(scratch, "centres.csv")
+    with open(path, "w") as f:
+        f.write("id,name,latitude,longitude\n2,B,1.5,2.5\n" + line + "\n")
+    with pytest.raises(ValueError):
+        csv_files.load_csv_table(spark, path, "distribution_centers")
+
+
 def test_landing_reports_every_missing_table(spark, scratch):
     os.makedirs(os.path.join(scratch, "products"))
     spark.range(3).write.parquet(os.path.join(scratch, "products", "part"))
     spark.range(3).write.parquet(os.path.join(scratch, "distribution_centers.parquet"))
     open(os.path.join(scratch, "web_events.parquet"), "w").close()  # an empty file does not count
+    spark.range(3).write.csv(os.path.join(scratch, "site_users"))  # nor do files of another kind
     report = {r["table_name"]: (r["files"], r["present"]) for r in landing.source_inventory(spark, scratch).collect()}
     assert report["products"][1] and report["distribution_centers"][1]
     assert report["web_events"] == (0, False)

@@ -79,3 +79,20 @@ def test_progress_steps(spark, scratch):
     assert p.get("x")["last_user_offset"] == 5
     p.reset("x")
     assert p.get("x")["last_batch_number"] == 0
+
+
+def test_a_target_belongs_to_one_pipeline(spark, scratch):
+    progress = incremental.LoadProgress(spark, scratch)
+    progress.initialize("nightly")
+    progress.initialize("nightly")
+    with pytest.raises(ValueError):
+        progress.initialize("hourly")
+
+
+def test_replaying_after_a_reset_keeps_the_tables(spark, raw, scratch):
+    incremental.run_to_end(spark, raw, scratch, "p", 700)
+    before = final_tables(spark, scratch)
+    incremental.LoadProgress(spark, scratch).reset("p")
+    again = incremental.run_to_end(spark, raw, scratch, "p", 5000).first()
+    assert again["last_batch_number"] == 1 and again["last_user_offset"] == raw["site_users"].count()
+    assert final_tables(spark, scratch) == before
