@@ -7,30 +7,55 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.tables import small_side, stored
 
+DOCUMENT = ["doc_id", "text_hash"]
+_BLANKS = " \t\r\x0b\x0c"
 
-def _with_chunks(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, start, end, chunk): line numbers and hash of each chunk of two or more lines that are not all blank.
 
-    A chunk ends after a line whose rolling hash, taken over that line and the
-    one before, is lower than its neighbours'. The choice looks at nearby lines
-    only, so lines inserted elsewhere do not shift it, and chunks have at least
-    two lines.
+def _with_blocks(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, text_hash, start, end, block): line numbers and hash of the smallest blocks, which together make up all others.
+
+    These are every two neighbouring lines that are not both blank, and, where
+    blank lines lie between two others or at an end of the text, all of them
+    with the lines around them.
     """
-    lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
-    hashed = lines.select("doc_id", F.transform("lines", lambda x: F.when(F.trim(x) == "", F.lit(0).cast("long")).otherwise(F.xxhash64(x))).alias("hashes"))
-    rolled = hashed.select("doc_id", "hashes", F.transform("hashes", lambda h, i: F.xxhash64(F.get("hashes", i - 1), h)).alias("rolled"))
+    lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
+    hashed = lines.where(F.size("lines") > 1).select(
+        *DOCUMENT,
+        F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+        F.transform("lines", lambda x: F.trim(x, F.lit(_BLANKS)) == "").alias("blank"),
+    )
+    last = F.size("blank") - 1
+    full = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (i == last) | ~F.get("blank", i))
+    hashed = hashed.where(F.exists("blank", lambda x: ~x)).select(*DOCUMENT, "hashes", "blank", full.alias("full"))
+
+    def block(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), F.xxhash64(F.slice("hashes", start + 1, end - start + 1)).alias("block"))
+
+    pairs = F.filter(F.sequence(F.lit(0), F.size("hashes") - 2), lambda i: ~(F.get("blank", i) & F.get("blank", i + 1)))
+    gaps = F.filter(F.sequence(F.lit(0), F.size("full") - 1), lambda k: F.get("full", k + 1) > F.get("full", k) + 1)
+    blocks = F.concat(F.transform(pairs, lambda i: block(i, i + 1)), F.transform(gaps, lambda k: block(F.get("full", k), F.get("full", k + 1))))
+    return hashed.select(*DOCUMENT, F.explode(blocks).alias("x")).select(*DOCUMENT, "x.*")
+
 
-    def ends(at: Column) -> Column:
-        here = F.get("rolled", at)
-        low = (here < F.get("rolled", at - 1)) & (here <= F.get("rolled", at + 1))
-        return (at == F.size("rolled") - 1) | ((at >= 1) & (at <= F.size("rolled") - 3) & low)
+def _as_runs(repeats: DataFrame) -> DataFrame:
+    """Blocks that follow each other both in a document and where they occur first, joined: (doc_id, text_hash, start, end, first, first_end)."""
+    found = repeats.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set(F.struct("start", "end", "first"))).alias("found"))
 
-    cut = rolled.select("doc_id", "hashes", F.filter(F.sequence(F.lit(0), F.size("rolled") - 1), ends).alias("ends"))
-    spans = F.transform("ends", lambda e, i: F.struct((F.coalesce(F.get("ends", i - 1), F.lit(-1)) + 1).alias("start"), e.alias("end")))
-    chunks = cut.select("doc_id", "hashes", F.explode(spans).alias("span")).where("span.end > span.start")
-    inside = F.slice("hashes", F.col("span.start") + 1, F.col("span.end") - F.col("span.start") + 1)
-    chunks = chunks.select("doc_id", "span.start", "span.end", inside.alias("inside"))
-    return chunks.where(F.exists("inside", lambda h: h != 0)).select("doc_id", "start", "end", F.xxhash64("inside").alias("chunk"))
+    def begins(i: Column) -> Column:
+        here, before = F.get("found", i), F.get("found", i - 1)
+        same = (here["first"]["doc_id"] == before["first"]["doc_id"]) & (here["first"]["text_hash"] == before["first"]["text_hash"])
+        along = here["start"] - here["first"]["start"] == before["start"] - before["first"]["start"]
+        return (i == 0) | ~(same & along & (here["start"] <= before["end"]))
+
+    found = found.select(*DOCUMENT, "found", F.filter(F.sequence(F.lit(0), F.size("found") - 1), begins).alias("begins"))
+
+    def run(i: Column, k: Column) -> Column:
+        here, until = F.get("found", i), F.get("found", F.coalesce(F.get("begins", k + 1), F.size("found")) - 1)
+        return F.struct(here["start"].alias("start"), until["end"].alias("end"), here["first"].alias("first"), until["first"]["end"].alias("first_end"))
+
+    runs = found.select(*DOCUMENT, F.explode(F.transform("begins", run)).alias("x")).select(*DOCUMENT, "x.*")
+    first = [F.col(f"first.{name}").alias(f"first_{name}") for name in ("doc_id", "text_hash", "start")]
+    return runs.select(*DOCUMENT, "start", "end", *first, "first_end")
 
 
 def _text_of(start: Column, end: Column) -> Column:
@@ -40,33 +65,38 @@ def _text_of(start: Column, end: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated blocks of lines cut out of ``text``, and the number of lines cut in ``removed_lines``.
 
-    Texts are split into content-defined chunks of lines. Of chunks with equal
-    text, the one in the smallest doc_id (and first there) stays and the others
-    go; hashes only propose them, and each is compared with the text of the one
-    that stays before it is cut. The rest of a text keeps its bytes. A text that
-    repeats others throughout becomes empty; no row is dropped.
-
-    Blank chunks and single lines stay. Rows with a NULL doc_id or text pass
+    A block is two or more lines in a row that are not all blank. Where it occurs
+    in the smallest doc_id (and first there) it stays; everywhere else it goes,
+    whatever lines surround it. Every pair of neighbouring lines is looked up,
+    and pairs that follow each other in both places are joined to the whole
+    block. Hashes only propose blocks, and each is compared with the text of the
+    one that stays before it is cut. The rest of a text keeps its bytes. A text
+    that repeats others throughout becomes empty; no row is dropped, and of each
+    line the first occurrence stays.
+
+    Blank blocks and single lines stay, and of several blank lines at the edge of
+    a block all but the nearest can stay. Rows with a NULL doc_id or text pass
     unchanged, and rows sharing a doc_id count as one document, so they do not
     repeat each other. A column named removed_lines is replaced.
     """
-    chunks = stored(_with_chunks(docs), "line-chunks")
-    first = F.min(F.struct("doc_id", "start", "end")).alias("first")
-    firsts = chunks.groupBy("chunk").agg(first, F.count("*").alias("n")).where("n > 1").select("chunk", "first")
-    firsts = stored(firsts, "line-chunks")
-
-    wanted = firsts.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.start", "first.end", "chunk")).alias("spans"))
-    wanted = stored(wanted, "line-chunks")
-    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(small_side(wanted, firsts.count()), "doc_id")
-    texts = texts.select("doc_id", F.split("text", "\n").alias("lines"), "spans")
-    original = F.transform("spans", lambda s: F.struct(s["chunk"].alias("chunk"), s["start"].alias("first_start"), _text_of(s["start"], s["end"]).alias("original")))
-    texts = texts.select(F.col("doc_id").alias("first_doc"), F.explode(original).alias("x")).select("first_doc", "x.*")
-    texts = stored(texts.dropDuplicates(["chunk"]), "line-chunks")
-    # both sides come from storage, so Spark can split a chunk that very many documents hold
-    repeats = chunks.join(texts, "chunk").where("doc_id != first_doc OR start != first_start")
-    cuts = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "original")).alias("cuts"))
-
-    joined = docs.select(F.struct("*").alias("doc"), "doc_id", "text").join(cuts, "doc_id", "left")
+    blocks = stored(_with_blocks(docs), "line-blocks")
+    first = F.min(F.struct("doc_id", "start", "end", "text_hash")).alias("first")
+    firsts = stored(blocks.groupBy("block").agg(first, F.count("*").alias("n")).where("n > 1").select("block", "first"), "line-blocks")
+    # both sides come from storage, so Spark can split a block that very many documents hold
+    repeats = blocks.join(small_side(firsts, firsts.count()), "block").where("doc_id != first.doc_id OR start > first.end")
+    runs = stored(_as_runs(repeats), "line-blocks")
+
+    place = ["first_doc_id", "first_text_hash", "first_start", "first_end"]
+    wanted = runs.select(*place).distinct().groupBy(*place[:2]).agg(F.collect_list(F.struct(*place[2:])).alias("spans"))
+    wanted = stored(wanted, "line-blocks")
+    texts = docs.where("text IS NOT NULL").select(F.col("doc_id").alias(place[0]), F.xxhash64("text").alias(place[1]), "text")
+    texts = texts.join(small_side(wanted, firsts.count()), place[:2]).select(*place[:2], F.split("text", "\n").alias("lines"), "spans")
+    original = F.transform("spans", lambda s: F.struct(s[place[2]].alias(place[2]), s[place[3]].alias(place[3]), _text_of(s[place[2]], s[place[3]]).alias("original")))
+    texts = texts.select(*place[:2], F.explode(original).alias("x")).select(*place[:2], "x.*")
+    texts = stored(texts.dropDuplicates(place), "line-blocks")
+    cuts = runs.join(texts, place).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end", "original")).alias("cuts"))
+
+    joined = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"), "text").join(cuts, DOCUMENT, "left")
     joined = joined.select("doc", "cuts", F.when(F.col("cuts").isNotNull(), F.split("text", "\n")).alias("lines"))
     same = F.filter("cuts", lambda c: _text_of(c["start"], c["end"]) == c["original"])
     joined = joined.select("doc", "lines", F.array_sort(F.transform(same, lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end")))).alias("cuts"))

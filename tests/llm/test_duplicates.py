@@ -70,6 +70,33 @@ def test_repeated_lines_go_and_the_rest_keeps_its_bytes(spark, docs, no_docs, co
     assert got.count() == len(corpus) and line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_short_repeated_blocks_go_whatever_surrounds_them(spark):
+    pick = np.random.default_rng(5)
+    texts = []
+    for i in range(60):  # invented lines; later texts hold blocks of earlier ones, some with blank lines
+        lines = [f"line {i} {k}" if pick.random() < 0.9 else " " * int(pick.integers(0, 2)) for k in range(12)]
+        for _ in range(3 if i else 0):
+            source = texts[pick.integers(0, i)]
+            start, size, at = int(pick.integers(0, len(source) - 4)), int(pick.integers(1, 5)), int(pick.integers(0, len(lines)))
+            lines[at:at] = source[start : start + size]
+        texts.append(lines)
+    texts += [["a", "", "", "", "", "b"], ["x", "a", "", "", "", "", "b", "y"], ["", "", "", "c", "", "", ""], ["", "", "", "c", "", "", ""], ["d"] * 5, ["", "", ""], ["", "", ""]]
+    seen, expected = {}, []
+    for i, lines in enumerate(texts):
+        cut = set()
+        for start in range(len(lines)):
+            for end in range(start + 1, min(start + 7, len(lines))):
+                block = tuple(lines[start : end + 1])
+                doc, until = seen.setdefault(block, (i, end))
+                if "".join(block).strip() and (doc != i or start > until):
+                    cut |= set(range(start, end + 1))
+        expected.append([x for k, x in enumerate(lines) if k not in cut and x.strip()])
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")).collect()
+    text = {r.doc_id: r.text for r in got}
+    assert [[x for x in text[i].split("\n") if x.strip()] for i in range(len(texts))] == expected
+    assert [text[i] for i in range(61, 67)] == ["x\ny", "\n\n\nc\n\n\n", "", "d\nd", "\n\n", "\n\n"]
+
+
 def test_shared_passages_are_found_whole(docs, no_docs, corpus):
     found = suffix_dedup.shared_passages(docs).collect()
     words = {i: (t or "").lower().split() for i, t, _ in corpus if i is not None}
