@@ -16,6 +16,17 @@ NEAREST = 10
 SHARED = 2
 LIST_ROWS = 2048
 MOST_PIVOTS = 4096
+APART = 0.9
+
+
+def spread_out(unit: np.ndarray) -> np.ndarray:
+    """The unit vectors without those whose cosine with an earlier one that stays is over ``APART``."""
+    kept, n = np.empty_like(unit), 0
+    for vector in unit:
+        if not n or (kept[:n] @ vector).max() <= APART:
+            kept[n] = vector
+            n += 1
+    return kept[:n]
 
 
 def nearest_pivots(unit: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -35,8 +46,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
 
     Equal vectors are joined first and stand for one. A vector is described by
     its nearest pivots, the vectors whose hashed ids come first; their number
-    grows with the square root of the data up to ``MOST_PIVOTS``. Close vectors
-    share pivots, so each is entered in the lists of just enough of its pivots
+    grows with the square root of the data up to ``MOST_PIVOTS``. Of pivots close
+    to each other one stays; otherwise a large group of near vectors would hold so
+    many that its members' nearest ones differ. Close vectors share pivots, so each is entered in the lists of just enough of its pivots
     that two which share ``SHARED`` of them must meet. Where they meet first,
     the shared pivots are counted and the cosine verified in double precision.
     A few close pairs can share fewer pivots and be missed. Lists over
@@ -71,7 +83,7 @@ def _links(distinct: DataFrame, n: int, cosine: float) -> DataFrame:
     pivots: dict[int, np.ndarray] = {}
     for size in {len(x) for x in drawn}:
         own = np.array([x for x in drawn if len(x) == size], dtype=np.float64)
-        pivots[size] = own / np.linalg.norm(own, axis=1, keepdims=True)
+        pivots[size] = spread_out(own / np.linalg.norm(own, axis=1, keepdims=True))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -118,3 +118,15 @@ def test_vectors_link_like_brute_force(spark):
     root = smallest_reachable([r[0] for r in rows], links)
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {i: (sum(a == i for a, _ in links), root[i]) for i, _, _ in rows}
     assert pivot_index.linked_vectors(got.select("vec_id", F.array(F.lit(0.0)).alias("embedding"), F.lit(1).alias("label")).limit(0)).count() == 0
+
+
+def test_links_are_found_in_a_group_with_a_third_of_the_vectors(spark):
+    pick = np.random.default_rng(4)
+    vectors = pick.standard_normal((9000, 64))
+    vectors[:3000] = vectors[0] + 0.1 * pick.standard_normal((3000, 64))
+    vectors = vectors.astype(np.float32).astype(float)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = sum(int((unit[i : i + 1000] @ unit.T >= 0.98).sum()) for i in range(0, 9000, 1000)) - 9000
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    found = pivot_index.linked_vectors(rows).agg(F.sum("n_links")).first()[0]
+    assert links > 8_000_000 and 0.99 * links < found <= links
