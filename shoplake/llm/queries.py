@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import capacity_packing, context_tree, curve_packing, decontamination, line_dedup, pivot_index, sharding, simhash, suffix_dedup, toxicity
+from shoplake.llm import capacity_packing, context_tree, curve_packing, decontamination, filter_audit, importance_sampling, line_dedup
+from shoplake.llm import pivot_index, prefix_forest, sharding, simhash, suffix_dedup, toxicity
 from shoplake.llm.tables import read_table
 
 
@@ -80,3 +81,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with another one."""
     return suffix_dedup.shared_passages(read_table(spark, data_dir, "documents"), min_words=50)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return prefix_forest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its weight towards the benchmark's words, and its rank in a weighted draw of a tenth."""
+    return importance_sampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, and each filter's Shapley share."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
