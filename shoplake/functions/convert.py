@@ -4,8 +4,8 @@ Two modes. Strict (the loader's rules): integers are digits only, ages fit a
 smallint, coordinates are decimal numbers, times start with a full date
 YYYY-MM-DD, optionally a time hh:mm:ss with up to six fraction digits, and any
 zone text after it is ignored rather than applied. Lenient (staging) also
-accepts integers with a zero fraction, such as '34.0'. Spaces around numbers
-are allowed in both; an empty string is never a number; NULL stays NULL.
+accepts integers with a zero fraction, such as '34.0', and spaces before a date.
+Spaces around numbers are allowed in both; an empty string is never a number; NULL stays NULL.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ _INT_STRICT = r"^\s*[+-]?[0-9]+\s*$"
 _INT_LENIENT = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _TIMESTAMP = (
-    r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?"
     r"(?:\s*(?:[+-][0-9]{2}(?::?[0-9]{2})?|[A-Za-z][A-Za-z0-9/_+:-]*))?\s*$"
 )
+_TIMESTAMP_LENIENT = _TIMESTAMP.replace("^", r"^\s*", 1)
 
 USER_COLUMNS = model.columns("site_users")
 _USER_TYPES = {c.split()[0]: c.split()[1] for c in model.SCHEMAS["site_users"].split(", ")}
@@ -41,10 +42,11 @@ def convert_column(name: str, lenient: bool = False) -> tuple[Column, Column]:
     elif kind == "DOUBLE":
         value = F.when(c.rlike(_DECIMAL), F.trim(c).try_cast("double"))
     elif kind == "TIMESTAMP_NTZ":
-        day = F.regexp_extract(c, _TIMESTAMP, 1)
-        clock = F.regexp_extract(c, _TIMESTAMP, 2)
+        pattern = _TIMESTAMP_LENIENT if lenient else _TIMESTAMP
+        day = F.regexp_extract(c, pattern, 1)
+        clock = F.regexp_extract(c, pattern, 2)
         text = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
-        value = F.when(c.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+        value = F.when(c.rlike(pattern), text.try_cast("timestamp_ntz"))
     else:
         value = c
         failed = over_limit(c, model.text_limit(name))
@@ -76,10 +78,11 @@ def failure_sql(name: str, lenient: bool = False) -> str:
     if kind == "DOUBLE":
         return f"({c} IS NOT NULL AND (NOT regexp_matches({c}, '{_DECIMAL}') OR try_cast(trim({c}) AS DOUBLE) IS NULL))"
     if kind == "TIMESTAMP_NTZ":
-        day = f"regexp_extract({c}, '{_TIMESTAMP}', 1)"
-        clock = f"regexp_extract({c}, '{_TIMESTAMP}', 2)"
+        pattern = _TIMESTAMP_LENIENT if lenient else _TIMESTAMP
+        day = f"regexp_extract({c}, '{pattern}', 1)"
+        clock = f"regexp_extract({c}, '{pattern}', 2)"
         text = f"{day} || ' ' || CASE WHEN {clock} = '' THEN '00:00:00' ELSE {clock} END"
-        return f"({c} IS NOT NULL AND (NOT regexp_matches({c}, '{_TIMESTAMP}') OR try_cast({text} AS TIMESTAMP) IS NULL))"
+        return f"({c} IS NOT NULL AND (NOT regexp_matches({c}, '{pattern}') OR try_cast({text} AS TIMESTAMP) IS NULL))"
     limit = model.text_limit(name)
     return f"coalesce(length(rtrim({c}, ' ')) > {limit}, false)"
 
@@ -93,7 +96,7 @@ def value_sql(name: str) -> str:
     if kind == "DOUBLE":
         return f"try_cast(trim({c}) AS DOUBLE) AS {c}"
     if kind == "TIMESTAMP_NTZ":
-        day = f"regexp_extract({c}, '{_TIMESTAMP}', 1)"
-        clock = f"regexp_extract({c}, '{_TIMESTAMP}', 2)"
+        day = f"regexp_extract({c}, '{_TIMESTAMP_LENIENT}', 1)"
+        clock = f"regexp_extract({c}, '{_TIMESTAMP_LENIENT}', 2)"
         return f"try_cast({day} || ' ' || CASE WHEN {clock} = '' THEN '00:00:00' ELSE {clock} END AS TIMESTAMP) AS {c}"
     return c

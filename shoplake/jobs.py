@@ -18,6 +18,7 @@ from .operators import constraints, extract, merge, quality, staging
 from .plans import attribution, baskets, customers, incremental, inventory, logistics, models, sales, warehouse, web
 from .session import checkpointed, fresh_dir
 from .sources import csv_files, landing, raw_load, signups, storage
+from .sources.table_set import TableSet
 from .streaming import clickstream
 from .streaming import signups as signup_stream
 
@@ -65,10 +66,18 @@ SQL_QUERY_SQL = (
 )
 
 
-def sql_query(spark: SparkSession, data_dir: str, sql: str | None = None, args: dict | None = None) -> DataFrame:
-    """Run parameterised SQL over the raw tables, registered as temporary views under their names."""
+def sql_query(spark: SparkSession, data_dir: str, sql: str | None = None, args: dict | None = None, operational_dir: str | None = None) -> DataFrame:
+    """Run parameterised SQL over the raw and the operational layer, registered as temporary views.
+
+    Raw tables go by their own names, and those that the replay has loaded into
+    ``operational_dir`` by ``operational_<table>``, with the sale times it filled in
+    the stock. Without that folder the operational tables are empty.
+    """
+    layer = incremental.OperationalLayer(spark, operational_dir or f"{data_dir}/_no_operational_layer")
     for name, df in _raw(spark, data_dir).items():
         df.createOrReplaceTempView(name)
+        loaded = layer.inventory() if name == "inventory_items" else layer.read(name, model.SCHEMAS[name])
+        loaded.createOrReplaceTempView(f"operational_{name}")
     if sql is None:
         sql = DEFAULT_SQL_QUERY
         args = {"since": "2019-01-01"}
@@ -138,11 +147,11 @@ def mark_inventory_sold(spark: SparkSession, data_dir: str, offset: int = 0, siz
     return merge.record_sales(units, lines, out_dir or fresh_dir(spark, "sale-times"))
 
 
-def incremental_load(spark: SparkSession, data_dir: str, pipeline_name: str = "operational_replay",
-                     batch_size: int = 5000, target_dir: str | None = None) -> DataFrame:
-    """Replay the raw tables into an operational layer page by page until a page is empty."""
+def incremental_load(spark: SparkSession, data_dir: str, pipeline_name: str = "operational_replay", batch_size: int = 5000,
+                     target_dir: str | None = None, pages_at_once: int = incremental.PAGES_AT_ONCE) -> DataFrame:
+    """Replay the raw tables into an operational layer, some pages of users at once, until a page is empty."""
     target = target_dir or fresh_dir(spark, "operational")
-    return incremental.run_to_end(spark, _raw(spark, data_dir), target, pipeline_name, batch_size)
+    return incremental.run_to_end(spark, _raw(spark, data_dir), target, pipeline_name, batch_size, pages_at_once)
 
 
 def incremental_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -280,6 +289,11 @@ def event_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return _written(spark, df, "fact-events", out_dir, warehouse.month_of_key("date_key"), "event_id")
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build all dimensions and facts, publish them as one set, and report how the facts join to the dimensions."""
+    return warehouse.publish_warehouse(_raw(spark, data_dir), TableSet(spark, out_dir or fresh_dir(spark, "warehouse")))
+
+
 # Customer, sales, inventory, logistics and web questions ---------------------------------------
 
 def acquisition_trend(spark, data_dir, grain="month"):
@@ -394,6 +408,11 @@ def shipping_delivery_duration(spark, data_dir):
     return logistics.shipping_delivery_duration(t.order_items, t.inventory_items)
 
 
+def shipping_distances(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return logistics.shipping_distances(t.order_items, t.inventory_items, t.site_users, t.distribution_centers)
+
+
 def customers_by_warehouse(spark, data_dir):
     t = Tables(spark, data_dir)
     return logistics.customers_by_warehouse(t.order_items, t.inventory_items, t.site_users)

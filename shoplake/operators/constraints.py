@@ -68,21 +68,39 @@ def length_violation(df: DataFrame) -> "F.Column":
     return reduce(lambda a, b: a | b, flags, F.lit(False))
 
 
-def bad_row_flags(name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """A table with ``_bad``: key NULL or shared, a dangling reference, or over-long text."""
-    df = tables[name]
+def row_faults(name: str, rows: DataFrame, parents: dict[str, DataFrame], held: DataFrame | None = None) -> DataFrame:
+    """``rows`` of a table with three flags: repeated_keys, missing_parents and long_values.
+
+    A key is repeated when it is NULL, shared with another row, or present in
+    ``held``. Faulty keys and references are found among distinct values first; the
+    rows then meet these few, so a value that many rows share is no burden.
+    """
     key = model.KEYS[name]
-    dup = df.groupBy(F.col(key).alias("_dup_key")).count().filter(F.col("count") > 1).select("_dup_key")
-    flagged = df.join(dup, df[key] == dup["_dup_key"], "left").withColumn(
-        "_bad", F.col(key).isNull() | F.col("_dup_key").isNotNull() | length_violation(df)
-    ).drop("_dup_key")
+    shared = key_violations(rows, key).select(F.col("key_value").alias("_fault"))
+    if held is not None:
+        again = held.select(F.col(key).alias("_fault"))
+        shared = shared.unionByName(rows.select(F.col(key).alias("_fault")).join(again, "_fault", "left_semi"))
+    flagged = _with_fault(rows, key, shared, "repeated_keys").withColumn("repeated_keys", F.col("repeated_keys") | F.col(key).isNull())
+    orphan = F.lit(False)
     for i, ref in enumerate(r for r in model.REFERENCES if r.child_table == name):
-        keys = parent_keys(tables[ref.parent_table], ref.parent_column).withColumn(f"_hit{i}", F.lit(True))
-        flagged = flagged.join(keys, flagged[ref.child_column] == keys["_parent_key"], "left").drop("_parent_key")
-        flagged = flagged.withColumn(
-            "_bad", F.col("_bad") | (F.col(ref.child_column).isNotNull() & F.col(f"_hit{i}").isNull())
-        ).drop(f"_hit{i}")
-    return flagged
+        values = rows.select(F.col(ref.child_column).alias("_fault")).filter("_fault IS NOT NULL").distinct()
+        keys = parent_keys(parents[ref.parent_table], ref.parent_column)
+        flagged = _with_fault(flagged, ref.child_column, values.join(keys, F.col("_fault") == F.col("_parent_key"), "left_anti"), f"_orphan{i}")
+        orphan = orphan | F.col(f"_orphan{i}")
+    flagged = flagged.withColumns({"missing_parents": orphan, "long_values": length_violation(rows)})
+    return flagged.select(*rows.columns, "repeated_keys", "missing_parents", "long_values")
+
+
+def _with_fault(rows: DataFrame, column: str, values: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a flag ``name``: whether ``column`` is among ``values`` (_fault)."""
+    faults = values.distinct().withColumn("_hit", F.lit(True))
+    return rows.join(faults, F.col(column) == F.col("_fault"), "left").withColumn(name, F.col("_hit").isNotNull()).drop("_fault", "_hit")
+
+
+def bad_row_flags(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """A table with ``_bad``: key NULL or shared, a dangling reference, or over-long text."""
+    bad = F.col("repeated_keys") | F.col("missing_parents") | F.col("long_values")
+    return row_faults(name, tables[name], tables).select(*tables[name].columns, bad.alias("_bad"))
 
 
 # Reference SQL (DuckDB) over the raw tables.

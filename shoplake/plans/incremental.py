@@ -1,21 +1,23 @@
 """Resumable replay of the raw layer into the operational layer.
 
-Each run takes the next page of users in signup order (created_at, NULLs
-last, then id) and moves the page's users, all their orders, those orders'
-lines, the users' events and the stock they need. Layout under the target
-folder, one partition per page:
-
-    <table>/batch_number=N/quarantined=false/   rows added by page N
-    <table>/batch_number=N/quarantined=true/    rows of page N failing key or reference checks
-    inventory_sales/batch_number=N/...          (inventory_item_id, sold_at) filled by page N
+Each step takes the next pages of users in signup order (created_at, NULLs
+last, then id) and moves their users, all their orders, those orders' lines,
+the users' events and the stock they need. The final tables do not depend on
+how users are cut into pages, so a step moves many pages as one, reading each
+raw table once; how many is the choice between fewer scans and less to repeat
+after a stop. Layout under the target folder, one partition per step:
+
+    <table>/batch_number=N/quarantined=false/   rows added by step N
+    <table>/batch_number=N/quarantined=true/    rows of step N failing key or reference checks
+    inventory_sales/batch_number=N/...          (inventory_item_id, sold_at) filled by step N
     _progress/pipeline_name=P/seq=K/            progress log; the latest row is the state
 
-N is the page's place in the progress log, which a reset does not turn back, so
-no page replaces one of an earlier replay. A target belongs to one pipeline.
+N is the step's place in the progress log, which a reset does not turn back, so
+no step replaces one of an earlier replay. A target belongs to one pipeline.
 
-Page N overwrites only its own partitions and reads earlier data through
-``batch_number < N``, so a page retried after a crash changes nothing. The
-progress row is written after the page's data; a run resumes after the
+Step N overwrites only its own partitions and reads earlier data through
+``batch_number < N``, so a step retried after a crash changes nothing. The
+progress row is written after the step's data; a run resumes after the
 last recorded page. Stock units are inserted once with sold_at cleared, and
 sale times are filled once, by the first line in replay order that names the
 unit; the final tables therefore do not depend on the page size.
@@ -287,33 +289,37 @@ def write_stock_lines_and_sales(layer: OperationalLayer, raw: dict[str, DataFram
     layer.write("inventory_sales", new_sales, batch)
 
 
-def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeline: str, batch_size: int = 5000) -> bool:
-    """One resumable step. Returns False when the next page is empty (nothing changes)."""
+# How many pages the replay moves at once unless told otherwise.
+PAGES_AT_ONCE = 1000
+
+
+def run_page(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeline: str, batch_size: int = 5000, pages: int = 1) -> bool:
+    """One resumable step over the next ``pages`` pages. Returns False when no user is left (nothing changes)."""
     progress = LoadProgress(spark, target)
     progress.initialize(pipeline)
     state = progress.get(pipeline)
     layer = OperationalLayer(spark, target)
     copy_reference_tables(layer, raw)
-    offset = int(state["last_user_offset"])
-    batch = int(state["last_batch_number"]) + 1
-    # Keyset paging: the next page starts after the last user of the previous one, so finding it
-    # costs one top-k of batch_size rows per task however far the replay has got.
-    page = checkpointed(extract.user_batch_after(raw["site_users"], state["after"], batch_size))
-    stats = page.agg(
-        F.count(F.lit(1)).alias("n"), F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
-        F.max_by(F.struct("created_at", "id"), F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("id"))).alias("last"),
-    ).first()
-    if stats["n"] == 0:
+    # the next page starts after the last user of the previous one, so users already moved are not sorted again
+    users = checkpointed(extract.user_batch_after(raw["site_users"], state["after"], batch_size * pages))
+    n = users.count()
+    if n == 0:
         return False
-    apply_page(layer, raw, page, progress.next_entry(pipeline), since=state["last_batch_user_max_created_at"])
-    last = stats["last"]
-    progress.update(pipeline, offset + stats["n"], batch, stats["lo"], stats["hi"], after=(last["created_at"], last["id"]))
+    apply_page(layer, raw, users, progress.next_entry(pipeline), since=state["last_batch_user_max_created_at"])
+    taken = -(-n // batch_size)
+    last_first = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
+    last_page = users.orderBy(*last_first).limit(n - (taken - 1) * batch_size)
+    lo, hi = last_page.agg(F.min("created_at"), F.max("created_at")).first()
+    last = users.orderBy(*last_first).select("created_at", "id").first()
+    batch = int(state["last_batch_number"]) + taken
+    progress.update(pipeline, int(state["last_user_offset"]) + n, batch, lo, hi, after=(last["created_at"], last["id"]))
     return True
 
 
-def run_to_end(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeline: str, batch_size: int = 5000) -> DataFrame:
-    """Run pages until one is empty; returns the pipeline's progress row."""
-    while run_page(spark, raw, target, pipeline, batch_size):
+def run_to_end(spark: SparkSession, raw: dict[str, DataFrame], target: str, pipeline: str, batch_size: int = 5000,
+               pages_at_once: int = PAGES_AT_ONCE) -> DataFrame:
+    """Run steps until no user is left; returns the pipeline's progress row."""
+    while run_page(spark, raw, target, pipeline, batch_size, pages_at_once):
         pass
     state = LoadProgress(spark, target).get(pipeline)
     return spark.createDataFrame(

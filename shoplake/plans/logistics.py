@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import days_between, hours_between
@@ -202,3 +202,58 @@ def approx_fulfillment_percentiles(items: DataFrame, inventory: DataFrame, accur
         "distribution_center_id", "lines",
         F.col("_p")[0].alias("p50_hours"), F.col("_p")[1].alias("p90_hours"), F.col("_p")[2].alias("p99_hours"),
     )
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def located(df: DataFrame) -> DataFrame:
+    """Rows with usable coordinates: neither NULL nor NaN, and within the range of latitudes and longitudes."""
+    return df.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance on a sphere by the haversine formula, from degrees."""
+    half_lat, half_lon = F.radians(lat2 - lat1) / 2, F.radians(lon2 - lon1) / 2
+    a = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(half_lon), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+
+
+def shipping_distances(items: DataFrame, inventory: DataFrame, users: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per distribution centre: units shipped to located buyers, their mean distance, and that from the nearest centre.
+
+    Lines are counted per buyer and centre first, so a very active buyer is one
+    row for each centre; the nearest centre is searched once per buyer, in an
+    array of all centres, of which a shop has few.
+    """
+    places = located(centres).select(F.col("id").alias("distribution_center_id"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    every = places.agg(F.collect_list(F.struct("_lat", "_lon"))).scalar()
+    nearest = F.array_min(F.transform("_centres", lambda c: great_circle_km(c["_lat"], c["_lon"], F.col("latitude"), F.col("longitude"))))
+    buyers = located(users).withColumn("_centres", every).select(F.col("id").alias("user_id"), "latitude", "longitude", nearest.alias("_nearest"))
+    units = inventory.select(F.col("id").alias("inventory_item_id"), F.col("product_distribution_center_id").alias("distribution_center_id"))
+    shipped = items.select("user_id", "inventory_item_id").join(units, "inventory_item_id").groupBy("user_id", "distribution_center_id").agg(F.count("*").alias("_n"))
+    routes = shipped.join(buyers, "user_id").join(places, "distribution_center_id")
+    routes = routes.withColumn("_km", great_circle_km(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude")))
+    n = F.sum("_n")
+    return routes.groupBy("distribution_center_id").agg(
+        n.alias("units"),
+        (F.sum(F.col("_km") * F.col("_n")) / n).alias("mean_km"),
+        F.least(F.sum(F.col("_nearest") * F.col("_n")) / n, F.sum(F.col("_km") * F.col("_n")) / n).alias("mean_nearest_km"),
+        F.coalesce(F.sum(F.when(F.col("_km") - F.col("_nearest") <= 0.001, F.col("_n"))), F.lit(0)).alias("nearest_units"),
+    )
+
+
+# Reference SQL (DuckDB).
+SHIPPING_DISTANCES_SQL = """
+WITH c AS (SELECT id, latitude AS lat, longitude AS lon FROM distribution_centers
+           WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+u AS (SELECT id, latitude AS lat, longitude AS lon FROM site_users WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (SELECT u.id AS user_id, c.id AS centre, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(u.lat - c.lat) / 2), 2)
+        + cos(radians(c.lat)) * cos(radians(u.lat)) * pow(sin(radians(u.lon - c.lon) / 2), 2)))) AS km FROM u, c),
+near AS (SELECT user_id, min(km) AS nearest FROM d GROUP BY user_id)
+SELECT v.product_distribution_center_id AS distribution_center_id, count(*) AS units, avg(km) AS mean_km,
+       avg(nearest) AS mean_nearest_km, count(*) FILTER (WHERE km - nearest <= 0.001) AS nearest_units
+FROM order_items i JOIN inventory_items v ON i.inventory_item_id = v.id
+JOIN d ON d.user_id = i.user_id AND d.centre = v.product_distribution_center_id JOIN near n ON n.user_id = i.user_id
+GROUP BY 1
+"""

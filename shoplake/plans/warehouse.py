@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import age_band, calendar_days, date_key, week_start
 from ..functions.text import normalized_type
+from ..operators.constraints import union_all
+from ..sources.table_set import TableSet
 from .common import ratio, unique_events
 
 
@@ -197,6 +199,99 @@ def month_of_key(col: str):
     return F.when(k.isNotNull(), F.format_string("%04d-%02d", (k / 10000).cast("int"), ((k / 100).cast("int") % 100)))
 
 
+# Each fact's columns that refer to a dimension, with the dimension's table and key.
+FACT_KEYS = {
+    "sales_fact": {
+        "user_id": ("user_dimension", "user_id"),
+        "product_id": ("product_dimension", "product_id"),
+        "distribution_center_id": ("distribution_center_dimension", "distribution_center_id"),
+        "date_key": ("date_dimension", "date_key"),
+    },
+    "inventory_fact": {
+        "product_id": ("product_dimension", "product_id"),
+        "distribution_center_id": ("distribution_center_dimension", "distribution_center_id"),
+        "stocked_date_key": ("date_dimension", "date_key"),
+        "sold_date_key": ("date_dimension", "date_key"),
+    },
+    "event_fact": {"user_id": ("user_dimension", "user_id"), "date_key": ("date_dimension", "date_key")},
+}
+
+
+def join_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """How well facts join to their dimensions: one row per fact column of ``FACT_KEYS``, also over empty tables.
+
+    A fact is read once and shrinks to the counts of its distinct key values before it meets a dimension.
+    """
+    spark = tables["date_dimension"].sparkSession
+    listed = [(fact, column, dimension) for fact, keys in FACT_KEYS.items() for column, (dimension, _) in keys.items()]
+    columns = spark.createDataFrame(listed, "fact string, key_column string, dimension string")
+    counts = union_all([
+        tables[fact]
+        .select(F.inline(F.array(*[F.struct(F.lit(c).alias("key_column"), F.lit(d).alias("dimension"), F.col(c).cast("bigint").alias("key")) for c, (d, _) in keys.items()])))
+        .groupBy(F.lit(fact).alias("fact"), "key_column", "dimension", "key").agg(F.count("*").alias("rows"))
+        for fact, keys in FACT_KEYS.items()
+    ])
+    held = {dimension: key for keys in FACT_KEYS.values() for dimension, key in keys.values()}
+    known = union_all([tables[d].select(F.lit(d).alias("dimension"), F.col(key).cast("bigint").alias("key")) for d, key in held.items()])
+    matched = counts.join(known.distinct().withColumn("known", F.lit(True)), ["dimension", "key"], "left")
+    sums = matched.groupBy("fact", "key_column").agg(
+        F.sum("rows").alias("fact_rows"),
+        F.sum(F.when(F.col("key").isNull(), F.col("rows"))).alias("null_keys"),
+        F.sum(F.when(F.col("key").isNotNull() & F.col("known").isNull(), F.col("rows"))).alias("unmatched_keys"),
+    )
+    return columns.join(sums, ["fact", "key_column"], "left").fillna(0).select("fact", "key_column", "dimension", "fact_rows", "null_keys", "unmatched_keys")
+
+
+def publish_warehouse(raw: dict[str, DataFrame], warehouse: TableSet) -> DataFrame:
+    """Build the four dimensions and three facts and publish them as one set, in the place of the one before.
+
+    Readers see the old set until all seven tables are written. Facts are
+    partitioned by month. Returns :func:`join_report` over the published tables.
+    """
+    items, stock, events = raw["order_items"], raw["inventory_items"], raw["web_events"]
+    dated = [raw[t] for t in ("site_users", "customer_orders", "order_items", "inventory_items", "web_events")]
+    change = warehouse.prepare()
+    tables = {
+        "user_dimension": change.write("user_dimension", user_dimension(raw["site_users"])),
+        "product_dimension": change.write("product_dimension", product_dimension(raw["products"], raw["distribution_centers"])),
+        "distribution_center_dimension": change.write("distribution_center_dimension", distribution_center_dimension(raw["distribution_centers"])),
+        "date_dimension": change.write("date_dimension", date_dimension(*dated)),
+    }
+    facts = {
+        "sales_fact": (sales_fact(items, stock), "date_key", "item_id"),
+        "inventory_fact": (inventory_fact(stock), "stocked_date_key", "inventory_item_id"),
+        "event_fact": (event_fact(events), "date_key", "event_id"),
+    }
+    for name, (df, month, key) in facts.items():
+        tables[name] = change.write(name, df, lambda rows, path, month=month, key=key: write_partitioned(rows, path, month_of_key(month), key))
+    change.publish(replace=True)
+    return join_report(tables)
+
+
+# Reference SQL (DuckDB): the joins of the facts with their dimensions, computed from the raw tables.
+PUBLISH_WAREHOUSE_SQL = """
+WITH days AS (SELECT min(t) AS lo, max(t) AS hi FROM (
+  SELECT created_at AS t FROM site_users UNION ALL SELECT created_at FROM customer_orders UNION ALL SELECT created_at FROM order_items
+  UNION ALL SELECT created_at FROM inventory_items UNION ALL SELECT created_at FROM web_events)),
+sales AS (SELECT i.user_id, i.product_id, v.product_distribution_center_id AS centre, i.created_at AS day
+          FROM order_items i LEFT JOIN inventory_items v ON i.inventory_item_id = v.id),
+visits AS (SELECT DISTINCT id, user_id, created_at AS day FROM web_events),
+keys AS (
+  SELECT 'sales_fact' AS fact, 'user_id' AS key_column, 'user_dimension' AS dimension, user_id IS NULL AS n, user_id IN (SELECT id FROM site_users) AS hit FROM sales
+  UNION ALL SELECT 'sales_fact', 'product_id', 'product_dimension', product_id IS NULL, product_id IN (SELECT id FROM products) FROM sales
+  UNION ALL SELECT 'sales_fact', 'distribution_center_id', 'distribution_center_dimension', centre IS NULL, centre IN (SELECT id FROM distribution_centers) FROM sales
+  UNION ALL SELECT 'sales_fact', 'date_key', 'date_dimension', day IS NULL, day BETWEEN lo AND hi FROM sales, days
+  UNION ALL SELECT 'inventory_fact', 'product_id', 'product_dimension', product_id IS NULL, product_id IN (SELECT id FROM products) FROM inventory_items
+  UNION ALL SELECT 'inventory_fact', 'distribution_center_id', 'distribution_center_dimension', product_distribution_center_id IS NULL,
+                   product_distribution_center_id IN (SELECT id FROM distribution_centers) FROM inventory_items
+  UNION ALL SELECT 'inventory_fact', 'stocked_date_key', 'date_dimension', created_at IS NULL, created_at BETWEEN lo AND hi FROM inventory_items, days
+  UNION ALL SELECT 'inventory_fact', 'sold_date_key', 'date_dimension', sold_at IS NULL, CAST(sold_at AS DATE) BETWEEN CAST(lo AS DATE) AND CAST(hi AS DATE) FROM inventory_items, days
+  UNION ALL SELECT 'event_fact', 'user_id', 'user_dimension', user_id IS NULL, user_id IN (SELECT id FROM site_users) FROM visits
+  UNION ALL SELECT 'event_fact', 'date_key', 'date_dimension', day IS NULL, day BETWEEN lo AND hi FROM visits, days)
+SELECT fact, key_column, dimension, count(*) AS fact_rows, count(*) FILTER (WHERE n) AS null_keys, count(*) FILTER (WHERE NOT n AND NOT hit) AS unmatched_keys
+FROM keys GROUP BY ALL
+"""
+
 ENRICH_ORDER_ITEMS_SQL = """
 SELECT i.id AS item_id, i.order_id, i.user_id, i.product_id, i.inventory_item_id, i.sale_price, i.created_at, i.returned_at,
        o.status AS order_status, o.created_at AS order_created_at, u.country AS user_country, u.age AS user_age,

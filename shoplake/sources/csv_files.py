@@ -20,20 +20,29 @@ from ..functions.text import over_limit
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def _field(name: str, sql_type: str) -> Column:
+    """One value as it stands in the file: quoted where it has to be, NULL as nothing and an empty text as two quotes."""
+    if sql_type.startswith("timestamp"):
+        return F.coalesce(F.date_format(name, TIMESTAMP_FORMAT), F.lit(""))
+    text = F.col(name).cast("string")
+    if sql_type != "string":
+        return F.coalesce(text, F.lit(""))
+    needed = (text == "") | text.rlike(r'[,"\r\n]|^\s|\s$')
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(needed, quoted).otherwise(text), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    (
-        df.write.mode(mode)
-        .option("header", "true")
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    """Write ``df`` as a folder of CSV files that begin with a header line; no rows make no header.
+
+    Lines are put together from column expressions and written as text, because
+    Spark's own CSV writer cannot quote values for their leading or trailing
+    spaces. A task writes one file, so its first row brings the header along.
+    """
+    line = F.concat_ws(",", *[_field(f"`{c}`", t) for c, t in df.dtypes])
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0  # the lower bits count a task's rows
+    header = F.when(first, F.lit(",".join(df.columns) + "\n")).otherwise("")
+    df.select(F.concat(header, line)).write.mode(mode).option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
@@ -84,19 +93,27 @@ def strict_value(name: str, sql_type: str) -> tuple[Column, Column]:
     return value.alias(name), c.isNotNull() & value.isNull()
 
 
-def load_csv_table(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """A CSV folder loaded strictly as one of the shop's tables; raises on any bad field or row."""
+def typed_lines(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+    """The lines of a CSV folder as rows of one of the shop's tables, plus ``_unreadable``.
+
+    That flag marks lines with another number of fields than the table has, and lines with a
+    field that does not convert; such fields are NULL.
+    """
     specs = [(c.split()[0], c.split()[1]) for c in model.SCHEMAS[table].split(", ")]
     raw = read_csv_text(spark, path, [n for n, _ in specs], multiline)
     pairs = [strict_value(n, t) for n, t in specs]
-    bad_any = F.col("_malformed").isNotNull()
+    bad = F.col("_malformed").isNotNull()
     for _, failed in pairs:
-        bad_any = bad_any | failed
-    checked = raw.select(*[v for v, _ in pairs], bad_any.alias("_bad"))
-    bad = checked.filter("_bad").limit(1).count()
-    if bad:
+        bad = bad | failed
+    return raw.select(*[v for v, _ in pairs], bad.alias("_unreadable"))
+
+
+def load_csv_table(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+    """A CSV folder loaded strictly as one of the shop's tables; raises on any bad field or row."""
+    lines = typed_lines(spark, path, table, multiline)
+    if lines.filter("_unreadable").limit(1).count():
         raise ValueError(f"{path}: rows that do not convert to {table}")
-    return checked.drop("_bad")
+    return lines.drop("_unreadable")
 
 
 # Reference SQL (DuckDB): the exported and re-read orders equal the table.

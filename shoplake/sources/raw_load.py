@@ -38,10 +38,10 @@ def bootstrap_raw_load(spark: SparkSession, tables: dict[str, DataFrame], raw_di
 
     Every table is checked before any is written. When all are clean they are
     written to a folder beside ``raw_dir``, which then takes its place in one
-    move: readers see all seven tables or none. An existing raw layer is an error.
+    move: readers see all seven tables or none. A raw layer that holds anything is an error.
     """
-    if storage.exists(spark, raw_dir):
-        raise RawLayerNotEmpty(f"raw layer {raw_dir} already exists")
+    if storage.names(spark, raw_dir):
+        raise RawLayerNotEmpty(f"raw layer {raw_dir} is not empty")
     rows = raw_load_report(tables).collect()
     loaded = all(r["bad_rows"] == 0 for r in rows)
     if loaded:

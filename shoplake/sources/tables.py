@@ -1,9 +1,8 @@
-"""Layers of typed tables: creation, strict CSV group loads and checked appends.
+"""Layers of the shop's typed tables: creation, loads of table groups from CSV, and checked appends.
 
-A layer is a catalog database whose tables are Parquet folders under one
-root. Appends bind columns by name (omitted columns become NULL), check the
-batch's keys and references first, and add a new set of files; a batch with
-any violation writes nothing.
+Batches bind to a table's columns by name, omitted ones being NULL. Everything
+that one call adds appears together, and only if every row passes the checks of
+keys, references and text lengths.
 """
 
 from __future__ import annotations
@@ -12,23 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import model
-from ..operators.constraints import parent_keys
+from ..operators.constraints import row_faults, union_all
 from . import csv_files, storage
+from .table_set import TableSet
+
+PROGRESS = "load_progress"
+PROGRESS_SCHEMA = (
+    "pipeline_name string, last_user_offset bigint, last_batch_number bigint, last_batch_user_min_created_at timestamp_ntz, "
+    "last_batch_user_max_created_at timestamp_ntz, last_run_at timestamp_ntz"
+)
+FAULTS = ["repeated_keys", "missing_parents", "long_values", "unreadable"]
 
 
 class ConstraintViolation(ValueError):
-    """A batch breaks a key or reference rule; nothing was written."""
+    """A batch breaks a key, reference or length rule; nothing was written."""
 
 
-def create_layer(spark: SparkSession, layer: str, root: str) -> DataFrame:
-    """Create database ``layer`` and the seven tables under ``root`` if absent; list them."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    for table in model.LOAD_ORDER:
-        cols = ", ".join(f"`{c.split()[0]}` {c.split()[1]}" for c in model.SCHEMAS[table].split(", "))
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{layer}`.`{table}` ({cols}) USING parquet LOCATION '{root.rstrip('/')}/{table}'"
-        )
-    return spark.sql(f"SHOW TABLES IN `{layer}`").select(F.col("namespace").alias("layer"), F.col("tableName").alias("table_name"))
+def create_layer(spark: SparkSession, root: str) -> TableSet:
+    """The layer under ``root``, with the seven tables and the load progress created where absent."""
+    layer = TableSet(spark, root)
+    absent = [t for t in [*model.LOAD_ORDER, PROGRESS] if t not in layer.tables()]
+    if absent:
+        change = layer.prepare()
+        for table in absent:
+            change.write(table, spark.createDataFrame([], PROGRESS_SCHEMA if table == PROGRESS else model.schema(table)))
+        change.publish()
+    return layer
 
 
 def table_group(group: str | list[str]) -> list[str]:
@@ -44,25 +52,6 @@ def table_group(group: str | list[str]) -> list[str]:
     return groups[group]
 
 
-def load_table_group(spark: SparkSession, csv_dir: str, layer_root: str, group: str | list[str] = "all") -> DataFrame:
-    """Load ``<table>.csv`` files strictly (columns by position) into ``layer_root/<table>``, parents first.
-
-    Returns (table_name, row_count). A missing file raises FileNotFoundError
-    before anything is written; a bad field fails that table's load.
-    """
-    tables = table_group(group)
-    missing = [t for t in tables if not storage.exists(spark, f"{csv_dir.rstrip('/')}/{t}.csv")]
-    if missing:
-        raise FileNotFoundError("missing CSV inputs: " + ", ".join(missing))
-    counts = []
-    for t in tables:
-        df = csv_files.load_csv_table(spark, f"{csv_dir.rstrip('/')}/{t}.csv", t)
-        path = f"{layer_root.rstrip('/')}/{t}"
-        df.write.mode("append").parquet(path)
-        counts.append((t, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
 def conform(batch: DataFrame, table: str) -> DataFrame:
     """The batch with exactly the table's columns, by name, cast to their types; omitted columns NULL."""
     given = set(batch.columns)
@@ -73,54 +62,84 @@ def conform(batch: DataFrame, table: str) -> DataFrame:
     return batch.select(*[(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
 
 
-def append_violations(batch: DataFrame, table: str, target: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """(rule, key_value) rows for every key or reference the batch would break."""
-    key = model.KEYS[table]
-    counts = batch.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("n"))
-    bad_keys = counts.filter(F.col("key_value").isNull() | (F.col("n") > 1)).select(F.lit("primary_key").alias("rule"), "key_value")
-    existing = target.select(F.col(key).alias("_k"))
-    clash = batch.join(existing, batch[key] == existing["_k"], "left_semi").select(F.lit("primary_key").alias("rule"), F.col(key).alias("key_value"))
-    out = bad_keys.unionByName(clash)
-    for ref in model.REFERENCES:
-        if ref.child_table != table or ref.parent_table not in parents:
-            continue
-        keys = parent_keys(parents[ref.parent_table], ref.parent_column)
-        present = batch.filter(F.col(ref.child_column).isNotNull())
-        missing = present.join(keys, present[ref.child_column] == keys["_parent_key"], "left_anti")
-        out = out.unionByName(missing.select(F.lit(ref.name).alias("rule"), F.col(key).alias("key_value")))
-    return out
-
-
-def append_rows(spark: SparkSession, batch: DataFrame, table: str, path: str, parents: dict[str, DataFrame] | None = None) -> int:
-    """Append a batch to the table stored at ``path``; returns rows appended (0 for an empty batch).
-
-    Keys must be non-NULL and new (within the batch and against the table);
-    each non-NULL reference must have a row in ``parents`` (name -> DataFrame).
+def add_if_clean(layer: TableSet, batches: dict[str, DataFrame]) -> DataFrame:
+    """Add rows to several tables of a layer if none of them has a fault; returns what was found.
+
+    One row per table: table_name, rows_read, rows with each of ``FAULTS``, bad_rows with
+    any, and added, the same in all rows. Parents may come from the layer or from the
+    batches, whatever their own faults. A boolean column ``_unreadable`` marks
+    rows that could not be read in full. The rows are written once, checked as written,
+    and published or deleted.
+    """
+    change = layer.prepare()
+    written = {t: change.write(t, df) for t, df in batches.items()}
+    held = {t: layer.read(t) for t in model.LOAD_ORDER}
+    parents = {t: held[t].unionByName(written[t].select(held[t].columns)) if t in written else held[t] for t in held}
+    parts = []
+    for table, rows in written.items():
+        marked = row_faults(table, rows, parents, held[table])
+        marked = marked.withColumn("unreadable", F.col("_unreadable") if "_unreadable" in rows.columns else F.lit(False))
+        some = F.col(FAULTS[0])
+        for fault in FAULTS[1:]:
+            some = some | F.col(fault)
+        parts.append(marked.agg(F.lit(table).alias("table_name"), F.count("*").alias("rows_read"), *[F.count_if(f).alias(f) for f in FAULTS], F.count_if(some).alias("bad_rows")))
+    found = union_all(parts).collect()
+    clean = not any(r["bad_rows"] for r in found)
+    if clean:
+        change.schemas = {t: model.schema(t) for t in change.schemas}
+        change.publish()
+    else:
+        change.discard()
+    counts = ", ".join(f"{c} bigint" for c in ["rows_read", *FAULTS, "bad_rows"])
+    return layer.spark.createDataFrame([(*r, clean) for r in found], f"table_name string, {counts}, added boolean")
+
+
+def load_table_group(layer: TableSet, csv_dir: str, group: str | list[str] = "all") -> DataFrame:
+    """Load ``<table>.csv`` files into a layer, all tables of the group or none.
+
+    Columns bind by position. A line is bad when it has another number of fields
+    than the table, a field does not convert, or the row breaks a key, reference
+    or length rule. Returns (table_name, rows_read, bad_rows, loaded). An unknown
+    table or a missing file fails before anything is read.
     """
-    rows = conform(batch, table)
-    target = spark.read.parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], model.schema(table))
-    bad = append_violations(rows, table, target, parents or {}).limit(5).collect()
-    if bad:
-        raise ConstraintViolation(f"{table}: " + ", ".join(f"{r['rule']} {r['key_value']}" for r in bad))
-    written = rows.count()
-    if written:
-        rows.write.mode("append").parquet(path)
-    return written
+    tables = table_group(group)
+    paths = {t: f"{csv_dir.rstrip('/')}/{t}.csv" for t in tables}
+    missing = [t for t, path in paths.items() if not storage.exists(layer.spark, path)]
+    if missing:
+        raise FileNotFoundError("missing CSV inputs: " + ", ".join(missing))
+    found = add_if_clean(layer, {t: csv_files.typed_lines(layer.spark, path, t) for t, path in paths.items()})
+    return found.select("table_name", "rows_read", "bad_rows", F.col("added").alias("loaded"))
+
+
+def append_user_page(layer: TableSet, users: DataFrame, orders: DataFrame, items: DataFrame, events: DataFrame) -> DataFrame:
+    """Append a page of users with their orders, lines and events, all four or none.
+
+    Returns one row per table with rows_read, the rows with each kind of fault, and appended.
+    """
+    page = {"site_users": users, "customer_orders": orders, "order_items": items, "web_events": events}
+    found = add_if_clean(layer, {t: conform(df, t) for t, df in page.items()})
+    return found.select("table_name", "rows_read", "repeated_keys", "missing_parents", "long_values", F.col("added").alias("appended"))
+
+
+def append_rows(layer: TableSet, table: str, batch: DataFrame) -> int:
+    """Append a batch to one table; returns its number of rows, or raises :class:`ConstraintViolation`."""
+    found = add_if_clean(layer, {table: conform(batch, table)}).first()
+    if not found["added"]:
+        raise ConstraintViolation(f"{table}: " + ", ".join(f"{found[f]} rows with {f}" for f in FAULTS if found[f]))
+    return found["rows_read"]
 
 
-def append_users(spark: SparkSession, batch: DataFrame, path: str) -> int:
-    return append_rows(spark, batch, "site_users", path)
+def append_users(layer: TableSet, batch: DataFrame) -> int:
+    return append_rows(layer, "site_users", batch)
 
 
-def append_orders(spark: SparkSession, batch: DataFrame, path: str, users: DataFrame) -> int:
-    return append_rows(spark, batch, "customer_orders", path, {"site_users": users})
+def append_orders(layer: TableSet, batch: DataFrame) -> int:
+    return append_rows(layer, "customer_orders", batch)
 
 
-def append_order_items(spark: SparkSession, batch: DataFrame, path: str, orders: DataFrame, users: DataFrame,
-                       products: DataFrame, inventory: DataFrame) -> int:
-    parents = {"customer_orders": orders, "site_users": users, "products": products, "inventory_items": inventory}
-    return append_rows(spark, batch, "order_items", path, parents)
+def append_order_items(layer: TableSet, batch: DataFrame) -> int:
+    return append_rows(layer, "order_items", batch)
 
 
-def append_events(spark: SparkSession, batch: DataFrame, path: str, users: DataFrame) -> int:
-    return append_rows(spark, batch, "web_events", path, {"site_users": users})
+def append_events(layer: TableSet, batch: DataFrame) -> int:
+    return append_rows(layer, "web_events", batch)

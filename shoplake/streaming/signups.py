@@ -47,7 +47,8 @@ def added_users(spark: SparkSession, out_dir: str, before_batch: int | None = No
     path = f"{out_dir}/added_users"
     if not storage.exists(spark, path):
         return spark.createDataFrame([], model.schema("site_users"))
-    df = spark.read.parquet(path)
+    # a batch that adds nobody leaves no file to take the schema from
+    df = spark.read.schema(f"{model.SCHEMAS['site_users']}, batch_id int").parquet(path)
     if before_batch is not None:
         df = df.filter(F.col("batch_id") < before_batch)
     return df.select(*USER_COLUMNS)

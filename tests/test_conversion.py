@@ -82,3 +82,9 @@ def test_stage_keeps_latest_line_per_id(spark):
     staged, rejects = staging.stage_users(spark.createDataFrame(rows, model.SIGNUP_SCHEMA))
     assert {(r["id"], r["email"]) for r in staged.collect()} == {(7, "new@x.com"), (8, "b@x.com")}
     assert [(r["line_number"], r["failed_columns"]) for r in rejects.collect()] == [(4, ["age"])]
+
+
+def test_a_space_before_the_date_passes_in_lenient_mode_only(spark):
+    df = spark.createDataFrame([(" 2024-01-02",), ("2024-01-02 ",)], "created_at string")
+    strict, lenient = (df.select(convert.convert_column("created_at", mode)[1]).collect() for mode in (False, True))
+    assert [r[0] for r in strict] == [True, False] and [r[0] for r in lenient] == [False, False]

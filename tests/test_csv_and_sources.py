@@ -23,6 +23,14 @@ def test_export_round_trip_keeps_every_value(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_only_fields_that_need_it_are_quoted(spark, scratch):
+    rows = [(1, " padded"), (2, "tab\t"), (3, "plain words"), (4, ""), (5, None), (6, 'a"b'), (7, "x,y")]
+    csv_files.write_csv(spark.createDataFrame(rows, "id int, name string").coalesce(1), os.path.join(scratch, "names"))
+    (part,) = [f for f in os.listdir(os.path.join(scratch, "names")) if f.startswith("part")]
+    with open(os.path.join(scratch, "names", part)) as f:
+        assert f.read().splitlines() == ["id,name", '1," padded"', '2,"tab\t"', "3,plain words", '4,""', "5,", '6,"a""b"', '7,"x,y"']
+
+
 def test_export_round_trip_on_real_orders(spark, sf001, scratch):
     orders = spark.read.parquet(f"{sf001}/customer_orders.parquet")
     path = os.path.join(scratch, "orders")
@@ -75,13 +83,15 @@ def test_raw_load_writes_nothing_when_a_table_is_dirty(spark, sf001, scratch):
 
 def test_raw_load_writes_all_clean_tables_and_refuses_a_second_run(spark, sf001, scratch):
     from shoplake.operators.constraints import bad_row_flags
+    from shoplake.session import checkpointed
 
     t = Tables(spark, sf001)
     tables = {n: t[n] for n in model.LOAD_ORDER}
     # keep only rows that pass, repeatedly, until every table is clean
     for _ in range(4):
-        tables = {n: bad_row_flags(n, tables).filter("NOT _bad").drop("_bad").cache() for n in model.LOAD_ORDER}
+        tables = {n: checkpointed(bad_row_flags(n, tables).filter("NOT _bad").drop("_bad")) for n in model.LOAD_ORDER}
     target = os.path.join(scratch, "raw")
+    os.mkdir(target)  # an empty folder is an empty layer
     report = raw_load.bootstrap_raw_load(spark, tables, target).collect()
     assert all(r["loaded"] and r["bad_rows"] == 0 for r in report)
     for n in model.LOAD_ORDER:

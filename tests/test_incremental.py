@@ -29,6 +29,9 @@ def test_final_tables_do_not_depend_on_page_size(spark, raw, scratch):
     a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     pa = incremental.run_to_end(spark, raw, a, "p", 400).first()
     pb = incremental.run_to_end(spark, raw, b, "p", 5000).first()
+    c = os.path.join(scratch, "c")
+    assert incremental.run_to_end(spark, raw, c, "p", 400, pages_at_once=1).first() == pa  # page by page, and all pages as one
+    assert final_tables(spark, c) == final_tables(spark, a)
     assert pa["last_user_offset"] == pb["last_user_offset"] == raw["site_users"].count()
     assert pa["last_batch_number"] == 3 and pb["last_batch_number"] == 1
     assert final_tables(spark, a) == final_tables(spark, b)
@@ -68,6 +71,14 @@ def test_retrying_a_page_changes_nothing_and_resume_continues(spark, raw, scratc
     assert final_tables(spark, crashed) == final_tables(spark, clean)
 
 
+def test_raw_tables_are_read_as_often_for_many_pages_as_for_one(spark, raw, scratch, monkeypatch):
+    moved = []
+    apply = incremental.apply_page
+    monkeypatch.setattr(incremental, "apply_page", lambda layer, raw, users, *args, **more: (moved.append(users.count()), apply(layer, raw, users, *args, **more)))
+    assert incremental.run_to_end(spark, raw, scratch, "p", 100).first()["last_batch_number"] == 10
+    assert moved == [raw["site_users"].count()]
+
+
 def test_progress_steps(spark, scratch):
     p = incremental.LoadProgress(spark, scratch)
     assert p.get("x") == {"last_user_offset": 0, "last_batch_number": 0, "last_batch_user_min_created_at": None,

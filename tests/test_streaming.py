@@ -100,3 +100,14 @@ def test_signup_stream_equals_first_valid_line_per_new_id(spark, sf001, scratch)
     first = first[~first["id"].isin(known)].drop(columns=["file_name", "line_number"]).sort_values("id").reset_index(drop=True)
     assert list(got["id"]) == list(first["id"])
     assert got.astype(str).equals(first[got.columns].astype(str))
+
+
+def test_a_batch_that_adds_nobody_does_not_stop_the_next(spark, scratch):
+    # made-up accounts
+    def line(number, user):
+        return ("users_20240101_0000_001.csv", number, str(user), *["x"] * 3, "30", *["x"] * 6, "1.0", "2.0", "Email", "2024-01-01")
+
+    known = spark.createDataFrame([(1,)], "id bigint")
+    for batch, user in enumerate([1, 1, 2]):
+        signups.apply_signup_batch(spark.createDataFrame([line(2, user)], model.SIGNUP_SCHEMA), batch, known, scratch)
+    assert [r.id for r in signups.added_users(spark, scratch).collect()] == [2]
