@@ -10,15 +10,14 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shoplake.llm.hashing import letters, word_hashes
 from shoplake.llm.tables import map_pandas, stored
 
-DEPTH = 5
-MOST_NODES = 600_000
-REMEMBERED_GRAMS = 1 << 21
+DEPTH = 6
+MOST_COMMON_GRAMS = 1_000_000
 MOST_COMMON_WORDS = 200_000
+GATHERED = 500_000
 PART = 1 << 21
 WHITE = b" \t\n\r\x0b\x0c"
 GRAM, WORD = 0, 1
@@ -71,48 +70,55 @@ def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams_and_words(docs: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each byte gram and each word (by hash) occurs in all of ``docs``."""
+    """(kind, key, n, seen): how often each byte gram and each word (by hash) occurs in all of ``docs`` (text, held_out).
+
+    ``n`` counts texts that are not held out, ``seen`` all.
+    """
     table = letters(WHITE)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = {GRAM: ([], []), WORD: ([], [])}
+        found = {(kind, held): ([], []) for kind in (GRAM, WORD) for held in (False, True)}
+
+        def rows(place: tuple, key: np.ndarray, count: np.ndarray) -> pd.DataFrame:
+            return pd.DataFrame({"kind": place[0], "key": key, "n": 0 if place[1] else count, "seen": count})
+
         for batch in batches:
-            for _, texts in _parts(batch["text"].tolist()):
-                for kind, values in ((GRAM, byte_grams(texts)[0]), (WORD, word_hashes(texts, table=table, kind=np.uint64)[0].view(np.int64))):
-                    key, count = _counted(values)
-                    found[kind][0].append(key)
-                    found[kind][1].append(count)
-                    if sum(map(len, found[kind][0])) > 2_000_000:
-                        key, count = _merged(*found[kind])
-                        found[kind] = ([key], [count])
-                        if len(key) > 1_000_000:
-                            yield pd.DataFrame({"kind": kind, "key": key, "n": count})
-                            found[kind] = ([], [])
-        for kind, (keys, counts) in found.items():
+            for held, own in batch.groupby("held_out"):
+                for _, texts in _parts(own["text"].tolist()):
+                    for kind, values in ((GRAM, byte_grams(texts)[0]), (WORD, word_hashes(texts, table=table, kind=np.uint64)[0].view(np.int64))):
+                        place = kind, bool(held)
+                        key, count = _counted(values)
+                        found[place][0].append(key)
+                        found[place][1].append(count)
+                        if sum(map(len, found[place][0])) > 2_000_000:
+                            key, count = _merged(*found[place])
+                            found[place] = ([key], [count])
+                            if len(key) > 1_000_000:
+                                yield rows(place, key, count)
+                                found[place] = ([], [])
+        for place, (keys, counts) in found.items():
             if keys:
-                key, count = _merged(keys, counts)
-                yield pd.DataFrame({"kind": kind, "key": key, "n": count})
+                yield rows(place, *_merged(keys, counts))
 
-    counted = map_pandas(docs.select("text"), run, "kind int, key long, n long")
-    return stored(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
+    counted = map_pandas(docs.select("text", "held_out"), run, "kind int, key long, n long, seen long")
+    return stored(counted.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "corpus-counts")
 
 
 def _log_gamma(x: Column) -> Column:
     """ln of the gamma function for x >= 0.5: Stirling's series three steps up, then back down."""
     up = x + 3
-    series = (up - 0.5) * F.log(up) - up + F.lit(0.5 * log(2 * pi)) + 1 / (12 * up) - 1 / (360 * up * up * up)
+    series = (up - 0.5) * F.log(up) - up + F.lit(0.5 * log(2 * pi)) + 1 / (12 * up) - 1 / (360 * F.pow(up, 3)) + 1 / (1260 * F.pow(up, 5))
     return series - F.log(x * (x + 1) * (x + 2))
 
 
 def tree_nodes(grams: DataFrame) -> DataFrame:
-    """(node, stop, one, visits) of the weighted context tree over ``grams`` (key, n).
+    """(node, stop, one) of the weighted context tree over ``grams`` (key, n), every node of it.
 
     A byte is eight binary decisions, so a node is a context of 0 to ``DEPTH``
     bytes with the bits decided so far. Its Krichevsky-Trofimov estimate of the
     bits seen there is weighed against the product of its longer contexts, half
     and half; ``stop`` is the weight that the data leave on the node itself, and
-    ``one`` the estimate that the next bit is 1. Where a shorter context has only
-    seen one value of a bit, its longer ones say the same and are left out.
+    ``one`` the estimate that the next bit is 1.
     """
     bits = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")
     seen = grams.select(F.shiftrightunsigned("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n", bits)
@@ -129,10 +135,7 @@ def tree_nodes(grams: DataFrame) -> DataFrame:
         level = stored(level.withColumn("weighted", F.coalesce(both, "own")), "context-tree")
         stop = F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("own") - log(2) - F.col("weighted")))
         node = F.lit(depth << 56).bitwiseOR(F.shiftleft("context", 8)).bitwiseOR(F.col("prefix"))
-        shorter = Window.partitionBy(F.col("context").bitwiseAND(F.lit((1 << 8 * max(depth - 1, 0)) - 1)), "prefix")
-        sure = (F.sum("ones").over(shorter) == 0) | (F.sum("ones").over(shorter) == F.sum("n").over(shorter))
-        useful = level.withColumn("sure", sure).where(~F.col("sure")) if depth else level
-        found = useful.select(node.alias("node"), stop.alias("stop"), ((F.col("ones") + 0.5) / (F.col("n") + 1.0)).alias("one"), F.col("n").alias("visits"))
+        found = level.select(node.alias("node"), stop.alias("stop"), ((F.col("ones") + 0.5) / (F.col("n") + 1.0)).alias("one"))
         nodes = found if nodes is None else nodes.union(found)
         level = level.select("context", "prefix", "ones", "n", F.col("weighted").alias("longer"))
     return nodes
@@ -166,100 +169,138 @@ class Lookup:
         return self.keys[slots] == keys, self.values[slots]
 
 
-def gram_scores(grams: np.ndarray, tree: Lookup) -> np.ndarray:
-    """log10 of each gram's last byte given the bytes before it.
+def path_scores(grams: np.ndarray, nodes: np.ndarray, stop: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """log10 of each gram's last byte given the bytes before it; ``nodes`` are sorted and hold every context of theirs.
 
     For every bit the estimates along the path of ever longer contexts are
-    mixed by the weights at which the path stops; the last known context takes
-    all that is left.
+    mixed by the weights at which the path stops; the longest context that the
+    corpus holds takes all that is left.
     """
     context, byte, score = grams >> 8, grams & 255, np.zeros(len(grams))
+    if not len(nodes):
+        return score + 8 * log10(0.5)
     for bit in range(8):
         prefix = (byte + 256) >> (8 - bit)
         mixed, left, latest = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), 0.5)
-        path = np.ones(len(grams), dtype=bool)
+        path = np.arange(len(grams))
         for depth in range(DEPTH + 1):
-            known, values = tree.find(depth << 56 | (context & ((1 << 8 * depth) - 1)) << 8 | prefix)
-            path &= known
-            share = np.where(path, left * values[:, 0], 0)
-            mixed += share * values[:, 1]
-            left -= share
-            latest = np.where(path, values[:, 1], latest)
-        one = mixed + left * latest
-        score += np.log10(np.where((byte >> (7 - bit)) & 1, one, 1 - one))
+            wanted = depth << 56 | (context[path] & ((1 << 8 * depth) - 1)) << 8 | prefix[path]
+            at = np.searchsorted(nodes, wanted).clip(max=len(nodes) - 1)
+            known = nodes[at] == wanted
+            path, at = path[known], at[known]
+            share = left[path] * stop[at]
+            mixed[path] += share * one[at]
+            left[path] -= share
+            latest[path] = one[at]
+        ones = mixed + left * latest
+        score += np.log10(np.where((byte >> (7 - bit)) & 1, ones, 1 - ones))
     return score
 
 
-def remembered_scores(grams: np.ndarray, tree: Lookup, memory: Lookup) -> np.ndarray:
-    """``gram_scores`` of grams that mostly recur: only those not in ``memory`` are worked out, then kept there."""
-    known, values = memory.find(grams)
-    score, fresh = values[:, 0], grams[~known]
-    if len(fresh):
-        distinct, _ = _counted(fresh)
-        found = gram_scores(distinct, tree)
-        score[~known] = found[np.searchsorted(distinct, fresh)]
-        memory.put(distinct, found[:, None])
-    return score
+def gram_scores(grams: DataFrame, tree: DataFrame) -> DataFrame:
+    """``grams`` (key, seen) with their ``score`` under the whole ``tree``.
+
+    Contexts of two bytes and more are dealt by their latest two bytes, together
+    with the grams that end so; a task holds the nodes of one such ending at a time
+    and lets its grams stream by. The nodes of shorter contexts number at most 65,535
+    and go to every task.
+    """
+    ending = F.shiftright("node", 8).bitwiseAND(F.lit(0xFFFF))
+    short = tree.where(F.col("node") < (2 << 56)).toArrow().to_pandas()
+    nodes = tree.where(F.col("node") >= (2 << 56)).select(ending.alias("ending"), F.lit(False).alias("asks"), "node", "stop", "one", F.lit(0).cast("long").alias("seen"))
+    asked = grams.select(F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("ending"), F.lit(True).alias("asks"), F.col("key").alias("node"), F.lit(0.0).alias("stop"), F.lit(0.0).alias("one"), "seen")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: list[pd.DataFrame] = []
+
+        def scored() -> pd.DataFrame:
+            rows = pd.concat(parts)
+            own, asks = pd.concat([short, rows[~rows["asks"]]]).sort_values("node"), rows[rows["asks"]]
+            score = path_scores(asks["node"].to_numpy(), own["node"].to_numpy(), own["stop"].to_numpy(), own["one"].to_numpy())
+            parts[:] = [rows[~rows["asks"] & (rows["ending"] == rows["ending"].iloc[-1])]]  # more grams may end so
+            return pd.DataFrame({"key": asks["node"].to_numpy(), "seen": asks["seen"].to_numpy(), "score": score})
+
+        fresh = 0
+        for batch in batches:
+            parts.append(batch)
+            fresh += len(batch)
+            if fresh >= GATHERED:
+                yield scored()
+                fresh = 0
+        if fresh:
+            yield scored()
+
+    met = nodes.union(asked).repartition("ending").sortWithinPartitions("ending", "asks")
+    return stored(map_pandas(met, run, "key long, seen long, score double"), "gram-scores")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Per row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
+    """Per row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, n_bytes and bits_per_byte.
 
     The model learns from the rows that are not ``held_out``. ``score`` is the
-    log10 probability of the text as bytes; ``base_score`` that of its words and
-    one end under their smoothed frequencies in training, n_known of which
-    occur there. Counts cover the whole corpus. The tree keeps its
-    ``MOST_NODES`` most visited nodes, so it has the same size whatever the
-    corpus; contexts beyond it are predicted from shorter ones. The commonest
-    words are looked up in a table of fixed size and all others joined.
+    log10 probability of the text as bytes, under the whole tree that the corpus
+    makes, and ``bits_per_byte`` the code length that follows from it.
+    ``base_score`` is that of its words and one end under their smoothed
+    frequencies in training, n_known of which occur there.
+
+    Each distinct gram of bytes is scored once. The commonest grams and words are
+    then looked up in tables of fixed size, and all others joined.
 
     NULL texts count as empty, and rows with a NULL ``held_out`` as training.
     """
-    held_out = F.coalesce(held_out, F.lit(False))
-    counts = count_grams_and_words(docs.where(~held_out))
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
-    n_docs = docs.where(~held_out).count()
+    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    counts = count_grams_and_words(docs)
+    words = counts.where((F.col("kind") == WORD) & (F.col("n") > 0)).select("key", "n")
+    n_docs = docs.where(~F.col("held_out")).count()
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     train_tokens, distinct = total + n_docs, distinct + (n_docs > 0)  # with the end of each text
     unit = log10(train_tokens + distinct + 1)
 
-    nodes = most_frequent(stored(tree_nodes(counts.where(F.col("kind") == GRAM)), "context-tree"), "visits", MOST_NODES)
-    nodes = nodes.orderBy(F.desc("visits"), "node").select("node", F.col("stop").cast("float"), F.col("one").cast("float")).toArrow().to_pandas()
-    tree = Lookup(2 * MOST_NODES, 2).put(nodes["node"].to_numpy(), nodes[["stop", "one"]].to_numpy())
+    grams = counts.where(F.col("kind") == GRAM)
+    scores = gram_scores(grams.select("key", "seen"), stored(tree_nodes(grams.where("n > 0").select("key", "n")), "context-tree"))
+    often = most_frequent(scores, "seen", MOST_COMMON_GRAMS).orderBy(F.desc("seen"), "key").select("key", "score").toArrow().to_pandas()
+    table_of_grams = Lookup(2 * MOST_COMMON_GRAMS, 1, np.float64).put(often["key"].to_numpy(), often[["score"]].to_numpy())
+    del often
     common = most_frequent(words, "n", MOST_COMMON_WORDS).orderBy(F.desc("n"), "key").toArrow().to_pandas()
     vocabulary = Lookup(2 * MOST_COMMON_WORDS, 1, np.float64).put(common["key"].to_numpy(), common[["n"]].to_numpy())
-    del nodes, common
-    model = docs.sparkSession.sparkContext.broadcast((tree, vocabulary))
+    del common
+    model = docs.sparkSession.sparkContext.broadcast((table_of_grams, vocabulary))
     kind, table = docs.schema["doc_id"].dataType.simpleString(), letters(WHITE)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, vocabulary = model.value
-        memory = Lookup(REMEMBERED_GRAMS, 1, np.float64)
+        table_of_grams, vocabulary = model.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, texts in _parts(batch["text"].tolist()):
-                grams, owner = byte_grams(texts)
-                score = np.bincount(owner, weights=remembered_scores(grams, tree, memory), minlength=len(texts))
+                n = len(texts)
+                grams, writer = byte_grams(texts)
+                held, value = table_of_grams.find(grams)
                 hashes, owner = word_hashes(texts, table=table, kind=np.uint64)
-                known, n = vocabulary.find(hashes.view(np.int64))
-                rare = hashes.view(np.int64)[~known]
-                own = batch.iloc[first : first + len(texts)]
+                known, count = vocabulary.find(hashes.view(np.int64))
+                own = batch.iloc[first : first + n]
                 yield pd.DataFrame({
-                    "row": row + np.arange(len(texts)),
+                    "row": row + np.arange(n),
                     "doc_id": own["doc_id"].to_numpy(),
                     "held_out": own["held_out"].to_numpy(),
-                    "n_tokens": np.bincount(owner, minlength=len(texts)) + 1,
-                    "n_known": np.bincount(owner[known], minlength=len(texts)) + (n_docs > 0),
-                    "common": np.bincount(owner[known], weights=np.log10(n[known, 0] + 1), minlength=len(texts)) + log10(n_docs + 1),
-                    "score": score,
-                    "rare": np.split(rare, np.searchsorted(owner[~known], np.arange(1, len(texts)))),
+                    "n_tokens": np.bincount(owner, minlength=n) + 1,
+                    "n_bytes": np.bincount(writer, minlength=n),
+                    "n_known": np.bincount(owner[known], minlength=n) + (n_docs > 0),
+                    "common": np.bincount(owner[known], weights=np.log10(count[known, 0] + 1), minlength=n) + log10(n_docs + 1),
+                    "score": np.bincount(writer[held], weights=value[held, 0], minlength=n),
+                    "rare_words": np.split(hashes.view(np.int64)[~known], np.searchsorted(owner[~known], np.arange(1, n))),
+                    "rare_grams": np.split(grams[~held], np.searchsorted(writer[~held], np.arange(1, n))),
                 })
-                row += len(texts)
+                row += n
 
-    schema = f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, common double, score double, rare array<long>"
-    scored = stored(map_pandas(docs.select("doc_id", "text", held_out.alias("held_out")), run, schema), "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("rest"))
-    joined = scored.drop("rare").join(rare, "row", "left")
+    schema = f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_bytes long, n_known long, common double, score double, rare_words array<long>, rare_grams array<long>"
+    scored = stored(map_pandas(docs, run, schema), "text-scores")
+    rare = scored.select("row", F.explode("rare_words").alias("key")).join(words, "key").groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("rest"))
+    others = scored.select("row", F.explode("rare_grams").alias("key")).join(scores.select("key", F.col("score").alias("one")), "key").groupBy("row").agg(F.sum("one").alias("others"))
+    joined = scored.drop("rare_words", "rare_grams").join(rare, "row", "left").join(others, "row", "left")
     base = F.col("common") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * unit
     known = F.col("n_known") + F.coalesce("more", F.lit(0))
-    return joined.select("doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    score = F.col("score") + F.coalesce("others", F.lit(0.0))
+    return joined.select(
+        "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+        score.alias("score"), "n_bytes", (-score / log10(2) / F.col("n_bytes")).alias("bits_per_byte"),
+    )

@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -112,9 +113,50 @@ def test_language_model_scores(docs, no_docs, corpus):
     assert context_tree.score_texts(no_docs, held).count() == 0
 
 
-def test_next_byte_probabilities_sum_to_one(spark, docs):
-    nodes = context_tree.tree_nodes(context_tree.count_grams_and_words(docs.where("doc_id < 5")).where("kind = 0").select("key", "n")).toPandas()
-    tree = context_tree.Lookup(1 << 20, 2).put(nodes["node"].to_numpy(), nodes[["stop", "one"]].to_numpy())
-    for context in (b"abcde", b"\0\0\0\0\0", b"an \xc3\xa9"):
-        grams = (int.from_bytes(context[-5:], "big") << 8) + np.arange(256)
-        assert math.isclose((10 ** context_tree.gram_scores(grams, tree)).sum(), 1, rel_tol=1e-5)
+def plain_context_tree(train, texts, depth):
+    """log10 probabilities by context-tree weighting, one dictionary entry for each context and decided bits."""
+    def steps(text):
+        data = bytes(depth) + b" ".join((text or "").encode().lower().split()) + b"\n"
+        for i in range(depth, len(data)):
+            for bit in range(8):
+                prefix = (data[i] + 256) >> (8 - bit)
+                yield [(data[i - d : i], prefix) for d in range(depth + 1)], data[i] >> (7 - bit) & 1
+
+    seen = defaultdict(lambda: [0, 0])
+    longer = defaultdict(set)
+    for text in train:
+        for path, bit in steps(text):
+            for node in path:
+                seen[node][bit] += 1
+            for short, long in zip(path, path[1:], strict=False):
+                longer[short].add(long)
+    own = {k: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for k, (a, b) in seen.items()}
+    weighted = {}
+    for node in sorted(seen, key=lambda k: -len(k[0])):
+        rest = sum(weighted[c] for c in longer[node])
+        weighted[node] = own[node] if len(node[0]) == depth else np.logaddexp(own[node], rest) - math.log(2)
+    for text in texts:
+        total = 0
+        for path, bit in steps(text):
+            mixed, left, one = 0, 1, 0.5
+            for node in path:
+                if node not in seen:
+                    break
+                one = (seen[node][1] + 0.5) / (sum(seen[node]) + 1)
+                stop = 1 if len(node[0]) == depth else math.exp(own[node] - math.log(2) - weighted[node])
+                mixed, left = mixed + left * stop * one, left * (1 - stop)
+            one = mixed + left * one
+            total += math.log10(one if bit else 1 - one)
+        yield total
+
+
+@pytest.mark.parametrize("table", [1_000_000, 500])
+def test_scores_are_those_of_the_whole_context_tree(spark, corpus, monkeypatch, table):
+    monkeypatch.setattr(context_tree, "MOST_COMMON_GRAMS", table)
+    monkeypatch.setattr(context_tree, "GATHERED", 3000)
+    rows = [r for r in corpus if r[0] is not None and r[0] not in (43, 50)]
+    got = {r.doc_id: r for r in context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lines string"), F.col("doc_id") % 5 == 2).collect()}
+    want = plain_context_tree([t for i, t, _ in rows if i % 5 != 2], [t for _, t, _ in rows], context_tree.DEPTH)
+    for (doc_id, _, _), score in zip(rows, want, strict=True):
+        assert got[doc_id].score == pytest.approx(score, rel=1e-6), doc_id
+        assert got[doc_id].bits_per_byte == pytest.approx(-score * math.log2(10) / got[doc_id].n_bytes, rel=1e-6)
