@@ -9,6 +9,8 @@ from math import comb, factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.tables import stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -74,7 +76,7 @@ def failure_counts(docs: DataFrame, labels: DataFrame, part: str = "source") ->
     rows = docs.select("doc_id", F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("same"), sum(bits[1:], bits[0]).alias("fails"))
     rows = rows.join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
     kind = ["part", "fails", "good", "toxic"]
-    rows = rows.groupBy("same", "doc_id", *kind).agg(F.count("*").alias("n"))
+    rows = stored(rows.groupBy("same", "doc_id", *kind).agg(F.count("*").alias("n")), "filter-audit")  # read three times below
 
     by_id = rows.where("doc_id IS NOT NULL").groupBy("same", "doc_id").agg(F.collect_list(F.struct(*kind, "n")).alias("held"))
     first = by_id.groupBy("same").agg(F.min_by("held", "doc_id").alias("held")).select(F.inline("held"))

@@ -16,7 +16,7 @@ from shoplake.llm.tables import map_pandas, stored
 STEP = 4
 REACH = 1 << STEP
 TEXTS = 500
-GROUP_ROWS = 10_000
+DOCUMENT = ["doc_id", "text_hash"]
 _WORDS = letters(b" \t\n\r\x0b\x0c")
 
 
@@ -24,20 +24,24 @@ def _words(texts) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(texts, table=_WORDS, kind=np.uint64)
 
 
-def suffixes(texts, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(texts, positions, heads, tails) of the retained suffixes.
+def run_hashes(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each position in ``at`` on."""
+    up, down = powers(len(words) + 1, np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
+    return (total[at + length] - total[at]) * down[at]
+
+
+def suffixes(texts, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(texts, positions, heads) of the retained suffixes; ``heads`` hash a suffix's first ``block`` words, which it must have.
 
     A word pair whose hash is the lowest in some run of ``REACH`` pairs starts a
     suffix, so equal passages retain the same ones and none of ``REACH`` + 1
-    words goes without. ``heads`` hash a suffix's first ``block`` words, which
-    it must have, ``tails`` as many after them. Of equal heads in a text the
-    first is returned.
+    words goes without.
     """
     words, owner = _words(texts)
     n = len(words)
     if n < max(block, 2):
-        return (np.empty(0, np.int64),) * 4
-    up, down = powers(n + 1, np.uint64)
+        return (np.empty(0, np.int64),) * 3
     pair = words[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + words[1:]
     pair ^= pair >> np.uint64(29)
     low = pair
@@ -48,98 +52,65 @@ def suffixes(texts, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         high = np.maximum(high, np.append(np.full(min(1 << k, len(high)), high[:1]), high[: -(1 << k)]))
     end = np.searchsorted(owner, owner, side="right")
     at = np.flatnonzero((high == pair) & (np.arange(n - 1) + block <= end[:-1]))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:n], dtype=np.uint64)])
-    heads = ((total[at + block] - total[at]) * down[at]).view(np.int64)
-    tails = ((total[np.minimum(at + 2 * block, end[at])] - total[at + block]) * down[at + block]).view(np.int64) >> 32
-    order = np.lexsort((at, heads, owner[at]))
-    at, heads, tails, text = at[order], heads[order], tails[order], owner[at][order]
-    first = np.append(True, (heads[1:] != heads[:-1]) | (text[1:] != text[:-1])) if len(at) else np.empty(0, bool)
-    starts = np.searchsorted(owner, text[first])
-    return text[first], at[first] - starts, heads[first], tails[first]
-
-
-def _split(text: str) -> list[bytes]:
-    """The words that ``_words`` hashes, in their order."""
-    return text.encode().lower().replace(b"\0", b" ").split()
+    return owner[at], at - np.searchsorted(owner, owner[at]), run_hashes(words, at, block).view(np.int64)
 
 
-def _common(a: list[bytes], b: list[bytes]) -> int:
-    """How many words the two lists begin with alike."""
-    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+def windows(text: str, matched: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(positions, hashes, further hashes) of the runs of ``length`` words that reach over a matched suffix's head from its left."""
+    words, _ = _words([text])
+    at = np.unique((matched[:, None] - np.arange(REACH + 1)).ravel())
+    at = at[(at >= 0) & (at + length <= len(words))]
+    other = (words ^ (words >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+    return at, run_hashes(words, at, length).view(np.int64), (run_hashes(other, at, length) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Rows (doc_id, start, n_words, other_id, other_start): passages of ``min_words`` words or more that another document holds too.
-
-    Words are separated by white space and compared without regard to the case
-    of A-Z; positions count words from 0. Every document that shares a passage
-    has a row for it, with one document that holds the same words.
-
-    The suffixes at content-selected positions are sorted by their words and
-    compared with their neighbours in that order. Neighbours that agree in their
-    first words are joined into runs, and each run is extended to the left and
-    right word by word. A suffix found in very many documents is dealt by
-    document into groups of about ``GROUP_ROWS``, where each still has a
-    neighbour.
-
-    A passage that a document repeats is listed where it first occurs. NULL
-    texts and rows without a doc_id share nothing; rows with one doc_id count as
-    one document.
+    """Rows (doc_id, start, n_words, other_id, other_start): passages of ``min_words`` words or more that other documents hold too.
+
+    A passage is as long as it can be: every run of ``min_words`` words in it
+    occurs in another document, and no run that begins just before or after it does. Its first run
+    stands in ``other_id`` at ``other_start``. Words are separated by white space
+    and compared without regard to the case of A-Z; positions count words from 0.
+
+    Suffixes are retained at content-selected positions only. In the order of
+    their first words, those with an equal neighbour from another document
+    match. Around each match, the words to its left and right are taken in: every
+    run of ``min_words`` words over it is compared between the documents, and
+    runs that follow each other make up a passage. Equal suffixes and runs meet in
+    aggregates, so it does not matter how many documents hold them.
+
+    NULL texts and rows without a doc_id share nothing. Rows with one doc_id do not
+    share with each other, and repeated rows give their passages once.
     """
-    block = min_words - REACH - 1
+    block = min_words - REACH
     if block < 2:
-        raise ValueError(f"min_words must be at least {REACH + 3}")
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+        raise ValueError(f"min_words must be at least {REACH + 2}")
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.hash("text").alias("text_hash"), "text")
 
     def retain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
                 part = batch.iloc[at : at + TEXTS]
-                text, pos, head, tail = suffixes(part["text"].tolist(), block)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[text], "pos": pos, "head": head, "tail": tail})
-
-    found = stored(map_pandas(docs, retain, "doc_id long, pos int, head long, tail int"), "suffixes")
-    shared = stored(found.groupBy("head").agg(F.count("*").alias("n")).where("n > 1"), "suffixes")
-    dealt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / GROUP_ROWS)).alias("part")
-    near = found.join(shared, "head").select("head", dealt, "tail", "doc_id", "pos")
-    order = Window.partitionBy("head", "part").orderBy("tail", "doc_id", "pos")
-    here = F.struct("doc_id", "pos")
-    near = near.select("doc_id", "pos", F.coalesce(F.lag(here).over(order), F.lead(here).over(order)).alias("other")).where("other.doc_id != doc_id")
-    near = near.select("doc_id", "pos", F.col("other.doc_id").alias("other_id"), (F.col("pos") - F.col("other.pos")).alias("shift"))
-
-    # blocks that touch at the same distance from the other document make one run
-    along = Window.partitionBy("doc_id", "other_id", "shift").orderBy("pos")
-    begins = F.when(F.col("pos") - F.lag("pos").over(along) <= block, 0).otherwise(1)
-    runs = near.withColumn("begins", begins).withColumn("run", F.sum("begins").over(along))
-    runs = runs.groupBy("doc_id", "other_id", "shift", "run").agg(F.min("pos").alias("start"), (F.max("pos") + block).alias("end"))
-    runs = stored(runs.drop("run").withColumn("run_id", F.monotonically_increasing_id()), "suffixes")
-
-    # one pass over the texts fetches the words around both ends of each run, in either document
-    shift = F.col("shift")
-    here = runs.select(F.col("doc_id").alias("id"), F.struct("run_id", F.lit(True).alias("own"), "start", "end").alias("run"))
-    there = F.struct("run_id", F.lit(False).alias("own"), (F.col("start") - shift).alias("start"), (F.col("end") - shift).alias("end"))
-    asked = here.union(runs.select("other_id", there)).groupBy("id").agg(F.collect_list("run").alias("wanted"))
-    texts = docs.join(asked.hint("merge"), F.col("doc_id") == F.col("id")).select("text", "wanted")
-
-    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
-                words = _split(text)
-                for r in wanted:
-                    before, after = words[max(0, r["start"] - 2 * REACH) : r["start"]], words[r["end"] : r["end"] + 2 * REACH]
-                    rows.append((r["run_id"], r["own"], b" ".join(before), b" ".join(after)))
-            yield pd.DataFrame(rows, columns=["run_id", "own", "before", "after"])
-
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                text, pos, head = suffixes(part["text"].tolist(), block)
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[text], "text_hash": part["text_hash"].to_numpy()[text], "pos": pos, "head": head})
+
+    found = stored(map_pandas(docs, retain, "doc_id long, text_hash int, pos int, head long"), "suffixes")
+    shared = stored(found.groupBy("head").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("head"), "suffixes")
+    matched = found.join(shared, "head").groupBy(*DOCUMENT).agg(F.collect_set("pos").alias("matched"))
+
+    def take_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left = [_common(a.split()[::-1], b.split()[::-1]) for a, b in zip(batch["before"], batch["other_before"], strict=True)]
-            right = [_common(a.split(), b.split()) for a, b in zip(batch["after"], batch["other_after"], strict=True)]
-            start, end = batch["start"] - np.array(left, np.int32), batch["end"] + np.array(right, np.int32)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "start": start, "n_words": end - start, "other_id": batch["other_id"], "other_start": start - batch["shift"]})
-
-    flanks = stored(map_pandas(texts, around, "run_id long, own boolean, before binary, after binary"), "suffixes")
-    others = flanks.where("NOT own").select("run_id", F.col("before").alias("other_before"), F.col("after").alias("other_after"))
-    both = runs.join(flanks.where("own").drop("own"), "run_id").join(others, "run_id")
-    passages = map_pandas(both, extend, "doc_id long, start int, n_words int, other_id long, other_start int")
-    return passages.where(F.col("n_words") >= min_words).distinct()
+            for doc_id, text_hash, text, places in zip(*[batch[c] for c in (*DOCUMENT, "text", "matched")], strict=True):
+                at, run, more = windows(text, np.asarray(places), min_words)
+                yield pd.DataFrame({"doc_id": doc_id, "text_hash": text_hash, "pos": at, "run": run, "more": more})
+
+    runs = stored(map_pandas(docs.join(matched.hint("merge"), DOCUMENT), take_in, "doc_id long, text_hash int, pos int, run long, more int"), "suffixes")
+    place = F.struct("doc_id", "pos")
+    held = runs.groupBy("run", "more").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.doc_id != last.doc_id")
+    other = F.when(F.col("first.doc_id") != F.col("doc_id"), F.col("first")).otherwise(F.col("last"))
+    hits = runs.join(stored(held, "suffixes"), ["run", "more"]).select(*DOCUMENT, "pos", other.alias("other"))
+    along = Window.partitionBy(*DOCUMENT).orderBy("pos")
+    passages = hits.withColumn("passage", F.col("pos") - F.dense_rank().over(along)).groupBy(*DOCUMENT, "passage").agg(
+        F.min("pos").alias("start"), (F.max("pos") - F.min("pos") + min_words).alias("n_words"), F.min_by("other", "pos").alias("other")
+    )
+    return passages.select("doc_id", "start", "n_words", F.col("other.doc_id").alias("other_id"), F.col("other.pos").alias("other_start")).distinct()

@@ -106,6 +106,37 @@ def test_shared_passages_are_found_whole(docs, no_docs, corpus):
     assert suffix_dedup.shared_passages(no_docs).count() == 0
 
 
+def test_every_passage_is_found_at_full_length(spark):
+    pick = np.random.default_rng(8)
+
+    def fresh(n):
+        return [f"w{x}" for x in pick.integers(0, 10**9, n)]
+
+    common, texts = fresh(45), []
+    for i in range(60):  # invented texts; each two share a passage, in most of which all but a few words are everywhere
+        left = int(pick.integers(0, 8))
+        passage = [*fresh(left), *common, *fresh(7 - left)] if i % 4 else fresh(400)
+        texts += [[*fresh(30), *passage, *fresh(int(pick.integers(0, 40)))] for _ in range(2)]
+    texts += [[*fresh(20), *texts[0][50:120], *texts[8][60:130]], fresh(49), texts[5][:49]]
+    holders = {}
+    for i, words in enumerate(texts):
+        for k in range(len(words) - 49):
+            holders.setdefault(tuple(words[k : k + 50]), set()).add(i)
+    want = set()
+    for i, words in enumerate(texts):
+        start = None
+        for k in range(len(words) - 48):
+            shared = k + 50 <= len(words) and len(holders[tuple(words[k : k + 50])]) > 1
+            if shared and start is None:
+                start = k
+            elif not shared and start is not None:
+                want.add((i, start, k - 1 + 50 - start))
+                start = None
+    found = suffix_dedup.shared_passages(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.n_words) for r in found} == want and len(found) == len(want) > 120
+    assert all(texts[r.doc_id][r.start : r.start + 50] == texts[r.other_id][r.other_start : r.other_start + 50] and r.doc_id != r.other_id for r in found)
+
+
 def test_vectors_link_like_brute_force(spark):
     pick = np.random.default_rng(3)
     base = pick.standard_normal((60, 16))
