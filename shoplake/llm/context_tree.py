@@ -104,41 +104,109 @@ def count_grams_and_words(docs: DataFrame) -> DataFrame:
     return stored(counted.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "corpus-counts")
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """ln of the gamma function for x >= 0.5: Stirling's series three steps up, then back down."""
     up = x + 3
-    series = (up - 0.5) * F.log(up) - up + F.lit(0.5 * log(2 * pi)) + 1 / (12 * up) - 1 / (360 * F.pow(up, 3)) + 1 / (1260 * F.pow(up, 5))
-    return series - F.log(x * (x + 1) * (x + 2))
+    series = (up - 0.5) * np.log(up) - up + 0.5 * log(2 * pi) + 1 / (12 * up) - 1 / (360 * up**3) + 1 / (1260 * up**5)
+    return series - np.log(x * (x + 1) * (x + 2))
 
 
-def tree_nodes(grams: DataFrame) -> DataFrame:
-    """(node, stop, one) of the weighted context tree over ``grams`` (key, n), every node of it.
+class Level:
+    """Nodes of one context length: their ``keys``, what they have seen, and how they are weighed.
 
-    A byte is eight binary decisions, so a node is a context of 0 to ``DEPTH``
-    bytes with the bits decided so far. Its Krichevsky-Trofimov estimate of the
-    bits seen there is weighed against the product of its longer contexts, half
-    and half; ``stop`` is the weight that the data leave on the node itself, and
-    ``one`` the estimate that the next bit is 1.
+    A node's Krichevsky-Trofimov estimate of the bits seen there (``one``: that the
+    next is 1) is weighed against the product of its longer contexts, half and
+    half. ``stop`` is the weight that the data leave on the node itself and
+    ``weighted`` the log-probability of the whole. A node without data weighs nothing.
     """
-    bits = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")
-    seen = grams.select(F.shiftrightunsigned("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n", bits)
-    prefix = F.expr("shiftright(byte + 256, 8 - bit)")
-    level = seen.select("context", prefix.alias("prefix"), F.expr("if(shiftright(byte, 7 - bit) % 2 = 1, n, 0)").alias("ones"), "n", F.lit(None).cast("double").alias("longer"))
-    nodes = None
-    for depth in range(DEPTH, -1, -1):
-        context = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1))
-        level = level.groupBy(context.alias("context"), "prefix").agg(F.sum("ones").alias("ones"), F.sum("n").alias("n"), F.sum("longer").alias("longer"))
-        own = _log_gamma(F.col("ones") + 0.5) + _log_gamma(F.col("n") - F.col("ones") + 0.5) - _log_gamma(F.col("n") + 1.0) - log(pi)
-        level = level.withColumn("own", own)
-        high = F.greatest("own", F.coalesce("longer", "own"))
-        both = high + F.log(F.exp(F.col("own") - high) + F.exp(F.col("longer") - high)) - log(2)
-        level = stored(level.withColumn("weighted", F.coalesce(both, "own")), "context-tree")
-        stop = F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("own") - log(2) - F.col("weighted")))
-        node = F.lit(depth << 56).bitwiseOR(F.shiftleft("context", 8)).bitwiseOR(F.col("prefix"))
-        found = level.select(node.alias("node"), stop.alias("stop"), ((F.col("ones") + 0.5) / (F.col("n") + 1.0)).alias("one"))
-        nodes = found if nodes is None else nodes.union(found)
-        level = level.select("context", "prefix", "ones", "n", F.col("weighted").alias("longer"))
-    return nodes
+
+    def __init__(self, keys: np.ndarray, ones: np.ndarray, n: np.ndarray, longer: np.ndarray | None = None):
+        self.keys, self.ones, self.n = keys, ones, n
+        own = _log_gamma(ones + 0.5) + _log_gamma(n - ones + 0.5) - _log_gamma(n + 1.0) - log(pi)
+        own[n == 0] = 0
+        self.weighted = own if longer is None else np.logaddexp(own, longer) - log(2)
+        self.stop = np.ones(len(n)) if longer is None else np.exp(own - log(2) - self.weighted)
+        self.one = (ones + 0.5) / (n + 1.0)
+
+    def shorter(self, keys: np.ndarray) -> tuple[Level, np.ndarray]:
+        """The level above, where a node's key is the one of ``keys`` at its place here, and each node's place there."""
+        found, at = np.unique(keys, return_inverse=True)
+        return Level(found, *[np.bincount(at, weights=x, minlength=len(found)) for x in (self.ones, self.n, self.weighted)]), at
+
+
+def branches(grams: np.ndarray, n: np.ndarray, bit: int) -> tuple[list[Level], list[np.ndarray]]:
+    """The levels of contexts of ``DEPTH`` down to 2 bytes for one bit of the next byte, and each gram's place in them.
+
+    A byte is eight binary decisions, so a node is a context with the bits decided so far.
+    """
+    context, byte = grams >> 8, grams & 255
+    found, at = np.unique(context << 8 | (byte + 256) >> (8 - bit), return_inverse=True)
+    ones = np.bincount(at, weights=n * (byte >> (7 - bit) & 1), minlength=len(found))
+    levels, places = [Level(found, ones, np.bincount(at, weights=n, minlength=len(found)))], [at]
+    for depth in range(DEPTH - 1, 1, -1):
+        level, up = levels[-1].shorter(levels[-1].keys & ((1 << 8 * depth + 8) - 1))
+        levels.append(level)
+        places.append(up[places[-1]])
+    return levels, places
+
+
+def whole_endings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``ending``, regathered so that none is split; about ``GATHERED`` rows or one ending at a time."""
+    parts: list[pd.DataFrame] = []
+    for batch in batches:
+        parts.append(batch)
+        if sum(map(len, parts)) >= GATHERED:
+            rows = pd.concat(parts)
+            last = rows["ending"] == rows["ending"].iloc[-1]
+            if not last.all():
+                yield rows[~last]
+            parts = [rows[last]]
+    if parts:
+        yield pd.concat(parts)
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """``grams`` (key, n, seen) with the log10 probability of their last byte after the bytes before it, as ``score``.
+
+    The tree is that of all grams, each ``n`` times. Contexts of two bytes and more
+    are dealt by their latest two bytes, so every task holds whole branches of the
+    tree. What the branches sum up to gives the contexts of one byte and none, of
+    which there are at most 65,536; with them every task scores its own grams. For
+    each bit the estimates along the path of ever longer contexts are mixed by the weights at
+    which the path stops, and the longest context that has data takes what is left.
+    """
+    grams = grams.withColumn("ending", F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))).repartition("ending").sortWithinPartitions("ending")
+
+    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_endings(batches):
+            for bit in range(8):
+                level = branches(rows["key"].to_numpy(), rows["n"].to_numpy(), bit)[0][-1]
+                yield pd.DataFrame({"node": level.keys & 0xFFFF, "ones": level.ones, "n": level.n, "longer": level.weighted})
+
+    sums = map_pandas(grams, grow, "node long, ones double, n double, longer double").groupBy("node").agg(F.sum("ones").alias("ones"), F.sum("n").alias("n"), F.sum("longer").alias("longer"))
+    top = sums.orderBy("node").toArrow().to_pandas()
+    single = Level(*[top[c].to_numpy() for c in ("node", "ones", "n", "longer")])
+    root, _ = single.shorter(single.keys & 255)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_endings(batches):
+            key, total = rows["key"].to_numpy(), np.zeros(len(rows))
+            for bit in range(8):
+                levels, places = branches(key, rows["n"].to_numpy(), bit)
+                node = (key >> 8 & 255) << 8 | ((key & 255) + 256) >> (8 - bit)
+                path = [(root, np.searchsorted(root.keys, node & 255)), (single, np.searchsorted(single.keys, node)), *zip(levels[::-1], places[::-1], strict=True)]
+                mixed, left, latest = np.zeros(len(key)), np.ones(len(key)), np.full(len(key), 0.5)
+                for level, at in path:
+                    known = level.n[at] > 0
+                    share = np.where(known, left * level.stop[at], 0)
+                    mixed += share * level.one[at]
+                    left -= share
+                    latest = np.where(known, level.one[at], latest)
+                ones = mixed + left * latest
+                total += np.log10(np.where(key >> (7 - bit) & 1, ones, 1 - ones))
+            yield pd.DataFrame({"key": key, "seen": rows["seen"].to_numpy(), "score": total})
+
+    return stored(map_pandas(grams, score, "key long, seen long, score double"), "gram-scores")
 
 
 def most_frequent(rows: DataFrame, count: str, most: int) -> DataFrame:
@@ -169,71 +237,6 @@ class Lookup:
         return self.keys[slots] == keys, self.values[slots]
 
 
-def path_scores(grams: np.ndarray, nodes: np.ndarray, stop: np.ndarray, one: np.ndarray) -> np.ndarray:
-    """log10 of each gram's last byte given the bytes before it; ``nodes`` are sorted and hold every context of theirs.
-
-    For every bit the estimates along the path of ever longer contexts are
-    mixed by the weights at which the path stops; the longest context that the
-    corpus holds takes all that is left.
-    """
-    context, byte, score = grams >> 8, grams & 255, np.zeros(len(grams))
-    if not len(nodes):
-        return score + 8 * log10(0.5)
-    for bit in range(8):
-        prefix = (byte + 256) >> (8 - bit)
-        mixed, left, latest = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), 0.5)
-        path = np.arange(len(grams))
-        for depth in range(DEPTH + 1):
-            wanted = depth << 56 | (context[path] & ((1 << 8 * depth) - 1)) << 8 | prefix[path]
-            at = np.searchsorted(nodes, wanted).clip(max=len(nodes) - 1)
-            known = nodes[at] == wanted
-            path, at = path[known], at[known]
-            share = left[path] * stop[at]
-            mixed[path] += share * one[at]
-            left[path] -= share
-            latest[path] = one[at]
-        ones = mixed + left * latest
-        score += np.log10(np.where((byte >> (7 - bit)) & 1, ones, 1 - ones))
-    return score
-
-
-def gram_scores(grams: DataFrame, tree: DataFrame) -> DataFrame:
-    """``grams`` (key, seen) with their ``score`` under the whole ``tree``.
-
-    Contexts of two bytes and more are dealt by their latest two bytes, together
-    with the grams that end so; a task holds the nodes of one such ending at a time
-    and lets its grams stream by. The nodes of shorter contexts number at most 65,535
-    and go to every task.
-    """
-    ending = F.shiftright("node", 8).bitwiseAND(F.lit(0xFFFF))
-    short = tree.where(F.col("node") < (2 << 56)).toArrow().to_pandas()
-    nodes = tree.where(F.col("node") >= (2 << 56)).select(ending.alias("ending"), F.lit(False).alias("asks"), "node", "stop", "one", F.lit(0).cast("long").alias("seen"))
-    asked = grams.select(F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("ending"), F.lit(True).alias("asks"), F.col("key").alias("node"), F.lit(0.0).alias("stop"), F.lit(0.0).alias("one"), "seen")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[pd.DataFrame] = []
-
-        def scored() -> pd.DataFrame:
-            rows = pd.concat(parts)
-            own, asks = pd.concat([short, rows[~rows["asks"]]]).sort_values("node"), rows[rows["asks"]]
-            score = path_scores(asks["node"].to_numpy(), own["node"].to_numpy(), own["stop"].to_numpy(), own["one"].to_numpy())
-            parts[:] = [rows[~rows["asks"] & (rows["ending"] == rows["ending"].iloc[-1])]]  # more grams may end so
-            return pd.DataFrame({"key": asks["node"].to_numpy(), "seen": asks["seen"].to_numpy(), "score": score})
-
-        fresh = 0
-        for batch in batches:
-            parts.append(batch)
-            fresh += len(batch)
-            if fresh >= GATHERED:
-                yield scored()
-                fresh = 0
-        if fresh:
-            yield scored()
-
-    met = nodes.union(asked).repartition("ending").sortWithinPartitions("ending", "asks")
-    return stored(map_pandas(met, run, "key long, seen long, score double"), "gram-scores")
-
-
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Per row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, n_bytes and bits_per_byte.
 
@@ -257,7 +260,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     unit = log10(train_tokens + distinct + 1)
 
     grams = counts.where(F.col("kind") == GRAM)
-    scores = gram_scores(grams.select("key", "seen"), stored(tree_nodes(grams.where("n > 0").select("key", "n")), "context-tree"))
+    scores = gram_scores(grams.select("key", "n", "seen"))
     often = most_frequent(scores, "seen", MOST_COMMON_GRAMS).orderBy(F.desc("seen"), "key").select("key", "score").toArrow().to_pandas()
     table_of_grams = Lookup(2 * MOST_COMMON_GRAMS, 1, np.float64).put(often["key"].to_numpy(), often[["score"]].to_numpy())
     del often
