@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.hashing import letters, word_hashes
 from shoplake.llm.tables import map_pandas, stored
 
-DEPTH = 6
+DEPTH = 5
 MOST_COMMON_GRAMS = 1_000_000
 MOST_COMMON_WORDS = 200_000
 GATHERED = 500_000

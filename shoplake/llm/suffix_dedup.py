@@ -61,13 +61,18 @@ def suffixes(texts, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return owner[at], at - first, run_hashes(words, at, block).view(np.int64), around
 
 
-def windows(text: str, matched: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(positions, hashes, further hashes) of the runs of ``length`` words that reach over a matched suffix's head from its left."""
-    words, _ = _words([text])
-    at = np.unique((matched[:, None] - np.arange(REACH + 1)).ravel())
-    at = at[(at >= 0) & (at + length <= len(words))]
+def windows(texts, owner: np.ndarray, matched: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(texts, positions, hashes, further hashes) of the runs of ``length`` words that reach over a matched suffix's head from its left.
+
+    ``matched`` holds the suffixes' positions, and ``owner`` the numbers of their texts.
+    """
+    words, holder = _words(texts)
+    first, end = (np.searchsorted(holder, np.arange(len(texts)), side=side) for side in ("left", "right"))
+    at = (first[owner] + matched)[:, None] - np.arange(REACH + 1)
+    at = np.unique(at[(at >= first[owner, None]) & (at + length <= end[owner, None])])
     other = (words ^ (words >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-    return at, run_hashes(words, at, length).view(np.int64), (run_hashes(other, at, length) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    text = holder[at]
+    return text, at - first[text], run_hashes(words, at, length).view(np.int64), (run_hashes(other, at, length) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -113,9 +118,11 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def take_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text_hash, text, places in zip(*[batch[c] for c in (*DOCUMENT, "text", "matched")], strict=True):
-                at, run, more = windows(text, np.asarray(places), min_words)
-                yield pd.DataFrame({"doc_id": doc_id, "text_hash": text_hash, "pos": at, "run": run, "more": more})
+            for start in range(0, len(batch), TEXTS):
+                part = batch.iloc[start : start + TEXTS]
+                owner = np.repeat(np.arange(len(part)), part["matched"].map(len))
+                text, at, run, more = windows(part["text"].tolist(), owner, np.concatenate(part["matched"].tolist()), min_words)
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[text], "text_hash": part["text_hash"].to_numpy()[text], "pos": at, "run": run, "more": more})
 
     runs = stored(map_pandas(docs.join(matched.hint("merge"), DOCUMENT), take_in, "doc_id long, text_hash int, pos int, run long, more int"), "suffixes")
     held = runs.groupBy("run", "more").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.max(F.struct("doc_id", "pos")).alias("last")).where("first.doc_id != last.doc_id")
