@@ -10,6 +10,7 @@ from pathlib import Path
 import shoplake
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.session import fresh_dir
 
@@ -35,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def map_pandas(df: DataFrame, run: Callable, schema: str) -> DataFrame:
+def map_pandas(df: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInPandas`` after making sure that executors can import this package."""
     context = df.sparkSession.sparkContext
     if context.applicationId not in _shipped:

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shoplake.llm.hashing import word_hashes
 from shoplake.llm.tables import map_pandas
@@ -139,13 +140,13 @@ def toxicity_scores(docs: DataFrame, model: OrdinalModel, column: str = "severit
     NULL and empty texts get the grade expected of a text without known words.
     """
     whole = docs.drop(column)
-    schema = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in whole.schema)
+    schema = StructType([*whole.schema, StructField(column, DoubleType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(**{column: model.expected_grade(batch["text"].tolist())})
 
-    return map_pandas(whole, run, f"{schema}, `{column}` double")
+    return map_pandas(whole, run, schema)
 
 
 def drop_toxic(docs: DataFrame, grades: DataFrame, reject_from: float = 0.5) -> DataFrame:

@@ -93,6 +93,8 @@ def test_toxicity_orders_grades_of_unseen_texts(spark, no_docs):
     assert np.mean([round(r.severity) == r.grade for r in got]) > 0.95
     kept = toxicity.drop_toxic(table, table.select("doc_id", "grade")).collect()
     assert {r.grade for r in kept} == {0} and len(kept) == 300
+    odd = table.select("doc_id", "text", F.lit(1).alias("n chars"), F.lit("x").alias("severity"))
+    assert toxicity.drop_toxic(odd, table.select("doc_id", "grade")).where("`n chars` = 1 AND severity = 'x'").count() == 300
     assert toxicity.drop_toxic(no_docs, table.select("doc_id", "grade")).count() == 0
     assert toxicity.drop_toxic(table, table.select("doc_id", "grade").limit(0)).count() == 900
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -70,7 +71,9 @@ def test_repeated_lines_go_and_the_rest_keeps_its_bytes(spark, docs, no_docs, co
     assert got.count() == len(corpus) and line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
-def test_short_repeated_blocks_go_whatever_surrounds_them(spark):
+@pytest.mark.parametrize("chunk", [8, 2])
+def test_short_repeated_blocks_go_whatever_surrounds_them(spark, monkeypatch, chunk):
+    monkeypatch.setattr(line_dedup, "CHUNK_LINES", chunk)
     pick = np.random.default_rng(5)
     texts = []
     for i in range(60):  # invented lines; later texts hold blocks of earlier ones, some with blank lines
