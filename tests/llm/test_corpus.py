@@ -46,6 +46,16 @@ def test_hilbert_neighbours_touch():
     assert (np.abs(np.diff(cube[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_like_documents_lie_side_by_side(spark):
+    pick = np.random.default_rng(2)
+    words = [[f"topic{k}word{i}" for i in range(80)] for k in range(12)]
+    rows = [(i, " ".join(pick.choice(words[i % 12], 60))) for i in range(1200)]  # invented texts on twelve topics
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = curve_packing.fit_projection(docs).curve_keys([t for _, t in rows])
+    topics = np.argsort(keys) % 12
+    assert np.mean(topics[1:] == topics[:-1]) > 0.8
+
+
 def test_tight_sequences_give_every_document_back(docs, no_docs, corpus):
     pieces = defaultdict(list)
     for r in capacity_packing.pack_by_capacity(docs, length=256).collect():
