@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from . import model
 from .functions.calendar import ntz_lit
 from .model import Tables
-from .operators import constraints, extract, merge, quality, staging
-from .plans import attribution, baskets, customers, incremental, inventory, logistics, models, sales, warehouse, web
+from .operators import constraints, extract, merge, profile, quality, staging
+from .plans import attribution, baskets, customers, incremental, inventory, logistics, models, purchases, sales, warehouse, web
 from .session import checkpointed, fresh_dir
 from .sources import csv_files, landing, raw_load, signups, storage
 from .sources.table_set import TableSet
@@ -476,6 +476,18 @@ def revenue_attribution(spark, data_dir):
     return attribution.revenue_attribution(t.customer_orders, t.order_items, t.web_events)
 
 
+def abandoned_carts(spark, data_dir, days=30):
+    """Visits that left a filled cart behind, with the product last viewed and any order within ``days``."""
+    t = Tables(spark, data_dir)
+    return purchases.abandoned_carts(t.web_events, t.customer_orders, days)
+
+
+def match_purchases_to_orders(spark, data_dir, minutes=60):
+    """Purchase events and orders paired by user and time, and those left without a partner."""
+    t = Tables(spark, data_dir)
+    return purchases.match_purchases_to_orders(t.web_events, t.customer_orders, minutes)
+
+
 def conversion_funnel(spark, data_dir, steps=None):
     return web.conversion_funnel(Tables(spark, data_dir).web_events, steps)
 
@@ -566,6 +578,11 @@ def product_copy_drift(spark, data_dir):
     return quality.product_copy_drift(t.inventory_items, t.products)
 
 
+def profile_tables(spark, data_dir):
+    """Every column of the seven raw tables: NULLs, distinct values, the most frequent one, blanks and lengths."""
+    return profile.profile_tables(_raw(spark, data_dir))
+
+
 def late_event_report(spark, data_dir):
     """How late clickstream events arrive relative to earlier-arriving, later-dated events."""
     return web.late_event_report(Tables(spark, data_dir).web_events)
