@@ -40,6 +40,11 @@ def bootstrap_raw_load(spark: SparkSession, data_dir: str, raw_dir: str | None =
     return raw_load.bootstrap_raw_load(spark, _raw(spark, data_dir), raw_dir or fresh_dir(spark, "raw"))
 
 
+def repair_raw_load(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Load all seven tables with their faults mended, and return the log of mended values."""
+    return raw_load.repair_raw_load(spark, _raw(spark, data_dir), raw_dir or fresh_dir(spark, "raw"))
+
+
 def load_user_files(spark: SparkSession, data_dir: str, users_path: str | None = None) -> DataFrame:
     """Strict per-file load of the new-user files; clean files are appended to the users table."""
     lines = Tables(spark, data_dir).user_signups
@@ -207,6 +212,16 @@ def stage_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/users")
 
 
+def user_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each customer's profile and when it held, written with the lines that could not be used."""
+    t = Tables(spark, data_dir)
+    out = out_dir or fresh_dir(spark, "user-history")
+    versions, rejects = staging.user_history(t.site_users, t.user_signups)
+    versions.write.parquet(f"{out}/versions")
+    rejects.write.parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/versions")
+
+
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_records(_raw(spark, data_dir))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import model
@@ -91,6 +91,39 @@ def row_faults(name: str, rows: DataFrame, parents: dict[str, DataFrame], held:
     return flagged.select(*rows.columns, "repeated_keys", "missing_parents", "long_values")
 
 
+def mended_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """A table whose rows all pass: copies dropped, references without a parent NULL, long texts cut to their limit."""
+    key, rows = model.KEYS[name], tables[name]
+    kept = rows.dropDuplicates([key])
+    for ref in (r for r in model.REFERENCES if r.child_table == name):
+        orphans = missing_parent(rows, ref, tables[ref.parent_table]).select(F.col(ref.child_column).alias("_fault"))
+        kept = _with_fault(kept, ref.child_column, orphans, "_orphan").withColumn(ref.child_column, F.when(~F.col("_orphan"), F.col(ref.child_column))).drop("_orphan")
+    return kept.select([_cut(c).alias(c) if t == "string" else F.col(c) for c, t in rows.dtypes])
+
+
+def _cut(column: str) -> Column:
+    limit = model.text_limit(column)
+    return F.col(column) if limit is None else F.when(over_limit(column, limit), F.substring(column, 1, limit)).otherwise(F.col(column))
+
+
+def mended_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per value that ``mended_rows`` changes, with its old and new text; copies of a row are named once."""
+    parts = []
+    for name, rows in tables.items():
+        key = F.col(model.KEYS[name])
+        again = key_violations(rows, model.KEYS[name]).select(F.col("key_value").alias("row_id"), F.lit(model.KEYS[name]).alias("column_name"), F.lit("repeated_key").alias("fault"))
+        parts.append(again.withColumns({"old_value": F.col("row_id").cast("string"), "new_value": F.col("row_id").cast("string")}).withColumn("table_name", F.lit(name)))
+        texts = [F.when(over_limit(c, model.text_limit(c)), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old_value"), _cut(c).alias("new_value"))) for c in model.string_columns(name)]
+        if texts:
+            long = rows.select(key.alias("row_id"), F.explode(F.array_compact(F.array(*texts))).alias("x")).select("row_id", "x.*").distinct()
+            parts.append(long.withColumns({"fault": F.lit("long_value"), "table_name": F.lit(name)}))
+    orphans = check_foreign_keys(tables).select(
+        F.split_part("relationship", F.lit("."), F.lit(1)).alias("table_name"), F.col("child_id").alias("row_id"), F.split_part("relationship", F.lit("."), F.lit(2)).alias("column_name"),
+        F.lit("missing_parent").alias("fault"), F.col("missing_value").cast("string").alias("old_value"), F.lit(None).cast("string").alias("new_value"),
+    )
+    return union_all([orphans, *parts]).select("table_name", "row_id", "column_name", "fault", "old_value", "new_value")
+
+
 def _with_fault(rows: DataFrame, column: str, values: DataFrame, name: str) -> DataFrame:
     """``rows`` with a flag ``name``: whether ``column`` is among ``values`` (_fault)."""
     faults = values.distinct().withColumn("_hit", F.lit(True))

@@ -114,20 +114,28 @@ def invalid_values(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts).distinct()
 
 
+def _repeated(df: DataFrame, column: str, check_name: str) -> DataFrame:
+    """(check_name, violations, rows_checked): rows that share a non-NULL value of ``column`` with another row."""
+    counts = df.groupBy(column).agg(F.count("*").alias("n"))
+    shared = F.when(F.col(column).isNotNull() & (F.col("n") > 1), F.col("n"))
+    return counts.agg(
+        F.lit(check_name).alias("check_name"), F.coalesce(F.sum(shared), F.lit(0)).alias("violations"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows_checked")
+    )
+
+
 def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, check, rows_checked, violations) for every check, zero-violation ones included.
 
-    Each table is scanned once: every check becomes a boolean column (joins
-    for keys and references), and one aggregate counts them all.
+    References and value rules become boolean columns that one aggregate counts.
+    Repeated keys are counted per value, without a join back to the rows.
     """
     parts = []
     for table in model.LOAD_ORDER:
         df = tables[table]
-        key = model.KEYS[table]
+        repeated = [_repeated(df, model.KEYS[table], "duplicate_key")]
+        if table == "order_items":
+            repeated.append(_repeated(df, "inventory_item_id", "sold_twice"))
         checks: dict[str, Column] = {}
-        dup = df.groupBy(F.col(key).alias("_dk")).count().filter(F.col("count") > 1).select("_dk", F.lit(True).alias("_dup"))
-        df = df.join(dup, df[key] == dup["_dk"], "left").drop("_dk")
-        checks["duplicate_key"] = F.col("_dup").isNotNull()
         for i, ref in enumerate(r for r in model.REFERENCES if r.child_table == table):
             keys = parent_keys(tables[ref.parent_table], ref.parent_column).withColumn(f"_p{i}", F.lit(True))
             df = df.join(keys, df[ref.child_column] == keys["_parent_key"], "left").drop("_parent_key")
@@ -138,26 +146,11 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
             df = with_line_counts(df, tables["order_items"])
             rules["item_count"] = item_count_rule()
         checks.update(rules)
-        if table == "order_items":
-            units = (
-                tables["order_items"].filter(F.col("inventory_item_id").isNotNull())
-                .groupBy(F.col("inventory_item_id").alias("_u")).count()
-                .filter(F.col("count") > 1).select("_u", F.lit(True).alias("_twice"))
-            )
-            df = df.join(units, df["inventory_item_id"] == units["_u"], "left").drop("_u")
-            checks["sold_twice"] = F.col("_twice").isNotNull()
-        aggs = [F.count(F.lit(1)).alias("rows_checked")] + [
-            F.count_if(cond).alias(f"c{i}") for i, cond in enumerate(checks.values())
-        ]
-        row = df.agg(*aggs)
-        stack = ", ".join(f"'{name}', c{i}" for i, name in enumerate(checks))
-        parts.append(
-            row.selectExpr(
-                f"'{table}' AS table_name",
-                "rows_checked",
-                f"stack({len(checks)}, {stack}) AS (check_name, violations)",
-            ).select("table_name", "check_name", "rows_checked", "violations")
-        )
+        if checks:
+            row = df.agg(F.count("*").alias("rows_checked"), *[F.count_if(cond).alias(f"c{i}") for i, cond in enumerate(checks.values())])
+            stack = ", ".join(f"'{name}', c{i}" for i, name in enumerate(checks))
+            repeated.append(row.selectExpr(f"stack({len(checks)}, {stack}) AS (check_name, violations)", "rows_checked"))
+        parts.append(union_all(repeated).select(F.lit(table).alias("table_name"), "check_name", "rows_checked", "violations"))
     return union_all(parts)
 
 

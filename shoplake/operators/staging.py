@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import convert, text
@@ -93,6 +93,34 @@ def stage_users(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest, bad
 
 
+FILE_TIME = r"^users_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})_[0-9]{3}\.csv\z"
+
+
+def user_history(users: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(versions, rejected lines) of every customer's profile, as later new-user files re-send it.
+
+    A line's time is that in its file's name, and of a user's lines at one time the
+    last counts, so a user has at most one record per time and the windows over a
+    user's records stay small. A record that repeats the one before adds no version.
+    """
+    good, bad = convert_user_lines(lines, lenient=True)
+    sent = F.when(F.col("file_name").rlike(FILE_TIME), F.regexp_replace("file_name", FILE_TIME, "$1-$2-$3 $4:$5:00").try_cast("timestamp_ntz"))
+    good = good.withColumn("sent", sent)
+    missing = F.array_compact(F.array(F.when(F.col("id").isNull(), F.lit("id")), F.when(F.col("sent").isNull(), F.lit("file_name"))))
+    unplaced = good.select("file_name", "line_number", missing.alias("failed_columns")).where(F.size("failed_columns") > 0)
+
+    record = F.struct(*convert.USER_COLUMNS)
+    clean = standardize_users(good).where("id IS NOT NULL AND sent IS NOT NULL")
+    later = clean.groupBy("id", "sent").agg(F.max_by(record, F.struct("file_name", "line_number")).alias("record"))
+    first = standardize_users(users).select("id", F.lit(None).cast("timestamp_ntz").alias("sent"), record.alias("record"))
+    in_time = Window.partitionBy("id").orderBy(F.col("sent").asc_nulls_first())
+    changed = first.unionByName(later).withColumn("before", F.lag("record").over(in_time)).where(~F.col("record").eqNullSafe(F.col("before")))
+    versions = changed.select(
+        F.row_number().over(in_time).cast("int").alias("version"), F.col("sent").alias("valid_from"), F.lead("sent").over(in_time).alias("valid_to"), "record.*"
+    )
+    return versions.select("id", "version", "valid_from", "valid_to", *convert.USER_COLUMNS[1:]), bad.unionByName(unplaced)
+
+
 DEDUPLICATE_EVENTS_SQL = "SELECT DISTINCT * FROM web_events"
 
 HANDLE_MISSING_USERS_SQL = """
@@ -148,3 +176,18 @@ STAGE_NEW_USERS_SQL = (
     "WHERE id IS NOT NULL AND created_at IS NOT NULL)\n"
     "SELECT " + ", ".join(convert.USER_COLUMNS) + " FROM ranked WHERE rn = 1"
 )
+
+_HISTORY = ", ".join(_standard_sql(c) if c in _STANDARDIZED else c for c in convert.USER_COLUMNS)
+_RECORD = "row(" + ", ".join(convert.USER_COLUMNS) + ")"
+
+# Reference SQL (DuckDB): numbers every record that differs from the user's one before.
+USER_HISTORY_SQL = f"""
+WITH typed AS ({CONVERT_USER_TYPES_SQL}),
+l AS (SELECT CASE WHEN regexp_full_match(file_name, 'users_[0-9]{{8}}_[0-9]{{4}}_[0-9]{{3}}[.]csv') THEN try_strptime(substr(file_name, 7, 13), '%Y%m%d_%H%M') END AS sent,
+             file_name, line_number, {_HISTORY} FROM typed),
+k AS (SELECT *, row_number() OVER (PARTITION BY id, sent ORDER BY file_name DESC, line_number DESC) AS n FROM l WHERE id IS NOT NULL AND sent IS NOT NULL),
+r AS (SELECT NULL AS sent, {_HISTORY} FROM site_users UNION ALL SELECT sent, {", ".join(convert.USER_COLUMNS)} FROM k WHERE n = 1),
+c AS (SELECT *, {_RECORD} IS DISTINCT FROM lag({_RECORD}) OVER (PARTITION BY id ORDER BY sent NULLS FIRST) AS changed FROM r)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, sent AS valid_from, lead(sent) OVER w AS valid_to, {", ".join(convert.USER_COLUMNS[1:])}
+FROM c WHERE changed WINDOW w AS (PARTITION BY id ORDER BY sent NULLS FIRST)
+"""

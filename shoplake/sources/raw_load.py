@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import model
-from ..operators.constraints import bad_row_flags, union_all
+from ..operators.constraints import bad_row_flags, mended_rows, mended_values, union_all
 from . import storage
 
 
@@ -33,6 +33,13 @@ def raw_load_report(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
+def _write_all(spark: SparkSession, tables: dict[str, DataFrame], raw_dir: str) -> None:
+    staging = f"{raw_dir.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
+    for t in model.LOAD_ORDER:
+        tables[t].write.mode("errorifexists").parquet(f"{staging}/{t}")
+    storage.rename(spark, staging, raw_dir)
+
+
 def bootstrap_raw_load(spark: SparkSession, tables: dict[str, DataFrame], raw_dir: str) -> DataFrame:
     """Load the seven tables into ``raw_dir`` parents first, all or nothing.
 
@@ -45,10 +52,7 @@ def bootstrap_raw_load(spark: SparkSession, tables: dict[str, DataFrame], raw_di
     rows = raw_load_report(tables).collect()
     loaded = all(r["bad_rows"] == 0 for r in rows)
     if loaded:
-        staging = f"{raw_dir.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
-        for t in model.LOAD_ORDER:
-            tables[t].write.mode("errorifexists").parquet(f"{staging}/{t}")
-        storage.rename(spark, staging, raw_dir)
+        _write_all(spark, tables, raw_dir)
     by_name = {r["table_name"]: r for r in rows}
     return spark.createDataFrame(
         [(t, by_name[t]["rows_read"], by_name[t]["bad_rows"], loaded) for t in model.LOAD_ORDER],
@@ -56,6 +60,22 @@ def bootstrap_raw_load(spark: SparkSession, tables: dict[str, DataFrame], raw_di
     )
 
 
+def repair_raw_load(spark: SparkSession, tables: dict[str, DataFrame], raw_dir: str) -> DataFrame:
+    """Load the seven tables into ``raw_dir`` with every fault mended, all or nothing; returns the log of mended values.
+
+    No key is lost: of copies one row stays, a reference without a parent becomes
+    NULL, and a text over its limit is cut. A row without a key cannot be
+    mended, and then nothing is loaded.
+    """
+    if storage.names(spark, raw_dir):
+        raise RawLayerNotEmpty(f"raw layer {raw_dir} is not empty")
+    keyless = union_all([tables[t].where(F.col(model.KEYS[t]).isNull()).select(F.lit(t).alias("table_name")) for t in model.LOAD_ORDER]).first()
+    if keyless:
+        raise ValueError(f"{keyless.table_name} has rows without a key")
+    _write_all(spark, {t: mended_rows(t, tables) for t in model.LOAD_ORDER}, raw_dir)
+    return mended_values(tables)
+
+
 def _bad_row_sql(table: str) -> str:
     key = model.KEYS[table]
     conds = [f"t.{key} IS NULL", f"t.{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"]
@@ -80,3 +100,24 @@ BOOTSTRAP_RAW_LOAD_SQL = (
     "WITH r AS (\n" + "\nUNION ALL\n".join(_bad_row_sql(t) for t in model.LOAD_ORDER) + "\n)\n"
     "SELECT table_name, rows_read, bad_rows, (SELECT max(bad_rows) FROM r) = 0 AS loaded FROM r"
 )
+
+
+def _mended_sql(table: str) -> str:
+    key, parts = model.KEYS[table], []
+    parts.append(f"SELECT '{table}', {key}, '{key}', 'repeated_key', CAST({key} AS VARCHAR), CAST({key} AS VARCHAR) FROM {table} GROUP BY {key} HAVING count(*) > 1")
+    for ref in (r for r in model.REFERENCES if r.child_table == table):
+        parts.append(
+            f"SELECT '{table}', {key}, '{ref.child_column}', 'missing_parent', CAST({ref.child_column} AS VARCHAR), NULL FROM {table} "
+            f"WHERE {ref.child_column} IS NOT NULL AND {ref.child_column} NOT IN (SELECT {ref.parent_column} FROM {ref.parent_table})"
+        )
+    for c in model.string_columns(table):
+        if limit := model.text_limit(c):
+            parts.append(f"SELECT '{table}', {key}, '{c}', 'long_value', {c}, substr({c}, 1, {limit}) FROM {table} WHERE length(rtrim({c}, ' ')) > {limit}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): every value that the mending load changes.
+REPAIR_RAW_LOAD_SQL = (
+    "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(_mended_sql(t) for t in model.LOAD_ORDER)
+    + "\n) t(table_name, row_id, column_name, fault, old_value, new_value)"
+)

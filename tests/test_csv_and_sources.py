@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake import model
 from shoplake.model import Tables
@@ -100,6 +101,23 @@ def test_raw_load_writes_all_clean_tables_and_refuses_a_second_run(spark, sf001,
         raw_load.bootstrap_raw_load(spark, tables, target)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_a_mended_load_keeps_every_key_and_passes_all_checks(spark, data_root, scratch, folder):
+    t = Tables(spark, f"{data_root}/{folder}")
+    tables = {n: t[n] for n in model.LOAD_ORDER}
+    target = os.path.join(scratch, "raw")
+    raw_load.repair_raw_load(spark, tables, target)
+    mended = {n: spark.read.parquet(os.path.join(target, n)) for n in model.LOAD_ORDER}
+    for r in raw_load.raw_load_report(mended).collect():
+        assert r.bad_rows == 0 and r.rows_read == tables[r.table_name].select(model.KEYS[r.table_name]).distinct().count()
+    assert all(mended[n].schema == tables[n].schema for n in model.LOAD_ORDER)
+    with pytest.raises(raw_load.RawLayerNotEmpty):
+        raw_load.repair_raw_load(spark, tables, target)
+    keyless = tables["products"].withColumn("id", F.lit(None).cast("bigint"))
+    with pytest.raises(ValueError, match="products"):
+        raw_load.repair_raw_load(spark, {**tables, "products": keyless}, os.path.join(scratch, "other"))
+
+
 def test_landing_that_is_empty_or_absent_reports_all_seven(spark, scratch):
     for folder in (scratch, os.path.join(scratch, "absent")):
         rows = landing.source_inventory(spark, folder).collect()
