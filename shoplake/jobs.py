@@ -15,7 +15,7 @@ from . import model
 from .functions.calendar import ntz_lit
 from .model import Tables
 from .operators import constraints, extract, merge, profile, quality, staging
-from .plans import attribution, baskets, customers, incremental, inventory, logistics, models, purchases, sales, warehouse, web
+from .plans import attribution, baskets, customers, incremental, inventory, logistics, models, purchases, reconcile, sales, warehouse, web
 from .session import checkpointed, fresh_dir
 from .sources import csv_files, landing, raw_load, signups, storage
 from .sources.table_set import TableSet
@@ -159,6 +159,16 @@ def incremental_load(spark: SparkSession, data_dir: str, pipeline_name: str = "o
     return incremental.run_to_end(spark, _raw(spark, data_dir), target, pipeline_name, batch_size, pages_at_once)
 
 
+def reconcile_layers(spark: SparkSession, data_dir: str, batch_size: int = 5000, target_dir: str | None = None) -> DataFrame:
+    """Replay the raw tables into an empty operational layer and account for every raw row."""
+    target = target_dir or fresh_dir(spark, "operational")
+    if storage.has_entries(spark, target):
+        raise ValueError(f"the operational layer must be loaded from empty, but {target} holds data")
+    raw = _raw(spark, data_dir)
+    incremental.run_to_end(spark, raw, target, "reconciliation", batch_size)
+    return reconcile.reconcile_layers(raw, incremental.OperationalLayer(spark, target))
+
+
 def incremental_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the new-user files into the users table; returns every added user."""
     out = out_dir or fresh_dir(spark, "signup-stream")
@@ -545,6 +555,11 @@ def churn_prediction(spark, data_dir):
     return models.churn_prediction(t.customer_orders, t.order_items, t.web_events, t.site_users)
 
 
+def marketing_conversion_prediction(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return models.marketing_conversion_prediction(t.site_users, t.customer_orders, t.web_events)
+
+
 def purchase_propensity(spark, data_dir):
     return models.purchase_propensity(Tables(spark, data_dir).web_events)
 
