@@ -34,22 +34,22 @@ def weighted_sample(rows: DataFrame, most: int) -> pd.DataFrame:
     return drawn.sort_values(["key", "tie"])
 
 
-def splitters(sample: pd.DataFrame, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, ties) where each range but the first begins, at the quantiles of the sampled weight.
+def splitters(sample: pd.DataFrame, ranges: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """(keys, ties) where each range but the first begins, at the quantiles of the sampled weight, and the heavy keys.
 
-    A key that reaches over a whole range is cut at its ties; any other key is
-    left in one piece, in the range where it begins.
+    A key that reaches over half a shard is heavy and cut at its ties; any other
+    key is left in one piece, in the range that begins with it.
     """
     keys, ties = sample["key"].to_numpy(np.int64), sample["tie"].to_numpy(np.int64)
     if not len(keys):
-        return keys, ties
+        return keys, ties, []
     total = np.cumsum(sample["weight"].to_numpy())
     at = np.searchsorted(total, total[-1] * np.arange(1, ranges) / ranges).clip(max=len(keys) - 1)
+    reached, times = np.unique(keys[at], return_counts=True)
+    heavy = reached[times > RANGES_PER_SHARD // 2]
     at = np.unique(at)
     keys, ties = keys[at], ties[at]
-    wide = np.isin(keys, keys[1:][keys[1:] == keys[:-1]])
-    ties = np.where(wide, ties, np.iinfo(np.int64).min)
-    return keys, ties
+    return keys, np.where(np.isin(keys, heavy), ties, np.iinfo(np.int64).min), heavy.tolist()
 
 
 def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
@@ -59,10 +59,10 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     ranges; the records are partitioned by them, and a range that turns out more
     than twice its due, in bytes or in rows, is subdivided by hash. The exact
     sizes of the ranges then place every record on one line of bytes, which the
-    shards share equally. Equal keys that lie in one range stay in one shard;
-    keys heavier than a range are spread. A shard differs from the mean by less
-    than a range and a record at either end. The sample and the table of ranges
-    have a size that depends on ``shards`` only.
+    shards share equally. Equal keys stay in one shard, unless by the sample they
+    reach over half a shard: such keys are spread. A shard differs from the mean
+    by less than half of the key or record at either end, and a range. The sample
+    and the table of ranges have a size that depends on ``shards`` only.
 
     Rows with a NULL key or tie count as 0 there; sizes must not be NULL.
     """
@@ -73,7 +73,7 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
         return rows.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
     # half of the weight is a row's bytes and half the row itself, so ranges are bounded in both
     sample = weighted_sample(rows.withColumn("weight", F.col("size") + F.lit(total / n)), ranges * SAMPLES_PER_RANGE)
-    keys, ties = splitters(sample, ranges)
+    keys, ties, heavy = splitters(sample, ranges)
     bounds = np.rec.fromarrays([keys, ties], names="key,tie")
     schema = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in rows.schema)
 
@@ -90,7 +90,8 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     sums = placed.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     over = F.greatest(F.col("bytes") / F.lit(2 * total / ranges), F.col("rows") / F.lit(2 * n / ranges))
     split = F.broadcast(sums.select("range", F.greatest(F.ceil(over), F.lit(1)).cast("int").alias("parts")))
-    placed = placed.join(split, "range").withColumn("part", F.pmod(F.xxhash64("key", "tie"), F.col("parts")).cast("int")).drop("parts")
+    mark = F.xxhash64("key", F.when(F.col("key").isin(heavy), F.col("tie")))
+    placed = placed.join(split, "range").withColumn("part", F.pmod(mark, F.col("parts")).cast("int")).drop("parts")
 
     exact = placed.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     line = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)  # over the bounded table of ranges

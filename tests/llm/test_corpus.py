@@ -89,6 +89,18 @@ def test_shards_share_bytes_and_number_their_rows(spark):
     assert sharding.assign_shards(table.limit(0), 8).count() == 0
 
 
+def test_small_groups_of_equal_keys_stay_in_one_shard(spark):
+    # few rows of uneven size, so that a single one fills many ranges
+    rows = [(i, i // 2 * 7919 % 1000, i * 31 % 400, 250 if i % 20 < 2 else 100 + i % 7) for i in range(400)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "id long, key long, tie long, size long"), 40).collect()
+    shards, size = defaultdict(set), Counter()
+    for r in got:
+        shards[r.key].add(r.shard)
+        size[r.shard] += r["size"]
+    assert len(got) == 400 and all(len(s) == 1 for s in shards.values())
+    assert max(size.values()) - min(size.values()) < 1000  # of about 1,200 each
+
+
 def test_toxicity_orders_grades_of_unseen_texts(spark, no_docs):
     pick = np.random.default_rng(5)
     words = [f"plain{i}" for i in range(60)]
