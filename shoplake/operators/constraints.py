@@ -97,7 +97,7 @@ def mended_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     kept = rows.dropDuplicates([key])
     for ref in (r for r in model.REFERENCES if r.child_table == name):
         orphans = missing_parent(rows, ref, tables[ref.parent_table]).select(F.col(ref.child_column).alias("_fault"))
-        kept = _with_fault(kept, ref.child_column, orphans, "_orphan").withColumn(ref.child_column, F.when(~F.col("_orphan"), F.col(ref.child_column))).drop("_orphan")
+        kept = _with_fault(kept, ref.child_column, orphans, "_orphan", key).withColumn(ref.child_column, F.when(~F.col("_orphan"), F.col(ref.child_column))).drop("_orphan")
     return kept.select([_cut(c).alias(c) if t == "string" else F.col(c) for c, t in rows.dtypes])
 
 
@@ -124,10 +124,15 @@ def mended_values(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([orphans, *parts]).select("table_name", "row_id", "column_name", "fault", "old_value", "new_value")
 
 
-def _with_fault(rows: DataFrame, column: str, values: DataFrame, name: str) -> DataFrame:
-    """``rows`` with a flag ``name``: whether ``column`` is among ``values`` (_fault)."""
+def _with_fault(rows: DataFrame, column: str, values: DataFrame, name: str, key: str | None = None) -> DataFrame:
+    """``rows`` with a flag ``name``: whether ``column`` is among ``values`` (_fault).
+
+    Rows where it is NULL match nothing; with ``key`` they are spread by that column and do not gather in one task.
+    """
     faults = values.distinct().withColumn("_hit", F.lit(True))
-    return rows.join(faults, F.col(column) == F.col("_fault"), "left").withColumn(name, F.col("_hit").isNotNull()).drop("_fault", "_hit")
+    sought = F.coalesce(F.col(column), F.xxhash64(key)) if key else F.col(column)
+    found = rows.join(faults, sought == F.col("_fault"), "left")
+    return found.withColumn(name, F.col("_hit").isNotNull() & F.col(column).isNotNull()).drop("_fault", "_hit")
 
 
 def bad_row_flags(name: str, tables: dict[str, DataFrame]) -> DataFrame:

@@ -21,3 +21,15 @@ def norm(v):
 
 def row_set(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def plan_nodes(df, name):
+    """The steps called ``name`` in a frame's optimized plan, as text, each with the columns that it hands on."""
+    found, waiting = [], [df._jdf.queryExecution().optimizedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == name:
+            found.append((node.simpleString(1000), node.output().mkString(",")))
+        children = node.children()
+        waiting += [children.apply(i) for i in range(children.size())]
+    return found
