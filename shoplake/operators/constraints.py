@@ -73,22 +73,22 @@ def row_faults(name: str, rows: DataFrame, parents: dict[str, DataFrame], held:
 
     A key is repeated when it is NULL, shared with another row, or present in
     ``held``. Faulty keys and references are found among distinct values first; the
-    rows then meet these few, so a value that many rows share is no burden.
+    rows then meet these few, so a value that many rows share is no burden. Texts
+    are measured before that, so a caller that only counts faults moves no text.
     """
     key = model.KEYS[name]
     shared = key_violations(rows, key).select(F.col("key_value").alias("_fault"))
     if held is not None:
         again = held.select(F.col(key).alias("_fault"))
         shared = shared.unionByName(rows.select(F.col(key).alias("_fault")).join(again, "_fault", "left_semi"))
-    flagged = _with_fault(rows, key, shared, "repeated_keys").withColumn("repeated_keys", F.col("repeated_keys") | F.col(key).isNull())
+    flagged = _with_fault(rows.withColumn("long_values", length_violation(rows)), key, shared, "repeated_keys").withColumn("repeated_keys", F.col("repeated_keys") | F.col(key).isNull())
     orphan = F.lit(False)
     for i, ref in enumerate(r for r in model.REFERENCES if r.child_table == name):
         values = rows.select(F.col(ref.child_column).alias("_fault")).filter("_fault IS NOT NULL").distinct()
         keys = parent_keys(parents[ref.parent_table], ref.parent_column)
-        flagged = _with_fault(flagged, ref.child_column, values.join(keys, F.col("_fault") == F.col("_parent_key"), "left_anti"), f"_orphan{i}")
+        flagged = _with_fault(flagged, ref.child_column, values.join(keys, F.col("_fault") == F.col("_parent_key"), "left_anti"), f"_orphan{i}", key)
         orphan = orphan | F.col(f"_orphan{i}")
-    flagged = flagged.withColumns({"missing_parents": orphan, "long_values": length_violation(rows)})
-    return flagged.select(*rows.columns, "repeated_keys", "missing_parents", "long_values")
+    return flagged.withColumn("missing_parents", orphan).select(*rows.columns, "repeated_keys", "missing_parents", "long_values")
 
 
 def mended_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:

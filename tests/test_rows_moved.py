@@ -31,6 +31,12 @@ def dealt(spark):
         spark.conf.set(k, v)
 
 
+def test_counting_bad_rows_moves_no_text(tables):
+    counted = bad_row_flags("web_events", tables).agg(F.count_if("_bad"))
+    joins = plan_nodes(counted, "Join")
+    assert joins and not any("ip_address" in columns or "uri" in columns for _, columns in joins)
+
+
 def test_rows_without_a_parent_reference_are_spread(spark, tables, dealt):
     guests = tables["web_events"].withColumn("user_id", F.when(F.col("id") < 0, F.col("user_id")))
     mended = mended_rows("web_events", tables | {"web_events": guests})
