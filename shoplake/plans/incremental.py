@@ -222,9 +222,8 @@ def apply_page(layer: OperationalLayer, raw: dict[str, DataFrame], page: DataFra
         # aggregate with a map-side step, so a much-repeated event never gathers in one task.
         cols = model.columns("web_events")
         per_id = fresh.groupBy("id").agg(F.first(F.struct(*cols)).alias("_row"), F.count(F.lit(1)).alias("_n"))
-        kept = per_id.select("_row.*", F.lit(False).alias("_bad"))
-        extra = per_id.filter(F.col("_n") > 1).select(F.explode(F.array_repeat("_row", (F.col("_n") - 1).cast("int"))).alias("_row"))
-        layer.write("web_events", kept.unionByName(extra.select("_row.*", F.lit(True).alias("_bad"))), batch)
+        copies = per_id.select(F.posexplode(F.array_repeat("_row", F.col("_n").cast("int"))).alias("_copy", "_row"))
+        layer.write("web_events", copies.select("_row.*", (F.col("_copy") > 0).alias("_bad")), batch)
 
     def stock_lines_and_sales() -> None:
         write_stock_lines_and_sales(layer, raw, page, page_orders, batch, clear_sold_at, since)

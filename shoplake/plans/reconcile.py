@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import model
@@ -12,18 +12,26 @@ from ..session import checkpointed
 from .incremental import OperationalLayer
 
 
+def row_values(columns: list[str]) -> list[Column]:
+    """What to hash of a row: its values and where it is NULL, as a hash passes over NULLs."""
+    return [*[F.col(c).isNull() for c in columns], *[F.col(c) for c in columns]]
+
+
 def _table_account(raw: DataFrame, layer: OperationalLayer, table: str) -> DataFrame:
     """One row: how many of the table's keys are loaded, quarantined or in neither, and how many differ from raw.
 
-    Equal rows collapse before the first shuffle, and only keys with three marks
-    go through the second, so copies of one row never gather in a task.
+    A row is compared by two 64-bit hashes of its values, so only these and the key
+    are shuffled. Equal rows collapse before the first shuffle, and only keys with
+    three marks go through the second, so copies of one row never gather in a task.
     """
     key, schema = model.KEYS[table], model.SCHEMAS[table]
     columns = [c for c in model.columns(table) if c != "sold_at"]  # the replay sets sale times itself
     places = {"raw": raw, "accepted": layer.read(table, schema), "rejected": layer.quarantine(table, schema)}
+    values = row_values(columns)
+    hashes = [F.xxhash64(*values).alias("_hash"), F.xxhash64(F.lit(1), *reversed(values)).alias("_other_hash")]
     rows = reduce(DataFrame.unionByName, [df.select(*columns, F.lit(place).alias("_place")) for place, df in places.items()])
     marks = [F.bool_or(F.col("_place") == place).alias(f"_{place}") for place in places]
-    per_row = rows.groupBy(*columns).agg(*marks)
+    per_row = rows.select(key, "_place", *hashes).groupBy(key, "_hash", "_other_hash").agg(*marks)
     per_key = per_row.groupBy(key).agg(
         *[F.bool_or(f"_{place}").alias(f"_{place}") for place in places],
         F.bool_or((F.col("_accepted") | F.col("_rejected")) & ~F.col("_raw")).alias("_changed"),

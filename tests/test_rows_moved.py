@@ -43,3 +43,13 @@ def test_rows_without_a_parent_reference_are_spread(spark, tables, dealt):
     per_task = mended.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert max(per_task) < sum(per_task) / 2
     assert sum(per_task) == guests.select("id").distinct().count()
+
+
+def test_reconciliation_moves_keys_and_hashes_and_tells_columns_apart(spark, tables, scratch):
+    incremental.run_to_end(spark, tables, scratch, "p")
+    layer = incremental.OperationalLayer(spark, scratch)
+    account = reconcile._table_account(tables["site_users"], layer, "site_users")
+    groups = plan_nodes(account, "Aggregate")
+    assert groups and not any("street_address" in text for text, _ in groups)
+    two = spark.createDataFrame([("Oslo", None), (None, "Oslo")], "city string, state string")
+    assert two.select(F.xxhash64(*reconcile.row_values(["city", "state"]))).distinct().count() == 2
