@@ -53,3 +53,15 @@ def test_reconciliation_moves_keys_and_hashes_and_tells_columns_apart(spark, tab
     assert groups and not any("street_address" in text for text, _ in groups)
     two = spark.createDataFrame([("Oslo", None), (None, "Oslo")], "city string, state string")
     assert two.select(F.xxhash64(*reconcile.row_values(["city", "state"]))).distinct().count() == 2
+
+
+def test_geography_counts_per_visit_before_its_levels(spark):
+    rows = [(1, "s1", 7, "A", "x"), (1, "s1", 7, "A", "x"), (2, "s1", 7, "A", "x"), (3, "s1", 7, "A", None), (4, "s2", None, None, "x"), (5, None, 8, "A", "x")]
+    events = spark.createDataFrame(rows, "id bigint, session_id string, user_id bigint, state string, city string")
+    got = web.visitor_geography(events)
+    keys = [text.split("], [")[0] for text, _ in plan_nodes(got, "Aggregate")]
+    assert any("session_id" in k and "grouping_id" not in k for k in keys)  # one row per visit before rows are copied per level
+    assert row_set(got.collect()) == row_set([
+        ("city", "A", "x", 3, 1, 2), ("city", "A", None, 1, 1, 1), ("city", None, "x", 1, 1, 0),
+        ("state", "A", None, 4, 1, 2), ("state", None, None, 1, 1, 0), ("total", None, None, 5, 2, 2),
+    ])
